@@ -12,10 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from innsight.functions._util import col
-from innsight.functions.text import is_blank
 
-_DIGITS2 = r"^[0-9]{2}$"
-_DIGITS4 = r"^[0-9]{4}$"
+# Day at characters 1-2, month at 4-5, year at 7-10, any separators between them.
+_DAY_FIRST_SHAPE = r"^[0-9]{2}.[0-9]{2}.[0-9]{4}"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Longest leading signed decimal number, optional leading spaces (as a SQL cast reads it).
 _NUMBER_PREFIX = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
@@ -34,9 +33,8 @@ def day_first_date(c) -> Column:
     day = F.substring(s, 1, 2)
     month = F.substring(s, 4, 2)
     year = F.substring(s, 7, 4)
-    ok = day.rlike(_DIGITS2) & month.rlike(_DIGITS2) & year.rlike(_DIGITS4)
     iso = F.concat_ws("-", year, month, day)
-    return F.when(~is_blank(s) & ok, F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(s.rlike(_DAY_FIRST_SHAPE), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def iso_prefix_date(c) -> Column:

@@ -7,15 +7,15 @@ of lines of its latest export. The second PMS already delivers the staging
 layout, one row per version.
 
 Plan shape: the export collapse shuffles the typed lines once, by
-``(hotel_id, reservation_id)``. De-duplication, the per-version aggregate and
-the choice of the latest version all run on that one partitioning, so Spark
-adds no further exchange. The second feed needs one hash aggregate with a
-map-side partial step.
+``(hotel_id, reservation_id)``. De-duplication, the choice of the latest
+export and the final aggregate all run on that one partitioning, so Spark adds
+no further exchange, and all of them are hash-based (no sort). The second feed
+is handled the same way on its own key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import utc_day
@@ -79,21 +79,28 @@ def _distinct_list(c: str) -> F.Column:
     return F.nullif(joined, F.lit(""))
 
 
-def current_export_lines(typed: DataFrame) -> DataFrame:
-    """Lines the loader uses: one copy of each line, valid id, latest export only.
+def _unique_valid_lines(typed: DataFrame) -> DataFrame:
+    """One copy of each line with a valid id, partitioned by ``(hotel_id, reservation_id)``.
 
-    Repartitions by ``(hotel_id, reservation_id)``; callers that aggregate on
-    those keys reuse the partitioning.
+    The distinct is a hash aggregate over all columns; it is satisfied by the
+    one exchange, so every later step on these keys runs in place.
     """
-    lines = typed.where(~is_blank("reservation_id")).repartition("hotel_id", "reservation_id")
-    lines = lines.dropDuplicates(["hotel_id", "reservation_id", "export_file", "file_line"])
-    latest = lines.groupBy("hotel_id", "reservation_id").agg(F.max("exported_at").alias("_latest"))
-    return lines.join(latest, ["hotel_id", "reservation_id"]).where(
-        F.col("exported_at") == F.col("_latest")
-    ).drop("_latest")
+    return typed.where(~is_blank("reservation_id")).repartition("hotel_id", "reservation_id").distinct()
 
 
-def collapse_export(typed: DataFrame, source_system: str = DEFAULT_EXPORT_SOURCE, keep_version: bool = False) -> DataFrame:
+def current_export_lines(typed: DataFrame) -> DataFrame:
+    """Lines the loader uses: one copy of each line, valid id, latest export of each reservation."""
+    lines = _unique_valid_lines(typed)
+    w = Window.partitionBy("hotel_id", "reservation_id")
+    return lines.where(F.col("exported_at") >= F.max("exported_at").over(w))
+
+
+def collapse_export(
+    typed: DataFrame,
+    source_system: str = DEFAULT_EXPORT_SOURCE,
+    keep_version: bool = False,
+    extra_keys: list[str] | None = None,
+) -> DataFrame:
     """Collapse typed export lines to one staging row per (hotel, reservation).
 
     Identical lines count once, blank ids are dropped and only the lines of the
@@ -101,13 +108,16 @@ def collapse_export(typed: DataFrame, source_system: str = DEFAULT_EXPORT_SOURCE
     those lines (strings in binary order); rooms, guests and room revenue come
     from ``ROOM`` lines; tax, extras and total sum their own line types.
     With ``keep_version`` the export time of the chosen version is kept as
-    ``version_ts``.
+    ``version_ts``. ``extra_keys`` (columns of ``typed``) split the collapse
+    further, e.g. by export day to get each day's last version.
     """
-    lines = typed.where(~is_blank("reservation_id")).repartition("hotel_id", "reservation_id")
-    lines = lines.dropDuplicates(["hotel_id", "reservation_id", "export_file", "file_line"])
+    keys = ["hotel_id", "reservation_id", *(extra_keys or [])]
+    lines = _unique_valid_lines(typed)
     amount = "decimal(18,6)"
     zero = F.lit(0).cast(amount)
-    versions = lines.groupBy("hotel_id", "reservation_id", "exported_at").agg(
+    # One row per version (hash aggregate), then the latest version per key:
+    # the only sort-based step, and it sorts version rows, not lines.
+    versions = lines.groupBy(*keys, F.col("exported_at").alias("version_ts")).agg(
         F.max("reservation_status").alias("reservation_status"),
         F.max("booking_date").alias("booking_date"),
         F.max("cancellation_date").alias("cancellation_date"),
@@ -134,22 +144,19 @@ def collapse_export(typed: DataFrame, source_system: str = DEFAULT_EXPORT_SOURCE
         _distinct_list("room_name").alias("room_name_list"),
         F.max("tags").alias("tags"),
     )
-    value_cols = [c for c in versions.columns if c not in ("hotel_id", "reservation_id", "exported_at")]
-    current = versions.groupBy("hotel_id", "reservation_id").agg(
-        F.max_by(F.struct(*value_cols), "exported_at").alias("v"),
-        F.max("exported_at").alias("version_ts"),
-    )
+    values = [c for c in versions.columns if c not in keys]
+    current = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "version_ts").alias("v")).select(*keys, "v.*")
     out = current.select(
-        "hotel_id",
+        "*",
         F.lit(source_system).alias("source_system"),
-        "reservation_id",
-        "v.*",
         F.lit(None).cast("string").alias("segment_raw"),
         F.lit(None).cast("string").alias("rate_plan"),
-        (F.col("v.adults") + F.col("v.teens") + F.col("v.children")).cast("int").alias("guest_count"),
-        "version_ts",
+        (F.col("adults") + F.col("teens") + F.col("children")).cast("int").alias("guest_count"),
     )
-    return to_staging(out, keep_version)
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING.fields]
+    if keep_version:
+        cols.append(F.col("version_ts"))
+    return out.select(*cols, *(extra_keys or []))
 
 
 def to_staging(df: DataFrame, keep_version: bool = False) -> DataFrame:
@@ -164,9 +171,10 @@ def current_staged_reservations(staged: DataFrame, keep_version: bool = False) -
     """Current row of each reservation of the second PMS feed.
 
     ``source_system`` is trimmed of spaces; blank ids are dropped; the row with
-    the latest ``updated_at`` per (hotel, source, id) wins. Ties can only be
-    identical copies, and taking the maximum of the whole row keeps the choice
-    deterministic anyway.
+    the latest ``updated_at`` per (hotel, source, id) wins. Rows sharing a key
+    and ``updated_at`` are identical copies, and taking the maximum of the
+    whole row keeps the choice deterministic anyway. One aggregate with a
+    map-side partial step, so repeated versions shrink before the exchange.
     """
     df = staged.withColumn("source_system", F.trim("source_system")).where(~is_blank("reservation_id"))
     keys = ["hotel_id", "source_system", "reservation_id"]

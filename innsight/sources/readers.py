@@ -31,11 +31,27 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A Parquet file is split by row group, so a small table written as one row
+    group is read by a single task and everything fused into that stage
+    (parsing, cleaning) runs on one core. Large inputs already produce far more
+    splits than cores and are returned unchanged; only then is the plan free of
+    this extra round-robin exchange. Planning the splits runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one input table from ``data_dir`` with its declared schema."""
     df = spark.read.parquet(table_path(data_dir, name))
     schema = schemas.INPUT_SCHEMAS.get(name)
-    return conform(df, schema) if schema is not None else df
+    df = conform(df, schema) if schema is not None else df
+    return spread_small_scan(df) if spread else df
 
 
 def read_pms_export_csv(
