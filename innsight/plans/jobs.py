@@ -333,3 +333,22 @@ def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.approx_distinct_guests(_layers(spark, data_dir).fact_reservations)
+
+
+# Stateful upkeep
+def nightly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from innsight.plans.refresh import nightly_full_refresh as run
+
+    return run(spark, data_dir)
+
+
+def upsert_staging_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    from innsight.plans.incremental import upsert_staging_increment as run
+
+    return run(spark, data_dir)
+
+
+def incremental_room_nights_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    from innsight.plans.incremental import incremental_room_nights_merge as run
+
+    return run(spark, data_dir)
