@@ -352,3 +352,22 @@ def incremental_room_nights_merge(spark: SparkSession, data_dir: str) -> DataFra
     from innsight.plans.incremental import incremental_room_nights_merge as run
 
     return run(spark, data_dir)
+
+
+# Streaming upkeep
+def stream_export_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    from innsight.streaming.staging import stream_export_to_staging as run
+
+    return run(spark, data_dir)
+
+
+def stream_competitor_rates_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    from innsight.streaming.market import stream_competitor_rates_market as run
+
+    return run(spark, data_dir)
+
+
+def stream_otb_as_exported(spark: SparkSession, data_dir: str) -> DataFrame:
+    from innsight.streaming.booking_history import stream_otb_as_exported as run
+
+    return run(spark, data_dir)

@@ -140,12 +140,21 @@ class TableStore:
     def _pointers(self, name: str) -> list[str]:
         return sorted(p for p in self._fs.list_names(f"{self._table_dir(name)}/{self.POINTERS}") if p.startswith("p-"))
 
-    def current_version(self, name: str) -> str | None:
+    def _current_pointer(self, name: str) -> list[str]:
         pointers = self._pointers(name)
         if not pointers:
-            return None
+            return []
         text = self._fs.read_text(f"{self._table_dir(name)}/{self.POINTERS}/{pointers[-1]}")
-        return text.strip() if text else None
+        return text.split() if text else []
+
+    def current_version(self, name: str) -> str | None:
+        parts = self._current_pointer(name)
+        return parts[0] if parts else None
+
+    def current_tag(self, name: str) -> str | None:
+        """The tag given to the publish that produced the live version, if any."""
+        parts = self._current_pointer(name)
+        return parts[1] if len(parts) > 1 else None
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
@@ -156,8 +165,14 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has not been published under {self.root}")
         return self.spark.read.parquet(f"{self._table_dir(name)}/{version}")
 
-    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Replace table ``name`` in full with ``df``; readers switch atomically."""
+    def publish(
+        self, df: DataFrame, name: str, partition_by: list[str] | None = None, tag: str | None = None
+    ) -> str:
+        """Replace table ``name`` in full with ``df``; readers switch atomically.
+
+        ``tag`` (no spaces) is stored with the pointer, e.g. the micro-batch
+        that produced the version, so a replay can see it was committed.
+        """
         version = f"v-{uuid.uuid4().hex}"
         target = f"{self._table_dir(name)}/{version}"
         writer = df.write.mode("errorifexists")
@@ -166,7 +181,8 @@ class TableStore:
         writer.parquet(target)
         pointers = self._pointers(name)
         seq = int(pointers[-1].split("-")[1]) + 1 if pointers else 0
-        self._fs.write_text_new(f"{self._table_dir(name)}/{self.POINTERS}/p-{seq:012d}", version)
+        pointer = version if tag is None else f"{version} {tag}"
+        self._fs.write_text_new(f"{self._table_dir(name)}/{self.POINTERS}/p-{seq:012d}", pointer)
         self._prune(name)
         return version
 
@@ -176,7 +192,7 @@ class TableStore:
         for p in pointers[-2:]:
             text = self._fs.read_text(f"{self._table_dir(name)}/{self.POINTERS}/{p}")
             if text:
-                keep.add(text.strip())
+                keep.add(text.split()[0])
         for entry in self._fs.list_names(self._table_dir(name)):
             if entry.startswith("v-") and entry not in keep:
                 self._fs.delete_own(f"{self._table_dir(name)}/{entry}")
