@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from innsight.functions.dates import month_start, parse_date
 from innsight.functions.money import MONEY, mean, ratio_or_zero, round_money
 
-LIVE = F.col("is_cancelled") == 0
+
+def _live() -> F.Column:
+    return F.col("is_cancelled") == 0
 
 
 def _reservation_ref() -> F.Column:
@@ -23,7 +25,7 @@ def _reservation_ref() -> F.Column:
 
 
 def _mix_production(nights: DataFrame, key: str) -> DataFrame:
-    live = nights.where(LIVE).withColumn("month", month_start("stay_date"))
+    live = nights.where(_live()).withColumn("month", month_start("stay_date"))
     agg = live.groupBy("hotel_id", "month", key).agg(
         F.sum("rooms_booked").cast("long").alias("room_nights"),
         F.sum("night_revenue_total").cast(MONEY).alias("room_revenue"),
@@ -52,7 +54,7 @@ def segment_production_monthly(nights: DataFrame) -> DataFrame:
 
 def rate_plan_production(nights: DataFrame) -> DataFrame:
     """Reservations, room nights, revenue and ADR per hotel and rate plan."""
-    agg = nights.where(LIVE).groupBy("hotel_id", "rate_plan").agg(
+    agg = nights.where(_live()).groupBy("hotel_id", "rate_plan").agg(
         F.count_distinct(_reservation_ref()).alias("reservations"),
         F.sum("rooms_booked").cast("long").alias("room_nights"),
         F.sum("night_revenue_total").cast(MONEY).alias("room_revenue"),
@@ -76,7 +78,7 @@ def room_type_production(room_lines: DataFrame) -> DataFrame:
 
 def guest_country_mix(fact: DataFrame) -> DataFrame:
     """Reservations, guests and revenue per hotel and guest country, with each country's share."""
-    agg = fact.where(LIVE).groupBy("hotel_id", "guest_country").agg(
+    agg = fact.where(_live()).groupBy("hotel_id", "guest_country").agg(
         F.count(F.lit(1)).alias("reservations"),
         F.sum("guest_count").cast("long").alias("guests"),
         F.sum("room_revenue").cast(MONEY).alias("room_revenue"),
@@ -90,7 +92,7 @@ def guest_country_mix(fact: DataFrame) -> DataFrame:
 
 def length_of_stay_distribution(fact: DataFrame) -> DataFrame:
     """Reservations, rooms and revenue per hotel and length of stay (zero and negative included)."""
-    dated = fact.where(LIVE & F.col("checkin_date").isNotNull() & F.col("checkout_date").isNotNull())
+    dated = fact.where(_live() & F.col("checkin_date").isNotNull() & F.col("checkout_date").isNotNull())
     return dated.groupBy("hotel_id", F.datediff("checkout_date", "checkin_date").cast("int").alias("los")).agg(
         F.count(F.lit(1)).alias("reservations"),
         F.sum("rooms_booked").cast("long").alias("rooms"),
@@ -115,7 +117,7 @@ def cancellation_rate_by_channel(fact: DataFrame) -> DataFrame:
 
 def lead_time_by_channel(fact: DataFrame) -> DataFrame:
     """Mean, shortest and longest lead time per hotel and channel over live reservations."""
-    live = fact.where(LIVE & F.col("lead_time").isNotNull())
+    live = fact.where(_live() & F.col("lead_time").isNotNull())
     return live.groupBy("hotel_id", "channel_raw").agg(
         F.count(F.lit(1)).alias("reservations"),
         mean("lead_time", num_scale=0).alias("avg_lead_time"),
@@ -131,7 +133,7 @@ def arrivals_departures_daily(fact: DataFrame) -> DataFrame:
     generator, then one aggregate per (hotel, day).
     """
     stays = fact.where(
-        LIVE & F.col("checkin_date").isNotNull() & F.col("checkout_date").isNotNull()
+        _live() & F.col("checkin_date").isNotNull() & F.col("checkout_date").isNotNull()
         & (F.col("checkout_date") > F.col("checkin_date"))
     )
     events = stays.select(
@@ -155,7 +157,7 @@ def arrivals_departures_daily(fact: DataFrame) -> DataFrame:
 
 def guests_in_house_daily(nights: DataFrame) -> DataFrame:
     """Reservations, occupied rooms and guests in house per hotel and night."""
-    return nights.where(LIVE).groupBy("hotel_id", "stay_date").agg(
+    return nights.where(_live()).groupBy("hotel_id", "stay_date").agg(
         F.count_distinct(_reservation_ref()).alias("reservations_in_house"),
         F.sum("rooms_booked").cast("long").alias("rooms_occupied"),
         F.sum("guest_count").cast("long").alias("guests"),
@@ -203,7 +205,7 @@ def bookings_by_day_and_channel(fact: DataFrame) -> DataFrame:
 
 def top_channels_by_revenue(fact: DataFrame, top_n: int = 3) -> DataFrame:
     """The ``top_n`` channels by live room revenue per hotel; ties by channel, NULL last."""
-    agg = fact.where(LIVE).groupBy("hotel_id", "channel_raw").agg(
+    agg = fact.where(_live()).groupBy("hotel_id", "channel_raw").agg(
         F.sum("room_revenue").cast(MONEY).alias("room_revenue"), F.count(F.lit(1)).alias("reservations")
     )
     w = Window.partitionBy("hotel_id").orderBy(F.desc("room_revenue"), F.asc_nulls_last("channel_raw"))
@@ -220,7 +222,7 @@ def approx_lead_time_percentiles(fact: DataFrame, accuracy: int = 10000) -> Data
     costs no more memory than a small one; rank error is at most 1/accuracy of
     the group.
     """
-    live = fact.where(LIVE & F.col("lead_time").isNotNull())
+    live = fact.where(_live() & F.col("lead_time").isNotNull())
     agg = live.groupBy("hotel_id", "channel_raw").agg(
         F.count(F.lit(1)).alias("reservations"),
         F.percentile_approx("lead_time", [0.5, 0.9], accuracy).alias("q"),
