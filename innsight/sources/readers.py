@@ -73,8 +73,7 @@ def read_pms_export_csv(
     """
     text_schema = ", ".join(f"`{h}` string" for h in schemas.EXPORT_CSV_HEADERS)
     files = (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(
             F.col("value"),
             F.col("_metadata.file_name").alias("export_file"),
