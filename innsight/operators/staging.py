@@ -92,7 +92,8 @@ def current_export_lines(typed: DataFrame) -> DataFrame:
     """Lines the loader uses: one copy of each line, valid id, latest export of each reservation."""
     lines = _unique_valid_lines(typed)
     w = Window.partitionBy("hotel_id", "reservation_id")
-    return lines.where(F.col("exported_at") >= F.max("exported_at").over(w))
+    latest = lines.withColumn("_latest", F.max("exported_at").over(w))
+    return latest.where(F.col("exported_at") == F.col("_latest")).drop("_latest")
 
 
 def collapse_export(
