@@ -55,3 +55,40 @@ def inventory_outage_summary(valid: DataFrame) -> DataFrame:
     )
     lost = (F.col("total_unit_days") - F.col("available_unit_days")) * 100
     return agg.select("*", ratio_or_zero(lost, "total_unit_days", num_scale=0).alias("lost_share_pct"))
+
+
+OUTAGE_COLUMNS = ["ooo_units", "blocked_units", "closed_units", "maintenance_units"]
+
+
+def build_inventory_daily(hotels: DataFrame, start, end, outages: DataFrame | None = None) -> DataFrame:
+    """Daily capacity built from hotel unit counts and optional per-day outages.
+
+    Each hotel row generates its own days in ``[start, end]`` (a bounded
+    ``sequence`` per hotel, no cross join); outages, keyed by hotel and day,
+    are left-joined and default to 0. Available units are the total minus all
+    outages, never below 0, and a day is open when any unit is available.
+    """
+    from innsight.functions.dates import date_key, parse_date
+
+    days = hotels.select(
+        "hotel_id",
+        "hotel_name",
+        F.col("total_units").cast("int").alias("total_units"),
+        F.explode(F.sequence(F.lit(parse_date(start)), F.lit(parse_date(end)))).alias("inventory_date"),
+    )
+    if outages is not None:
+        days = days.join(outages.select("hotel_id", "inventory_date", *OUTAGE_COLUMNS), ["hotel_id", "inventory_date"], "left")
+    else:
+        days = days.select("*", *[F.lit(None).cast("int").alias(c) for c in OUTAGE_COLUMNS])
+    lost = sum((F.coalesce(F.col(c), F.lit(0)) for c in OUTAGE_COLUMNS), F.lit(0))
+    available = F.greatest(F.coalesce("total_units", F.lit(0)) - lost, F.lit(0)).cast("int")
+    return days.select(
+        "inventory_date",
+        date_key("inventory_date").alias("inventory_date_key"),
+        "hotel_id",
+        "hotel_name",
+        "total_units",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in OUTAGE_COLUMNS],
+        available.alias("available_units"),
+        (available > 0).cast("int").alias("is_open"),
+    )

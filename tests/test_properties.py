@@ -98,3 +98,19 @@ def test_hotel_split_is_complete(spark, odd_dir):
     dim = dimensions.build_dim_hotel(hotels)
     assert dim.count() == dim.select("hotel_id").distinct().count()
     assert dim.count() + dimensions.hotel_master_violations(hotels).count() == hotels.distinct().count()
+
+
+def test_inventory_builder_nets_outages(spark):
+    import datetime as dt
+
+    from innsight.operators import capacity
+
+    # Made-up hotel with 10 units and two days of outages.
+    hotels = spark.createDataFrame([(1, "Hotel One", 10)], "hotel_id bigint, hotel_name string, total_units int")
+    outages = spark.createDataFrame(
+        [(1, dt.date(2025, 1, 2), 1, 2, 0, 1), (1, dt.date(2025, 1, 3), 0, 0, 12, 0)],
+        "hotel_id bigint, inventory_date date, ooo_units int, blocked_units int, closed_units int, maintenance_units int",
+    )
+    rows = capacity.build_inventory_daily(hotels, "2025-01-01", "2025-01-03", outages).orderBy("inventory_date").collect()
+    assert [(r.available_units, r.is_open) for r in rows] == [(10, 1), (6, 1), (0, 0)]
+    assert rows[0].inventory_date_key == 20250101
