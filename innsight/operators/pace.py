@@ -73,25 +73,33 @@ def otb_segments(nights: DataFrame) -> DataFrame:
     )
 
 
-def _expand(segments: DataFrame) -> DataFrame:
-    return segments.select(
-        "*", F.explode(F.sequence("booking_date", "segment_end")).alias("snapshot_date")
-    )
+def _expand(segments: DataFrame, *per_segment: F.Column) -> DataFrame:
+    """One row per snapshot day of each segment.
+
+    Values that are constant within a segment are computed once per segment,
+    before the explode, so the per-row work is only the snapshot day itself.
+    """
+    seg = segments.select("*", *per_segment)
+    return seg.select("*", F.explode(F.sequence("booking_date", "segment_end")).alias("snapshot_date"))
 
 
 def fact_otb_snapshots(segments: DataFrame) -> DataFrame:
     """Rooms, revenue and ADR on the books for each stay date on every snapshot day."""
-    rows = _expand(segments)
+    rows = _expand(
+        segments,
+        date_key("stay_date").alias("_stay_key"),
+        ratio_or_zero("revenue_otb", "rooms_otb").alias("_adr"),
+    )
     return rows.select(
         "snapshot_date",
         date_key("snapshot_date").alias("snapshot_date_key"),
         "stay_date",
-        date_key("stay_date").alias("stay_date_key"),
+        F.col("_stay_key").alias("stay_date_key"),
         "hotel_id",
         "source_system",
         "rooms_otb",
-        round_money("revenue_otb").alias("revenue_otb"),
-        ratio_or_zero("revenue_otb", "rooms_otb").alias("adr_otb"),
+        "revenue_otb",
+        F.col("_adr").alias("adr_otb"),
     )
 
 
@@ -102,7 +110,7 @@ def pickup_daily(segments: DataFrame) -> DataFrame:
     the first booking. Within a segment nothing changes, so yesterday equals
     today except on the segment's first day.
     """
-    rows = _expand(segments)
+    rows = _expand(segments, date_key("stay_date").alias("_stay_key"))
     first_day = F.col("snapshot_date") == F.col("booking_date")
     rooms_y = F.when(first_day, F.col("rooms_otb") - F.col("add_rooms")).otherwise(F.col("rooms_otb"))
     rev_y = F.when(first_day, F.col("revenue_otb") - F.col("add_revenue")).otherwise(F.col("revenue_otb"))
@@ -110,7 +118,7 @@ def pickup_daily(segments: DataFrame) -> DataFrame:
         "snapshot_date",
         date_key("snapshot_date").alias("snapshot_date_key"),
         "stay_date",
-        date_key("stay_date").alias("stay_date_key"),
+        F.col("_stay_key").alias("stay_date_key"),
         "hotel_id",
         "source_system",
         F.col("rooms_otb").alias("rooms_otb_today"),
@@ -118,7 +126,7 @@ def pickup_daily(segments: DataFrame) -> DataFrame:
         (F.col("rooms_otb") - rooms_y).cast("long").alias("pickup_rooms"),
         F.col("revenue_otb").alias("revenue_otb_today"),
         rev_y.cast(MONEY).alias("revenue_otb_yesterday"),
-        round_money(F.col("revenue_otb") - rev_y).alias("pickup_revenue"),
+        (F.col("revenue_otb") - rev_y).cast(MONEY).alias("pickup_revenue"),
     )
 
 

@@ -7,10 +7,9 @@ of lines of its latest export. The second PMS already delivers the staging
 layout, one row per version.
 
 Plan shape: the export collapse shuffles the typed lines once, by
-``(hotel_id, reservation_id)``. De-duplication, the choice of the latest
-export and the final aggregate all run on that one partitioning, so Spark adds
-no further exchange, and all of them are hash-based (no sort). The second feed
-is handled the same way on its own key.
+``(hotel_id, reservation_id)``; the per-version aggregate and the choice of
+the latest version run on that one partitioning, so Spark adds no further
+exchange. The second feed needs one aggregate with a map-side partial step.
 """
 
 from __future__ import annotations
@@ -70,32 +69,44 @@ def typed_export_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def _sum_where(row_type: str, value) -> F.Column:
-    return F.sum(F.when(F.col("row_type") == row_type, value))
+def _lines_of(row_type: str) -> F.Column:
+    """The version's distinct lines of one row type (from the ``_lines`` set)."""
+    return F.filter("_lines", lambda x: x["row_type"] == F.lit(row_type))
 
 
-def _distinct_list(c: str) -> F.Column:
-    joined = F.array_join(F.array_sort(F.collect_set(F.when(F.col("row_type") == ROOM, F.col(c)))), ",")
-    return F.nullif(joined, F.lit(""))
+def _count_of(row_type: str) -> F.Column:
+    return F.size(_lines_of(row_type)).cast("int")
+
 
+def _sum_of(row_type: str, field: str, dtype: str) -> F.Column:
+    """Sum of one field over the version's distinct lines of a row type; NULLs add nothing, none gives 0."""
+    zero = F.lit(0).cast(dtype)
+    return F.aggregate(
+        _lines_of(row_type), zero, lambda acc, x: (acc + F.coalesce(x[field].cast(dtype), zero)).cast(dtype)
+    )
 
-def _unique_valid_lines(typed: DataFrame) -> DataFrame:
-    """One copy of each line with a valid id, partitioned by ``(hotel_id, reservation_id)``.
 
-    The distinct is a hash aggregate over all columns; it is satisfied by the
-    one exchange, so every later step on these keys runs in place.
-    """
-    return typed.where(~is_blank("reservation_id")).repartition("hotel_id", "reservation_id").distinct()
+def _distinct_list(c: str) -> F.Column:
+    joined = F.array_join(F.array_sort(F.collect_set(F.when(F.col("row_type") == ROOM, F.col(c)))), ",")
+    return F.nullif(joined, F.lit(""))
 
 
 def current_export_lines(typed: DataFrame) -> DataFrame:
     """Lines the loader uses: one copy of each line, valid id, latest export of each reservation."""
-    lines = _unique_valid_lines(typed)
+    lines = typed.where(~is_blank("reservation_id")).repartition("hotel_id", "reservation_id").dropDuplicates(
+        ["hotel_id", "reservation_id", "export_file", "file_line"]
+    )
     w = Window.partitionBy("hotel_id", "reservation_id")
     latest = lines.withColumn("_latest", F.max("exported_at").over(w))
     return latest.where(F.col("exported_at") == F.col("_latest")).drop("_latest")
 
 
+HEADER_FIELDS = [
+    "reservation_status", "booking_date", "cancellation_date", "checkin_date", "checkout_date", "channel_raw",
+    "board_code", "policy_name", "stay_nights", "room_daily_price", "paid_amount", "guest_name", "guest_country", "tags",
+]
+
+
 def collapse_export(
     typed: DataFrame,
     source_system: str = DEFAULT_EXPORT_SOURCE,
@@ -111,42 +122,48 @@ def collapse_export(
     With ``keep_version`` the export time of the chosen version is kept as
     ``version_ts``. ``extra_keys`` (columns of ``typed``) split the collapse
     further, e.g. by export day to get each day's last version.
+
+    Plan: one exchange by (hotel, reservation). Each version (export time) is
+    aggregated once: maxima are insensitive to repeated lines, and the amounts
+    and counts are taken over the *set* of distinct line tuples, so landing a
+    file twice changes nothing without a separate de-duplication pass. Every
+    output column is its own aggregate, so a consumer that needs only a few of
+    them lets Catalyst prune the rest, down to the columns parsed and scanned.
+    The latest version per key is then picked with ``max_by`` over the version
+    rows.
     """
     keys = ["hotel_id", "reservation_id", *(extra_keys or [])]
-    lines = _unique_valid_lines(typed)
+    lines = typed.where(~is_blank("reservation_id")).repartition("hotel_id", "reservation_id")
     amount = "decimal(18,6)"
-    zero = F.lit(0).cast(amount)
-    # One row per version (hash aggregate), then the latest version per key:
-    # the only sort-based step, and it sorts version rows, not lines.
+    line_tuple = F.struct("export_file", "file_line", "row_type", "price_amount", "adults", "teens", "children")
     versions = lines.groupBy(*keys, F.col("exported_at").alias("version_ts")).agg(
-        F.max("reservation_status").alias("reservation_status"),
-        F.max("booking_date").alias("booking_date"),
-        F.max("cancellation_date").alias("cancellation_date"),
-        F.max("checkin_date").alias("checkin_date"),
-        F.max("checkout_date").alias("checkout_date"),
-        F.max("channel_raw").alias("channel_raw"),
-        F.max("board_code").alias("board_code"),
-        F.max("policy_name").alias("policy_name"),
-        F.coalesce(_sum_where(ROOM, F.lit(1)), F.lit(0)).cast("int").alias("rooms_booked"),
-        F.max("stay_nights").alias("stay_nights"),
-        F.max("room_daily_price").alias("room_daily_price"),
-        F.coalesce(_sum_where(ROOM, F.col("adults")), F.lit(0)).cast("int").alias("adults"),
-        F.coalesce(_sum_where(ROOM, F.col("teens")), F.lit(0)).cast("int").alias("teens"),
-        F.coalesce(_sum_where(ROOM, F.col("children")), F.lit(0)).cast("int").alias("children"),
-        F.coalesce(_sum_where(ROOM, F.col("price_amount")), zero).cast(amount).alias("room_revenue"),
-        F.coalesce(_sum_where(CITY_TAX, F.col("price_amount")), zero).cast(amount).alias("city_tax_amount"),
-        F.coalesce(_sum_where(EXTRA, F.col("price_amount")), zero).cast(amount).alias("extras_amount"),
-        F.coalesce(_sum_where(TOTAL, F.col("price_amount")), zero).cast(amount).alias("total_amount"),
-        F.max("paid_amount").alias("paid_amount"),
-        F.max("guest_name").alias("guest_name"),
-        F.max("guest_country").alias("guest_country"),
+        *[F.max(c).alias(c) for c in HEADER_FIELDS],
+        F.collect_set(line_tuple).alias("_lines"),
         _distinct_list("room_type_code").alias("room_type_code_list"),
         _distinct_list("room_type_name").alias("room_type_name_list"),
         _distinct_list("room_name").alias("room_name_list"),
-        F.max("tags").alias("tags"),
     )
-    values = [c for c in versions.columns if c not in keys]
-    current = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "version_ts").alias("v")).select(*keys, "v.*")
+    versions = versions.select(
+        *keys,
+        "version_ts",
+        *HEADER_FIELDS,
+        "room_type_code_list",
+        "room_type_name_list",
+        "room_name_list",
+        _count_of(ROOM).alias("rooms_booked"),
+        _sum_of(ROOM, "adults", "int").alias("adults"),
+        _sum_of(ROOM, "teens", "int").alias("teens"),
+        _sum_of(ROOM, "children", "int").alias("children"),
+        _sum_of(ROOM, "price_amount", amount).alias("room_revenue"),
+        _sum_of(CITY_TAX, "price_amount", amount).alias("city_tax_amount"),
+        _sum_of(EXTRA, "price_amount", amount).alias("extras_amount"),
+        _sum_of(TOTAL, "price_amount", amount).alias("total_amount"),
+    )
+    values = [c for c in versions.columns if c not in keys and c != "version_ts"]
+    current = versions.groupBy(*keys).agg(
+        F.max("version_ts").alias("version_ts"),
+        *[F.max_by(c, "version_ts").alias(c) for c in values],
+    )
     out = current.select(
         "*",
         F.lit(source_system).alias("source_system"),
@@ -173,16 +190,18 @@ def current_staged_reservations(staged: DataFrame, keep_version: bool = False) -
 
     ``source_system`` is trimmed of spaces; blank ids are dropped; the row with
     the latest ``updated_at`` per (hotel, source, id) wins. Rows sharing a key
-    and ``updated_at`` are identical copies, and taking the maximum of the
-    whole row keeps the choice deterministic anyway. One aggregate with a
-    map-side partial step, so repeated versions shrink before the exchange.
+    and ``updated_at`` are identical copies, so taking each column from the
+    latest row separately (``max_by``) gives that row. One aggregate with a
+    map-side partial step, so repeated versions shrink before the exchange;
+    one aggregate per column lets a consumer's unused columns be pruned.
     """
     df = staged.withColumn("source_system", F.trim("source_system")).where(~is_blank("reservation_id"))
     keys = ["hotel_id", "source_system", "reservation_id"]
     rest = [c for c in STAGING_COLUMNS if c not in keys]
-    current = df.groupBy(*keys).agg(F.max(F.struct("updated_at", *rest)).alias("v"))
-    out = current.select(*keys, "v.*").withColumnRenamed("updated_at", "version_ts")
-    return to_staging(out, keep_version)
+    current = df.groupBy(*keys).agg(
+        F.max("updated_at").alias("version_ts"), *[F.max_by(c, "updated_at").alias(c) for c in rest]
+    )
+    return to_staging(current, keep_version)
 
 
 def stg_reservations(export_stg: DataFrame, staged_stg: DataFrame) -> DataFrame:
