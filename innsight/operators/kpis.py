@@ -32,17 +32,28 @@ def nights_sold_per_day(nights: DataFrame) -> DataFrame:
     )
 
 
-def daily_performance(valid_inventory: DataFrame, nights: DataFrame) -> DataFrame:
+def sold_per_day_from_totals(totals: DataFrame) -> DataFrame:
+    """Rooms and revenue per hotel and day from finer night totals (``pace.night_totals``)."""
+    return totals.groupBy(*DAILY_KEYS).agg(
+        F.sum("add_rooms").cast("long").alias("room_nights_sold"),
+        F.sum("add_revenue").cast(MONEY).alias("room_revenue"),
+    )
+
+
+def daily_performance(valid_inventory: DataFrame, nights: DataFrame, sold: DataFrame | None = None) -> DataFrame:
     """KPIs for every capacity day: rooms sold, revenue, ADR, occupancy and RevPAR.
 
     ADR is revenue over rooms sold; occupancy is 100 x rooms sold over available
     units and RevPAR revenue over available units, both 0 without capacity.
-    Occupancy is not capped and the open flag is carried, not tested.
+    Occupancy is not capped and the open flag is carried, not tested. ``sold``
+    (rooms and revenue per hotel and day) may be given instead of computing it
+    from ``nights``.
     """
     inv = valid_inventory.withColumnRenamed("inventory_date", "stay_date").withColumnRenamed(
         "inventory_date_key", "stay_date_key"
     )
-    joined = inv.join(nights_sold_per_day(nights), DAILY_KEYS, "left")
+    sold = nights_sold_per_day(nights) if sold is None else sold
+    joined = inv.join(sold, DAILY_KEYS, "left")
     rooms = F.coalesce("room_nights_sold", F.lit(0)).cast("long")
     revenue = F.coalesce("room_revenue", F.lit(0)).cast(MONEY)
     return joined.select(

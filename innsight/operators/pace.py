@@ -45,20 +45,37 @@ def live_nights(nights: DataFrame) -> DataFrame:
     )
 
 
-def otb_segments(nights: DataFrame) -> DataFrame:
+def night_totals(nights: DataFrame) -> DataFrame:
+    """Non-cancelled rooms and night revenue per (hotel, source, stay date, booking date).
+
+    The one regrouping of the nights that both the on-the-books segments and
+    the daily KPIs read: built once and shared, Spark runs the nights and their
+    exchange once for both. Nights without a booking date, or booked after the
+    night, keep their own groups (the daily KPIs count them, the books do not).
+    Partitioned by ``(hotel, source, stay date)``, which the segments' window
+    reuses.
+    """
+    sold = nights.where(F.col("is_cancelled") == 0).select(
+        *SEGMENT_KEYS, "booking_date", "rooms_booked", "night_revenue_total"
+    ).repartition(*SEGMENT_KEYS)
+    return sold.groupBy(*SEGMENT_KEYS, "booking_date").agg(
+        F.sum("rooms_booked").cast("long").alias("add_rooms"),
+        F.sum("night_revenue_total").cast(MONEY).alias("add_revenue"),
+    )
+
+
+def otb_segments(nights: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Books per (hotel, source, stay date) after each booking day.
 
     Columns: the segment keys, ``booking_date`` (first day of the segment),
     ``segment_end`` (last day it holds), ``add_rooms`` / ``add_revenue`` booked
     that day, and the running ``rooms_otb`` / ``revenue_otb``. Every night
     counts once, whatever other hotels or sources reuse its reservation id.
+    Pass ``totals`` (from ``night_totals``) to share that aggregate.
     """
-    live = live_nights(nights).select(
-        *SEGMENT_KEYS, "booking_date", "rooms_booked", "night_revenue_total"
-    ).repartition(*SEGMENT_KEYS)
-    per_day = live.groupBy(*SEGMENT_KEYS, "booking_date").agg(
-        F.sum("rooms_booked").cast("long").alias("add_rooms"),
-        F.sum("night_revenue_total").cast(MONEY).alias("add_revenue"),
+    totals = night_totals(nights) if totals is None else totals
+    per_day = totals.where(
+        F.col("booking_date").isNotNull() & (F.col("stay_date") >= F.col("booking_date"))
     )
     w = Window.partitionBy(*SEGMENT_KEYS).orderBy("booking_date")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -130,22 +130,24 @@ def pricing_demand_score(
     pickup: DataFrame,
     as_of: dt.datetime | str = DEFAULT_AS_OF,
     messages: dict | None = None,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Price suggestion from an additive occupancy, pickup and lead-time score.
 
     ``days_to_arrival`` counts whole days from ``as_of`` (UTC) to the stay
     date's midnight, truncated toward zero. The market inputs are not used by
-    this pricer and stay NULL.
+    this pricer and stay NULL. ``carry`` names further daily columns to pass
+    through unchanged, after the price columns.
     """
+    carry = list(carry or [])
     msg = {**SCORE_MESSAGES, **(messages or {})}
     as_of_s = as_utc_epoch_seconds(as_of)
     p = pickup.select(
         "hotel_id", "stay_date",
         F.col("pickup_rooms_last_snapshot").alias("_pr"), F.col("pickup_revenue_last_snapshot").alias("_pv"),
     )
-    base = daily.select(
-        "stay_date", "hotel_id", "hotel_name", "adr", "occupancy_pct", "revpar", "room_nights_sold", "room_revenue"
-    ).join(p, ["hotel_id", "stay_date"], "left")
+    kept = ["stay_date", "hotel_id", "hotel_name", "adr", "occupancy_pct", "revpar", "room_nights_sold", "room_revenue"]
+    base = daily.select(*kept, *[F.col(c).alias(f"_carry_{c}") for c in carry]).join(p, ["hotel_id", "stay_date"], "left")
     pickup_rooms = F.coalesce("_pr", F.lit(0)).cast("long")
     days = days_from_instant(as_of_s, "stay_date")
     scores = score_demand(F.col("occupancy_pct"), pickup_rooms, days)
@@ -183,6 +185,7 @@ def pricing_demand_score(
         round_money(F.col("adr") * factor).alias("suggested_price"),
         confidence.alias("confidence_level"),
         explanation.alias("explanation"),
+        *[F.col(f"_carry_{c}").alias(c) for c in carry],
     )
 
 
@@ -223,6 +226,55 @@ def pricing_dashboard(
     )
 
 
+INVENTORY_FIELDS = ["total_units", "ooo_units", "blocked_units", "closed_units", "maintenance_units",
+                    "available_units", "is_open"]
+
+
+def pricing_dashboard_from_daily(
+    daily: DataFrame,
+    pickup: DataFrame,
+    calendar: DataFrame,
+    as_of: dt.datetime | str = DEFAULT_AS_OF,
+    calendar_rows: int | None = None,
+) -> DataFrame:
+    """The pricing dashboard built in one pass over the daily KPIs.
+
+    Equal to ``pricing_dashboard(pricing_demand_score(daily, pickup), calendar,
+    inventory, daily)``: every price row comes from exactly one daily KPI row,
+    and that row already carries the capacity and KPI columns, so they are
+    passed through the pricer instead of being joined back.
+    """
+    scored = pricing_demand_score(daily, pickup, as_of, carry=INVENTORY_FIELDS + ["adr"])
+    kpi = scored.select(
+        "hotel_id", "stay_date", *INVENTORY_FIELDS, "room_nights_sold", "room_revenue", "adr", "occupancy_pct",
+        "revpar",
+    )
+    prices = scored.drop(*INVENTORY_FIELDS, "adr")
+    return _dashboard(prices, calendar, kpi, calendar_rows)
+
+
+def _dashboard(prices: DataFrame, calendar: DataFrame, per_day: DataFrame, calendar_rows: int | None) -> DataFrame:
+    cal = calendar.select(
+        F.col("full_date").alias("stay_date"), "day_name_it", "month_name_it", "week_num", "is_weekend"
+    )
+    if calendar_rows is not None and calendar_rows <= CALENDAR_BROADCAST_MAX_ROWS:
+        cal = F.broadcast(cal)
+    p = prices.select(
+        "stay_date", "hotel_id", "hotel_name", "pickup_rooms", "pickup_revenue", "days_to_arrival", "current_adr",
+        "suggested_price", "confidence_level", "total_score", "explanation",
+    )
+    df = p.join(cal, "stay_date", "left").join(per_day, ["hotel_id", "stay_date"], "left")
+    delta = F.col("suggested_price") - F.col("current_adr")
+    return df.select(
+        "stay_date", "hotel_id", "hotel_name", "day_name_it", "month_name_it", "week_num", "is_weekend",
+        *INVENTORY_FIELDS, "room_nights_sold", "room_revenue", "adr", "occupancy_pct", "revpar",
+        "pickup_rooms", "pickup_revenue", "days_to_arrival", "current_adr", "suggested_price",
+        round_money(delta).alias("price_delta"),
+        ratio_or_zero(delta * 100, "current_adr", num_scale=2, den_scale=2).alias("price_delta_pct"),
+        "confidence_level", "total_score", "explanation",
+    )
+
+
 def pricing_engine_comparison(market_rules: DataFrame, demand_score: DataFrame) -> DataFrame:
     """Both pricers' suggestions side by side, their difference and whether they agree in direction."""
     a = market_rules.select("hotel_id", "stay_date", "current_adr", F.col("suggested_price").alias("market_rule_price"))

@@ -109,9 +109,14 @@ class Layers:
     def fact_room_nights(self) -> DataFrame:
         return self._layer("fact_room_nights", lambda: facts.fact_room_nights(self.fact_reservations))
 
+    @cached_property
+    def night_totals(self) -> DataFrame:
+        """Shared by the on-the-books segments and the daily KPIs, so Spark computes it once."""
+        return self._layer("night_totals", lambda: pace.night_totals(self.fact_room_nights))
+
     @cached_property
     def otb_segments(self) -> DataFrame:
-        return self._layer("otb_segments", lambda: pace.otb_segments(self.fact_room_nights))
+        return self._layer("otb_segments", lambda: pace.otb_segments(self.fact_room_nights, self.night_totals))
 
     @cached_property
     def fact_otb_snapshots(self) -> DataFrame:
@@ -151,7 +156,12 @@ class Layers:
     @cached_property
     def daily_performance(self) -> DataFrame:
         return self._layer(
-            "daily_performance", lambda: kpis.daily_performance(self.ingest_inventory_daily, self.fact_room_nights)
+            "daily_performance",
+            lambda: kpis.daily_performance(
+                self.ingest_inventory_daily,
+                self.fact_room_nights,
+                sold=kpis.sold_per_day_from_totals(self.night_totals),
+            ),
         )
 
     @cached_property
@@ -196,11 +206,11 @@ class Layers:
     def pricing_dashboard(self) -> DataFrame:
         return self._layer(
             "pricing_dashboard",
-            lambda: pricing.pricing_dashboard(
-                self.pricing_demand_score,
-                self.dim_date,
-                self.ingest_inventory_daily,
+            lambda: pricing.pricing_dashboard_from_daily(
                 self.daily_performance,
+                self.pickup_summary,
+                self.dim_date,
+                self.as_of,
                 calendar_rows=dimensions.calendar_days(self.calendar_start, self.calendar_end),
             ),
         )
