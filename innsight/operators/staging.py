@@ -190,18 +190,18 @@ def current_staged_reservations(staged: DataFrame, keep_version: bool = False) -
 
     ``source_system`` is trimmed of spaces; blank ids are dropped; the row with
     the latest ``updated_at`` per (hotel, source, id) wins. Rows sharing a key
-    and ``updated_at`` are identical copies, so taking each column from the
-    latest row separately (``max_by``) gives that row. One aggregate with a
-    map-side partial step, so repeated versions shrink before the exchange;
-    one aggregate per column lets a consumer's unused columns be pruned.
+    and ``updated_at`` are identical copies, and taking the maximum of the
+    whole row (led by ``updated_at``) keeps the choice deterministic anyway.
+    One aggregate with a map-side partial step, so repeated versions shrink
+    before the exchange; one struct per row measured faster than a ``max_by``
+    per column here.
     """
     df = staged.withColumn("source_system", F.trim("source_system")).where(~is_blank("reservation_id"))
     keys = ["hotel_id", "source_system", "reservation_id"]
     rest = [c for c in STAGING_COLUMNS if c not in keys]
-    current = df.groupBy(*keys).agg(
-        F.max("updated_at").alias("version_ts"), *[F.max_by(c, "updated_at").alias(c) for c in rest]
-    )
-    return to_staging(current, keep_version)
+    current = df.groupBy(*keys).agg(F.max(F.struct("updated_at", *rest)).alias("v"))
+    out = current.select(*keys, "v.*").withColumnRenamed("updated_at", "version_ts")
+    return to_staging(out, keep_version)
 
 
 def stg_reservations(export_stg: DataFrame, staged_stg: DataFrame) -> DataFrame:
