@@ -216,7 +216,12 @@ def export_quarantine(raw: DataFrame) -> DataFrame:
     non-blank booking, arrival or departure date that does not read as a real
     date) and ``bad_amount`` (a non-blank price that is not one plain number).
     """
-    lines = raw.dropDuplicates(["export_file", "file_line"])
+    # Rows equal in (export_file, file_line) are whole copies, so a distinct over
+    # the columns used here (a hash aggregate) keeps one of each.
+    lines = raw.select(
+        "export_file", "file_line", "hotel_id", "exported_at", "code", "row_type", "created", "date_from", "date_to",
+        "price",
+    ).distinct()
 
     def bad_date(c: str) -> F.Column:
         return ~is_blank(c) & day_first_date(c).isNull()
@@ -262,7 +267,8 @@ def duplicate_export_files(raw: DataFrame) -> DataFrame:
 def export_data_quality(raw: DataFrame, export_stg: DataFrame) -> DataFrame:
     """Per-hotel counts of dirty cases in the PMS export, for source monitoring."""
     line_counts = (
-        raw.dropDuplicates(["export_file", "file_line"])
+        raw.select("hotel_id", "export_file", "file_line", "code")
+        .distinct()
         .groupBy("hotel_id")
         .agg(F.sum(F.when(is_blank("code"), 1).otherwise(0)).cast("long").alias("blank_code_lines"))
     )
