@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from innsight.functions.dates import date_key
 from innsight.functions.money import MONEY, ratio, round_money
 from innsight.functions.parse import iso_prefix_date
-from innsight.functions.text import blank_to_null, default_label, is_blank
+from innsight.functions.text import default_label, is_blank
 from innsight.sources.schemas import STAGING_COLUMNS
 
 # Lower-cased, trimmed status spellings (English and Italian) and their canonical status.

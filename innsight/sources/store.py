@@ -16,7 +16,6 @@ local-mode session that sets no such folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -24,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Version folders and pointer files published by this process; only these may be deleted.
+_CREATED_THIS_RUN: set[str] = set()
+
 
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
@@ -81,20 +83,6 @@ class _Fs:
         finally:
             stream.close()
 
-    def write_text_atomic(self, p: str, text: str) -> None:
-        """Write ``text`` to a side file, then rename it over ``p``."""
-        tmp = f"{p}.{uuid.uuid4().hex[:8]}.tmp"
-        out = self.fs.create(self.path(tmp), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        if self.fs.exists(self.path(p)):
-            # Hadoop's rename does not replace; the pointer is tiny, so delete then rename.
-            self.fs.delete(self.path(p), False)
-        if not self.fs.rename(self.path(tmp), self.path(p)):
-            raise OSError(f"could not publish {p}")
-
     def write_text_new(self, p: str, text: str) -> None:
         """Create ``p`` holding ``text``; fails if ``p`` already exists."""
         tmp = f"{p}.{uuid.uuid4().hex[:8]}.tmp"
@@ -113,8 +101,11 @@ class _Fs:
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
 
     def delete_own(self, p: str) -> None:
-        """Delete a folder this store created (an unpublished or superseded version)."""
+        """Delete a folder this process created (a superseded version); nothing else is ever deleted."""
+        if p not in _CREATED_THIS_RUN:
+            return
         self.fs.delete(self.path(p), True)
+        _CREATED_THIS_RUN.discard(p)
 
 
 class TableStore:
@@ -123,8 +114,9 @@ class TableStore:
     Each publish adds a pointer file whose name sorts after every earlier one;
     the live version is the one the last pointer names. Creating a new file by
     rename never replaces an existing one, so the switch is atomic. The version
-    before the live one is kept for readers that started on it; older ones are
-    removed.
+    before the live one is kept for readers that started on it; older versions
+    published by the same process are removed, and versions left by earlier
+    runs are never deleted (a retention job of the deployment may clear them).
     """
 
     POINTERS = "_pointers"
@@ -179,14 +171,18 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        _CREATED_THIS_RUN.add(target)
         pointers = self._pointers(name)
         seq = int(pointers[-1].split("-")[1]) + 1 if pointers else 0
         pointer = version if tag is None else f"{version} {tag}"
-        self._fs.write_text_new(f"{self._table_dir(name)}/{self.POINTERS}/p-{seq:012d}", pointer)
+        pointer_path = f"{self._table_dir(name)}/{self.POINTERS}/p-{seq:012d}"
+        self._fs.write_text_new(pointer_path, pointer)
+        _CREATED_THIS_RUN.add(pointer_path)
         self._prune(name)
         return version
 
     def _prune(self, name: str) -> None:
+        """Remove versions this process published that are now two or more versions old."""
         pointers = self._pointers(name)
         keep = set()
         for p in pointers[-2:]:
@@ -209,26 +205,12 @@ class TableStore:
 
     # Small marker files, used to record applied batches and committed epochs.
     def mark(self, name: str, marker: str) -> None:
-        self._fs.write_text_atomic(f"{self._table_dir(name)}/_markers/{marker}", marker)
+        path = f"{self._table_dir(name)}/_markers/{marker}"
+        if not self._fs.exists(path):
+            self._fs.write_text_new(path, marker)
 
     def has_mark(self, name: str, marker: str) -> bool:
         return self._fs.exists(f"{self._table_dir(name)}/_markers/{marker}")
 
     def marks(self, name: str) -> list[str]:
         return [m for m in self._fs.list_names(f"{self._table_dir(name)}/_markers") if not m.endswith(".tmp")]
-
-    def write_state(self, name: str, key: str, value: str) -> None:
-        self._fs.write_text_atomic(f"{self._table_dir(name)}/_state/{key}", value)
-
-    def read_state(self, name: str, key: str) -> str | None:
-        return self._fs.read_text(f"{self._table_dir(name)}/_state/{key}")
-
-
-def local_path(p: str) -> str:
-    """Strip a ``file:`` scheme for use with Python's own file functions."""
-    return p[len("file:") :] if p.startswith("file:") else p
-
-
-def ensure_dir(p: str) -> str:
-    os.makedirs(local_path(p), exist_ok=True)
-    return p

@@ -19,10 +19,12 @@ How it works, per micro-batch:
    reservation's next version in the batch; the stored state is taken away on
    the reservation's first day in the batch. Summing per (hotel, stay date,
    day) gives the change.
-4. The changes are written to the history under the micro-batch id
-   (overwritten on replay), then the reservation state is published with the
-   micro-batch id as its tag. A replay whose state is already tagged with its
-   id is skipped, so restarts neither lose nor duplicate changes.
+4. The changes are appended to the history with the micro-batch id, then the
+   reservation state is published with that id as its tag. A replay whose
+   state is already tagged with its id is skipped; a replay of a batch that
+   stopped before its state was published appends the same rows again, and
+   the reader folds such repeats, so restarts neither lose nor duplicate
+   changes.
 
 The result sums the history per (hotel, stay date, day) and runs a
 cumulative sum per (hotel, stay date) in day order; days whose totals did not
@@ -114,7 +116,8 @@ class BookingHistoryStream:
             .groupBy("hotel_id", "stay_date", "day")
             .agg(F.sum("rooms").cast("long").alias("rooms_change"), F.sum("revenue").cast(MONEY).alias("revenue_change"))
         )
-        changes.write.mode("overwrite").parquet(f"{self.history_dir}/epoch={epoch_id}")
+        # Appended with the micro-batch id; a replayed batch appends identical rows, which the reader folds.
+        changes.withColumn("epoch", F.lit(epoch_id)).write.mode("append").partitionBy("epoch").parquet(self.history_dir)
 
         latest = days.where(F.col("next_day").isNull()).select(*RES_KEYS, "export_day")
         new_state_rows = totals.join(latest, [*RES_KEYS, "export_day"], "left_semi").select(*STATE_SCHEMA.fieldNames())
@@ -130,7 +133,7 @@ class BookingHistoryStream:
             raw = self.spark.read.schema(schema + ", epoch int").parquet(self.history_dir)
         except Exception:
             raw = self.spark.createDataFrame([], schema)
-        per_day = raw.groupBy("hotel_id", "stay_date", F.col("day").alias("export_day")).agg(
+        per_day = raw.distinct().groupBy("hotel_id", "stay_date", F.col("day").alias("export_day")).agg(
             F.sum("rooms_change").cast("long").alias("rooms_change"),
             F.sum("revenue_change").cast(MONEY).alias("revenue_change"),
         )
