@@ -233,8 +233,12 @@ def approx_lead_time_percentiles(fact: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
-def approx_distinct_guests(fact: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct guest names per hotel and arrival month (HyperLogLog++)."""
+def approx_distinct_guests(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct guest names per hotel and arrival month (HyperLogLog++).
+
+    A relative standard deviation of 1% keeps a 5% error bound at five standard
+    deviations, for about 12 KB of sketch per group.
+    """
     return fact.groupBy("hotel_id", month_start("checkin_date").alias("month")).agg(
         F.count(F.lit(1)).alias("reservations"),
         F.approx_count_distinct("guest_name", rsd).alias("distinct_guests"),
