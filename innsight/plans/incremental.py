@@ -178,3 +178,47 @@ def incremental_room_nights_merge(spark: SparkSession, data_dir: str) -> DataFra
         with_nights=True,
     )
     return inc.room_nights()
+
+
+class ExportFileLoader:
+    """Append-only staging of PMS export files, loading each file once.
+
+    Each call takes the export lines of whatever files have landed, skips files
+    already in the ledger of loaded files, collapses the new files' lines to
+    staging rows stamped with their export time, and appends them to a version
+    table. The current staging is the latest version per reservation key.
+
+    Appending never rewrites stored data, so a load costs the size of the new
+    files, not of the table. A stop between appending versions and recording
+    the files only means the same versions are appended again on the rerun;
+    identical versions are folded when the current rows are read.
+    """
+
+    VERSIONS = "staging_versions"
+    LOADED = "loaded_files"
+
+    def __init__(self, spark: SparkSession, state_root: str, source_system: str = staging.DEFAULT_EXPORT_SOURCE):
+        self.spark = spark
+        self.store = TableStore(spark, state_root)
+        self.source_system = source_system
+
+    def loaded_files(self) -> DataFrame:
+        if not self.store.exists(self.LOADED):
+            return self.spark.createDataFrame([], "export_file string")
+        return self.store.read(self.LOADED)
+
+    def load(self, lines: DataFrame) -> None:
+        """Append the staging versions of files not loaded before, then record those files."""
+        new_lines = lines.join(self.loaded_files(), "export_file", "left_anti")
+        versions = staging.collapse_export(staging.typed_export_lines(new_lines), self.source_system, keep_version=True)
+        self.store.append(versions, self.VERSIONS)
+        self.store.append(new_lines.select("export_file").distinct(), self.LOADED)
+
+    def current(self) -> DataFrame:
+        """One row per reservation: the staging row of its latest loaded export."""
+        if not self.store.exists(self.VERSIONS):
+            return _empty_staging(self.spark).select(*STAGING_COLUMNS)
+        versions = self.store.read(self.VERSIONS)
+        values = [c for c in STAGING_COLUMNS if c not in KEYS]
+        latest = versions.groupBy(*KEYS).agg(F.max(F.struct("version_ts", *values)).alias("v"))
+        return latest.select(*KEYS, *[F.col(f"v.{c}") for c in values]).select(*STAGING_COLUMNS)

@@ -50,3 +50,20 @@ def test_reapplying_a_batch_changes_nothing(spark, scratch_dir, inputs):
     inc.apply(lines, staged, [dt.date(2025, 3, 2)])
     assert compare.diff(*compare.rows_of_spark(inc.staging()), *compare.rows_of_spark(full_rebuild(lines, staged))) is None
     assert compare.diff(*compare.rows_of_spark(inc.room_nights()), *before) is None
+
+
+def test_export_files_load_once_and_append(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from innsight.plans.incremental import ExportFileLoader
+
+    lines = three_day_exports(spark)
+    loader = ExportFileLoader(spark, scratch_dir)
+    loader.load(lines.where(F.col("export_file") == "f1"))
+    loader.load(lines.where(F.col("export_file").isin("f1", "f2")))
+    loader.load(lines)
+    loader.load(lines)
+    assert loader.store.read(ExportFileLoader.VERSIONS).count() == 4  # R1, R2 from f1; R1 from f2; R1 from f3
+    assert loader.loaded_files().count() == 3
+    expected = staging.collapse_export(staging.typed_export_lines(lines))
+    assert compare.diff(*compare.rows_of_spark(loader.current()), *compare.rows_of_spark(expected)) is None
