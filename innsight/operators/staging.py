@@ -29,6 +29,7 @@ from innsight.sources.schemas import STAGING, STAGING_COLUMNS
 
 ROOM, CITY_TAX, EXTRA, TOTAL = "ROOM", "CITY_TAX_ROOM", "EXTRA", "TOTAL"
 KNOWN_ROW_TYPES = [ROOM, CITY_TAX, EXTRA, TOTAL]
+# Source label stamped on reservations loaded from the main PMS export (a parameter of the loaders).
 DEFAULT_EXPORT_SOURCE = "WuBook"
 
 

@@ -98,7 +98,7 @@ class StagingIncrement:
 
     @staticmethod
     def batch_days(lines: DataFrame, staged: DataFrame) -> list[dt.date]:
-        """Days that have a batch, ascending (one small row per day reaches the driver)."""
+        """Days that have a batch, ascending (one small row per day reaches the Spark driver)."""
         days = (
             lines.select(utc_day("exported_at").alias("d"))
             .union(staged.select(utc_day("updated_at").alias("d")))

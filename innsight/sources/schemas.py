@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs and of the staging contract.
+"""Declared schemas of the inputs and of the staging layout.
 
 Inputs are read with these schemas (one cast per field), so a source that
 drifts fails loudly instead of silently changing types downstream.
