@@ -64,3 +64,12 @@ def test_csv_export_reads_like_the_landed_table(spark, scratch_dir):
     assert compare.diff(*a, *b) is None
     assert a[1] and len(a[1]) == 2
     assert isinstance(exported_at, dt.datetime)
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch_dir):
+    from innsight.__main__ import job_names, main
+
+    assert "daily_performance" in job_names() and "_layers" not in job_names()
+    out = os.path.join(scratch_dir, "daily")
+    assert main(["run", "daily_performance", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() > 0
