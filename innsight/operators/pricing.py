@@ -73,21 +73,18 @@ def _by_band(band: F.Column, table: dict, as_decimal: bool = True) -> F.Column:
     )
 
 
-def pricing_market_rules(daily: DataFrame, market: DataFrame, messages: dict | None = None) -> DataFrame:
-    """Price suggestion from the occupancy band and the ADR's position against the market mean.
+def price_by_occupancy(adr: F.Column, occ: F.Column) -> tuple[F.Column, F.Column]:
+    """Occupancy-adjusted price (exact product) and the band's confidence label."""
+    band = _band(occ)
+    return (adr * _by_band(band, OCC_ADJUST)).cast(PRICE4), _by_band(band, BAND_CONFIDENCE, as_decimal=False)
 
-    Prices are exact products of the ADR (not rounded). With no market, or an
-    ADR equal to the market mean, the suggestion is the ADR itself.
-    """
+
+def price_by_market(adr: F.Column, occ: F.Column, market_avg: F.Column, messages: dict | None = None) -> tuple[F.Column, F.Column]:
+    """Suggested price from the occupancy band and the ADR's side of the market mean, with its explanation."""
     msg = {**MARKET_RULE_MESSAGES, **(messages or {})}
-    m = market.select("hotel_id", "stay_date", "market_avg_price", "market_min_price", "market_max_price")
-    df = daily.select("stay_date", "hotel_id", "occupancy_pct", "adr").join(m, ["hotel_id", "stay_date"], "left")
-    occ, adr, avg = F.col("occupancy_pct"), F.col("adr"), F.col("market_avg_price")
     band = _band(occ)
-    above, below = adr > avg, adr < avg
-    suggested_factor = F.when(above, _by_band(band, ABOVE_MARKET)).when(below, _by_band(band, BELOW_MARKET)).otherwise(
-        _dec("1")
-    )
+    above, below = adr > market_avg, adr < market_avg
+    factor = F.when(above, _by_band(band, ABOVE_MARKET)).when(below, _by_band(band, BELOW_MARKET)).otherwise(_dec("1"))
     explanation = (
         F.when((occ > 70) & below, F.lit(msg["high_below_market"]))
         .when(occ > 70, F.lit(msg["high"]))
@@ -95,13 +92,53 @@ def pricing_market_rules(daily: DataFrame, market: DataFrame, messages: dict | N
         .when(occ < 40, F.lit(msg["low"]))
         .otherwise(F.lit(msg["stable"]))
     )
+    return (adr * factor).cast(PRICE4), explanation
+
+
+def price_by_score(adr: F.Column, total: F.Column, messages: dict | None = None) -> tuple[F.Column, F.Column, F.Column]:
+    """Suggested price (rounded to cents), confidence and explanation for a total demand score."""
+    msg = {**SCORE_MESSAGES, **(messages or {})}
+    factor = F.when(total >= 4, _dec(SCORE_MULTIPLIER[4]))
+    for k in (3, 2, 1, 0, -1, -2):
+        factor = factor.when(total == k, _dec(SCORE_MULTIPLIER[k]))
+    factor = factor.otherwise(_dec(SCORE_MULTIPLIER[-3]))
+    confidence = F.when(total >= 4, "High").when(total >= 1, "Medium").otherwise("Low")
+    explanation = (
+        F.when(total >= 4, msg["strong"])
+        .when(total >= 2, msg["positive"])
+        .when(total == 1, msg["slight"])
+        .when(total == 0, msg["balanced"])
+        .when(total >= -2, msg["cautious"])
+        .otherwise(msg["weak"])
+    )
+    return round_money(adr * factor), confidence, explanation
+
+
+def price_delta(suggested: F.Column, adr: F.Column) -> tuple[F.Column, F.Column]:
+    """Change against the current ADR, absolute and in percent (0 unless the ADR is positive), rounded to cents."""
+    delta = suggested - adr
+    pct = F.when(adr > 0, ratio_or_zero(delta * 100, adr, num_scale=2, den_scale=2)).otherwise(F.lit(0).cast(MONEY))
+    return round_money(delta), pct
+
+
+def pricing_market_rules(daily: DataFrame, market: DataFrame, messages: dict | None = None) -> DataFrame:
+    """Price suggestion from the occupancy band and the ADR's position against the market mean.
+
+    Prices are exact products of the ADR (not rounded). With no market, or an
+    ADR equal to the market mean, the suggestion is the ADR itself.
+    """
+    m = market.select("hotel_id", "stay_date", "market_avg_price", "market_min_price", "market_max_price")
+    df = daily.select("stay_date", "hotel_id", "occupancy_pct", "adr").join(m, ["hotel_id", "stay_date"], "left")
+    occ, adr = F.col("occupancy_pct"), F.col("adr")
+    adjusted, confidence = price_by_occupancy(adr, occ)
+    suggested, explanation = price_by_market(adr, occ, F.col("market_avg_price"), messages)
     return df.select(
         "stay_date", "hotel_id", "occupancy_pct",
         adr.alias("current_adr"), adr.alias("base_price"),
         "market_avg_price", "market_min_price", "market_max_price",
-        (adr * _by_band(band, OCC_ADJUST)).cast(PRICE4).alias("occ_adjusted_price"),
-        (adr * suggested_factor).cast(PRICE4).alias("suggested_price"),
-        _by_band(band, BAND_CONFIDENCE, as_decimal=False).alias("confidence_level"),
+        adjusted.alias("occ_adjusted_price"),
+        suggested.alias("suggested_price"),
+        confidence.alias("confidence_level"),
         explanation.alias("explanation"),
     )
 
@@ -140,7 +177,6 @@ def pricing_demand_score(
     through unchanged, after the price columns.
     """
     carry = list(carry or [])
-    msg = {**SCORE_MESSAGES, **(messages or {})}
     as_of_s = as_utc_epoch_seconds(as_of)
     p = pickup.select(
         "hotel_id", "stay_date",
@@ -160,20 +196,7 @@ def pricing_demand_score(
     )
     total = F.col("occ_score") + F.col("market_score") + F.col("pickup_score") + F.col("lead_time_score")
     staged = staged.withColumn("total_score", total.cast("int"))
-    t = F.col("total_score")
-    factor = F.when(t >= 4, _dec(SCORE_MULTIPLIER[4]))
-    for k in (3, 2, 1, 0, -1, -2):
-        factor = factor.when(t == k, _dec(SCORE_MULTIPLIER[k]))
-    factor = factor.otherwise(_dec(SCORE_MULTIPLIER[-3]))
-    confidence = F.when(t >= 4, "High").when(t >= 1, "Medium").otherwise("Low")
-    explanation = (
-        F.when(t >= 4, msg["strong"])
-        .when(t >= 2, msg["positive"])
-        .when(t == 1, msg["slight"])
-        .when(t == 0, msg["balanced"])
-        .when(t >= -2, msg["cautious"])
-        .otherwise(msg["weak"])
-    )
+    suggested, confidence, explanation = price_by_score(F.col("adr"), F.col("total_score"), messages)
     null_money = F.lit(None).cast(MONEY)
     return staged.select(
         "stay_date", "hotel_id", "hotel_name",
@@ -182,7 +205,7 @@ def pricing_demand_score(
         null_money.alias("market_avg_price"), null_money.alias("market_min_price"), null_money.alias("market_max_price"),
         "pickup_rooms", "pickup_revenue", "days_to_arrival",
         "occ_score", "market_score", "pickup_score", "lead_time_score", "total_score",
-        round_money(F.col("adr") * factor).alias("suggested_price"),
+        suggested.alias("suggested_price"),
         confidence.alias("confidence_level"),
         explanation.alias("explanation"),
         *[F.col(f"_carry_{c}").alias(c) for c in carry],
@@ -214,14 +237,14 @@ def pricing_dashboard(
     df = p.join(cal, "stay_date", "left").join(inv, ["hotel_id", "stay_date"], "left").join(
         kpi, ["hotel_id", "stay_date"], "left"
     )
-    delta = F.col("suggested_price") - F.col("current_adr")
+    delta, delta_pct = price_delta(F.col("suggested_price"), F.col("current_adr"))
     return df.select(
         "stay_date", "hotel_id", "hotel_name", "day_name_it", "month_name_it", "week_num", "is_weekend",
         "total_units", "ooo_units", "blocked_units", "closed_units", "maintenance_units", "available_units", "is_open",
         "room_nights_sold", "room_revenue", "adr", "occupancy_pct", "revpar",
         "pickup_rooms", "pickup_revenue", "days_to_arrival", "current_adr", "suggested_price",
-        round_money(delta).alias("price_delta"),
-        ratio_or_zero(delta * 100, "current_adr", num_scale=2, den_scale=2).alias("price_delta_pct"),
+        delta.alias("price_delta"),
+        delta_pct.alias("price_delta_pct"),
         "confidence_level", "total_score", "explanation",
     )
 
@@ -264,13 +287,13 @@ def _dashboard(prices: DataFrame, calendar: DataFrame, per_day: DataFrame, calen
         "suggested_price", "confidence_level", "total_score", "explanation",
     )
     df = p.join(cal, "stay_date", "left").join(per_day, ["hotel_id", "stay_date"], "left")
-    delta = F.col("suggested_price") - F.col("current_adr")
+    delta, delta_pct = price_delta(F.col("suggested_price"), F.col("current_adr"))
     return df.select(
         "stay_date", "hotel_id", "hotel_name", "day_name_it", "month_name_it", "week_num", "is_weekend",
         *INVENTORY_FIELDS, "room_nights_sold", "room_revenue", "adr", "occupancy_pct", "revpar",
         "pickup_rooms", "pickup_revenue", "days_to_arrival", "current_adr", "suggested_price",
-        round_money(delta).alias("price_delta"),
-        ratio_or_zero(delta * 100, "current_adr", num_scale=2, den_scale=2).alias("price_delta_pct"),
+        delta.alias("price_delta"),
+        delta_pct.alias("price_delta_pct"),
         "confidence_level", "total_score", "explanation",
     )
 
