@@ -15,8 +15,10 @@ from collections.abc import Iterable
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_PIECES = 600_000
+# Pieces remembered before the older half is given up: about 200 bytes each.
+MAX_PIECES = 1_200_000
 
+_UNEVEN_SPACE = re.compile(r" \s|\s ")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -32,6 +34,7 @@ class TextEncoder:
         for token, number in vocabulary.items():  # a byte-level token has one character for each byte
             self.token_bytes[number] = len(token)
         self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.id_type)
@@ -50,16 +53,19 @@ class TextEncoder:
         """Ids of the text's tokens."""
         first, *rest = text.split(" ")
         new = set(rest).difference(self.pieces)
-        if first[-1:].isspace() or any(not piece.strip() or piece != piece.strip() for piece in new):
+        if first[-1:].isspace() or _UNEVEN_SPACE.search(f" {' '.join(new)} "):
             first, *rest = _SINGLE_SPACE.split(text)
             new = set(rest).difference(self.pieces)
             if any(" " in piece for piece in new):
                 return self._whole(text)
         if new:
-            if len(self.pieces) + len(new) > MAX_PIECES:
-                self.pieces.clear()
+            if len(self.pieces) + len(new) > MAX_PIECES // 2:
+                self.pieces, self.older = {}, self.pieces
                 new = set(rest)
-            self._learn(list(new))
+            known = {piece for piece in new if piece in self.older}
+            self.pieces.update((piece, self.older[piece]) for piece in known)
+            if new := list(new - known):
+                self._learn(new)
         head = self._whole(first).tobytes() if first else b""
         return np.frombuffer(head + b"".join(map(self.pieces.__getitem__, rest)), self.id_type)
 
