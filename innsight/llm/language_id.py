@@ -170,11 +170,15 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def in_known_language(documents: DataFrame, min_score: float = 0.05) -> DataFrame:
+def in_known_language(documents: DataFrame, min_score: float = 0.05, min_chars: int = 40) -> DataFrame:
     """Keep the documents whose text resembles a language that the labelled documents have.
 
-    Rows without a ``doc_id`` cannot be matched to their prediction and are kept.
+    Texts without a letter go. Texts under ``min_chars`` characters have too few
+    n-grams for their score to tell anything, and stay. Rows without a ``doc_id``
+    cannot be matched to their prediction and stay as well.
     """
     found = identify(documents.where("doc_id IS NOT NULL"), train(documents.where(~is_held_out())))
-    rejected = found.where(F.col("score") < min_score).select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti")
+    unlike = found.groupBy("doc_id").agg(F.min("score").alias("score"), F.max(F.col("lang_pred") == UNKNOWN).alias("unknown"))
+    unlike = unlike.where(F.col("unknown") | (F.col("score") < min_score)).alias("unlike")
+    rejected = F.col("unlike.unknown") | (F.length("documents.text") >= min_chars)
+    return documents.alias("documents").join(unlike, (F.col("documents.doc_id") == F.col("unlike.doc_id")) & rejected, "left_anti")

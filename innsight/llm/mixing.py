@@ -139,6 +139,6 @@ def mix_sources(
 
 def mixed(documents: DataFrame, **settings) -> DataFrame:
     """The mix itself: every document as many times as it is taken, with all its columns."""
-    taken = mix_sources(documents, **settings).where("copies > 0").select(F.col("doc_id").alias("_taken_id"), F.col("copies").cast("int").alias("_copies"))
-    found = documents.join(taken, F.expr("doc_id <=> _taken_id"))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[documents[c] for c in documents.columns])
+    taken = mix_sources(documents, **settings).where("copies > 0").select(F.col("doc_id").alias("taken_id"), F.col("copies").cast("int"))
+    found = documents.select("doc_id", F.struct("*").alias("document")).join(taken, F.expr("doc_id <=> taken_id"))
+    return found.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

@@ -3,9 +3,10 @@
 Each file pair holds one range of keys in ascending order. ``<name>.ids`` has
 nothing but the documents' token ids, little-endian, one document after the
 other. ``<name>.index`` finds a document in it: a minimal perfect hash maps each
-key to a slot of its own, which stores a fingerprint of the key and where the
-document begins and ends. A key that the file lacks is recognised by its
-fingerprint, but for one in four thousand million.
+key to a slot of its own, which stores a fingerprint of the key and the numbers
+of its documents, most often one; a list of offsets says where each document
+begins. A key that the file lacks is recognised by its fingerprint, but for one
+in four thousand million.
 
 The hash has levels of bits. On each level a key sets one bit, and the keys that
 share theirs with another go on to the next; a key's slot is the number of set
@@ -41,14 +42,17 @@ def _bit_of(keys: np.ndarray, level: int, bits: int) -> np.ndarray:
 
 
 class KeyIndex:
-    """A minimal perfect hash of distinct 64-bit keys, with fingerprints and document positions."""
+    """A minimal perfect hash of distinct 64-bit keys, with fingerprints and document positions.
+
+    Document ``i`` has the ids ``borders[i]`` up to ``borders[i + 1]``.
+    """
 
     def __init__(self, arrays: dict[str, np.ndarray]):
         self.arrays = arrays
 
     @classmethod
-    def build(cls, keys: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> KeyIndex:
-        """Index ``keys``, whose ids stand at ``begins`` to ``ends`` in the payload."""
+    def build(cls, keys: np.ndarray, first: np.ndarray, after: np.ndarray, borders: np.ndarray) -> KeyIndex:
+        """Index ``keys``, each of which has the documents ``first`` up to ``after``."""
         rest, words, sizes = keys, [], []
         while len(rest):
             bits = 64 * max(1, -(-len(rest) * _BITS_PER_KEY // 64))
@@ -59,9 +63,9 @@ class KeyIndex:
             rest = rest[~alone[bit]]
         words = np.concatenate(words) if words else np.zeros(0, "<u8")
         before = np.cumsum(np.bitwise_count(words), dtype=np.int64) - np.bitwise_count(words)
-        index = cls({"words": words, "before": before, "sizes": np.array(sizes, np.int64)})
+        index = cls({"words": words, "before": before, "sizes": np.array(sizes, np.int64), "borders": borders})
         slot = index._slots(keys)
-        for name, values in (("fingerprints", cls._fingerprints(keys)), ("begins", begins), ("ends", ends)):
+        for name, values in (("fingerprints", cls._fingerprints(keys)), ("first", first), ("after", after)):
             index.arrays[name] = np.empty_like(values)
             index.arrays[name][slot] = values
         return index
@@ -84,11 +88,11 @@ class KeyIndex:
         return slots
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each key's ids begin and end; -1 for a key that is not in the index."""
+        """Each key's first document and the one after its last; equal for a key that is not in the index."""
         slots = self._slots(keys)
         known = slots >= 0
         known[known] = self.arrays["fingerprints"][slots[known]] == self._fingerprints(keys[known])
-        return tuple(np.where(known, self.arrays[name][slots] if len(self.arrays[name]) else -1, -1) for name in ("begins", "ends"))
+        return tuple(np.where(known, self.arrays[name][slots] if len(self.arrays[name]) else 0, 0) for name in ("first", "after"))
 
     def to_bytes(self) -> bytes:
         np.savez(buffer := io.BytesIO(), **self.arrays)
@@ -131,9 +135,8 @@ def _write(folder: str, tokenizer: str):
         if out is None:
             return
         out.close()
-        keys, ends = np.concatenate(keys), np.cumsum(sizes)
-        distinct, first, count = np.unique(keys, return_index=True, return_counts=True)
-        index = KeyIndex.build(distinct.view(np.uint64), (ends - sizes)[first], ends[first + count - 1])
+        distinct, first, count = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+        index = KeyIndex.build(distinct.view(np.uint64), first, first + count, np.concatenate([[0], np.cumsum(sizes)]))
         with store.open_output_stream(f"{path}.index") as file:
             file.write(index.to_bytes())
         for low in range(0, len(distinct), 10_000):
@@ -149,8 +152,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str) -> Data
     ``documents`` has ``doc_id`` (an integer) and ``text``; a null text is empty.
     Every document ends with id 0. Documents stand in ascending order of their
     ids over all files, and each file becomes one of Spark's shuffle partitions.
-    Rows that repeat a ``doc_id`` are stored together as one document; rows
-    without one could not be asked for and are left out. Returns the catalogue:
+    Rows that repeat a ``doc_id`` are documents of their own, one after the other;
+    rows without one could not be asked for and are left out. Returns the catalogue:
     one row per ``doc_id`` with its ``file``. ``folder`` is a path or URI that
     all executors can write.
     """
@@ -167,7 +170,9 @@ def _read(id_type: str):
         with store.open_input_stream(f"{path}.index") as file:
             index = KeyIndex.from_bytes(file.read())
         keys = np.sort(table["doc_id"].to_numpy())
-        begins, ends = index.find(keys.view(np.uint64))
+        first, after = index.find(keys.view(np.uint64))
+        documents = np.repeat(first - np.cumsum(after - first) + after - first, after - first) + np.arange((after - first).sum())
+        keys, begins, ends = np.repeat(keys, after - first), index.arrays["borders"][documents], index.arrays["borders"][documents + 1]
         size, sums = np.dtype(id_type).itemsize, []
         with store.open_input_file(f"{path}.ids") as file:
             for begin, end in zip(begins.tolist(), ends.tolist()):
