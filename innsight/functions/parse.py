@@ -51,25 +51,26 @@ def decimal_comma_amount(c, precision: int = 18, scale: int = 6) -> Column:
     """Decimal-comma text to a decimal.
 
     Commas are read as points, then the longest leading signed number is taken;
-    text with no numeric prefix is 0 and NULL stays NULL. A thousands separator
-    therefore truncates: ``1.234,56`` reads as 1.234.
+    text with no numeric prefix is 0 and NULL stays NULL, as does a number too
+    large for the type. A thousands separator therefore truncates: ``1.234,56``
+    reads as 1.234.
     """
     s = F.replace(col(c), F.lit(","), F.lit("."))
     prefix = F.regexp_extract(s, _NUMBER_PREFIX, 1)
-    value = prefix.try_cast(f"decimal({precision},{scale})")
-    return F.when(col(c).isNotNull(), F.coalesce(value, F.lit(0).cast(f"decimal({precision},{scale})")))
+    return F.when(prefix == "", F.lit(0).cast(f"decimal({precision},{scale})")).otherwise(
+        prefix.try_cast(f"decimal({precision},{scale})")
+    )
 
 
 def leading_integer(c, null_as_zero: bool = False) -> Column:
     """Leading integer of the text (``3.0`` is 3); 0 when there is none.
 
-    NULL stays NULL unless ``null_as_zero`` is set.
+    NULL stays NULL unless ``null_as_zero`` is set; an integer too large for the
+    type is NULL.
     """
     prefix = F.regexp_extract(col(c), _INTEGER_PREFIX, 1)
-    value = F.coalesce(prefix.try_cast("int"), F.lit(0))
-    if null_as_zero:
-        return value
-    return F.when(col(c).isNotNull(), value)
+    value = F.when(prefix == "", F.lit(0)).otherwise(prefix.try_cast("int"))
+    return F.when(col(c).isNull(), F.lit(0)).otherwise(value) if null_as_zero else value
 
 
 def is_plain_decimal_comma(c) -> Column:

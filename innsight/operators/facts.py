@@ -109,6 +109,21 @@ def fact_room_nights(fact: DataFrame) -> DataFrame:
     )
 
 
+def nights_of_versions(versions: DataFrame) -> DataFrame:
+    """Room nights of several versions of each reservation, each with its ``version_ts``.
+
+    ``versions`` has the staging columns and ``version_ts``. The facts are built
+    row by row, so the version travels in front of the reservation id.
+    """
+    version = F.unix_micros("version_ts").cast("string")
+    nights = fact_room_nights(fact_reservations(versions.withColumn("reservation_id", F.concat(version, F.lit("|"), "reservation_id"))))
+    split = {
+        "reservation_id": F.expr("substring(reservation_id, locate('|', reservation_id) + 1)"),
+        "version_ts": F.timestamp_micros(F.substring_index("reservation_id", "|", 1).cast("long")),
+    }
+    return nights.withColumns(split)
+
+
 def fact_competitor_rates(rates: DataFrame, source_system: str = DEFAULT_RATE_SOURCE) -> DataFrame:
     """Clean rate-shop observations into the rate fact.
 

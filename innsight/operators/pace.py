@@ -27,8 +27,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.functions.dates import date_key, parse_date
+from innsight.functions.dates import date_key, parse_date, utc_day
 from innsight.functions.money import MONEY, ratio_or_zero, round_money
+from innsight.operators.facts import canonical_status, nights_of_versions
 
 SEGMENT_KEYS = ["hotel_id", "source_system", "stay_date"]
 DEFAULT_CURVE_DAYS = [0, 1, 3, 7, 14, 30, 60, 90]
@@ -242,6 +243,48 @@ def pickup_last_days(segments: DataFrame, as_of_date: dt.date | str, window_days
     )
 
 
+def pickup_by_channel(nights: DataFrame, as_of_date: dt.date | str, window_days: int = 7) -> DataFrame:
+    """Recent pace by sales channel: what each channel added in the ``window_days`` up to ``as_of_date``.
+
+    One row per hotel, future stay date and channel (exactly as written) with a
+    live night booked by then; a NULL channel is one of its own.
+    """
+    as_of = parse_date(as_of_date)
+    booked = nights.where(
+        (F.col("is_cancelled") == 0) & (F.col("stay_date") >= F.greatest("booking_date", F.lit(as_of))) & (F.col("booking_date") <= F.lit(as_of))
+    )
+    recent = F.col("booking_date") > F.lit(as_of - dt.timedelta(days=window_days))
+    return booked.groupBy("hotel_id", "stay_date", "channel_raw").agg(
+        F.sum(F.when(recent, F.col("rooms_booked")).otherwise(0)).cast("long").alias("pickup_rooms_7d"),
+        F.sum(F.when(recent, F.col("night_revenue_total")).otherwise(0)).cast(MONEY).alias("pickup_revenue_7d"),
+        F.sum("rooms_booked").cast("long").alias("rooms_otb_as_of"),
+        F.sum("night_revenue_total").cast(MONEY).alias("revenue_otb_as_of"),
+    )
+
+
+def cancellation_pace(versions: DataFrame) -> DataFrame:
+    """Cancelled nights, rooms and revenue per hotel and stay date by days before arrival.
+
+    ``versions`` has every version of each reservation: the staging columns and
+    ``version_ts``. What a cancellation loses are the nights of the version
+    before it; a reservation first seen cancelled was never on the books.
+    """
+    order = Window.partitionBy("hotel_id", "source_system", "reservation_id").orderBy("version_ts")
+    cancelled = canonical_status("reservation_status") == "Cancelled"
+    lost = (
+        versions.withColumn("cancelled", cancelled)
+        .withColumn("next", F.lead(F.struct("cancelled", "version_ts")).over(order))
+        .where(~F.col("cancelled") & F.col("next.cancelled"))
+        .withColumn("version_ts", F.col("next.version_ts"))
+    )
+    days_out = F.datediff("stay_date", utc_day("version_ts"))
+    return nights_of_versions(lost).groupBy("hotel_id", "stay_date", days_out.alias("days_out")).agg(
+        F.count("*").alias("cancellations"),
+        F.sum("rooms_booked").cast("long").alias("cancelled_rooms"),
+        F.sum("night_revenue_total").cast(MONEY).alias("cancelled_revenue"),
+    )
+
+
 def forward_otb_occupancy(
     segments: DataFrame, inventory: DataFrame, as_of_date: dt.date | str, horizon_days: int = 90
 ) -> DataFrame:

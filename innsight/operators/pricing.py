@@ -11,8 +11,7 @@ decision branch.
 
 Every input is keyed on ``(hotel_id, stay_date)`` and every join is on those
 keys, so after the first exchange the joins line up without reshuffling. The
-calendar joins by date alone and is broadcast only when its known row count is
-small.
+calendar joins by date alone.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from innsight.functions.dates import as_utc_epoch_seconds, days_from_instant
 from innsight.functions.money import MONEY, ratio_or_zero, round_money
 
 PRICE4 = "decimal(18,4)"
-CALENDAR_BROADCAST_MAX_ROWS = 100_000
 
 # Market-rule multipliers of the ADR per occupancy band (low < 40 <= mid <= 70 < high).
 OCC_ADJUST = {"low": "0.90", "mid": "1", "high": "1.10"}
@@ -212,86 +210,28 @@ def pricing_demand_score(
     )
 
 
-def pricing_dashboard(
-    prices: DataFrame, calendar: DataFrame, inventory: DataFrame, daily: DataFrame, calendar_rows: int | None = None
-) -> DataFrame:
-    """Wide dashboard row per price: calendar names, capacity, KPIs and the price change.
-
-    Every price row is kept; unmatched columns are NULL. ``calendar_rows`` is
-    the calendar's known size; it is broadcast only when that is small.
-    """
-    cal = calendar.select(
-        F.col("full_date").alias("stay_date"), "day_name_it", "month_name_it", "week_num", "is_weekend"
-    )
-    if calendar_rows is not None and calendar_rows <= CALENDAR_BROADCAST_MAX_ROWS:
-        cal = F.broadcast(cal)
-    inv = inventory.select(
-        "hotel_id", F.col("inventory_date").alias("stay_date"),
-        "total_units", "ooo_units", "blocked_units", "closed_units", "maintenance_units", "available_units", "is_open",
-    )
-    kpi = daily.select("hotel_id", "stay_date", "room_nights_sold", "room_revenue", "adr", "occupancy_pct", "revpar")
-    p = prices.select(
-        "stay_date", "hotel_id", "hotel_name", "pickup_rooms", "pickup_revenue", "days_to_arrival", "current_adr",
-        "suggested_price", "confidence_level", "total_score", "explanation",
-    )
-    df = p.join(cal, "stay_date", "left").join(inv, ["hotel_id", "stay_date"], "left").join(
-        kpi, ["hotel_id", "stay_date"], "left"
-    )
-    delta, delta_pct = price_delta(F.col("suggested_price"), F.col("current_adr"))
-    return df.select(
-        "stay_date", "hotel_id", "hotel_name", "day_name_it", "month_name_it", "week_num", "is_weekend",
-        "total_units", "ooo_units", "blocked_units", "closed_units", "maintenance_units", "available_units", "is_open",
-        "room_nights_sold", "room_revenue", "adr", "occupancy_pct", "revpar",
-        "pickup_rooms", "pickup_revenue", "days_to_arrival", "current_adr", "suggested_price",
-        delta.alias("price_delta"),
-        delta_pct.alias("price_delta_pct"),
-        "confidence_level", "total_score", "explanation",
-    )
-
-
 INVENTORY_FIELDS = ["total_units", "ooo_units", "blocked_units", "closed_units", "maintenance_units",
                     "available_units", "is_open"]
 
 
-def pricing_dashboard_from_daily(
-    daily: DataFrame,
-    pickup: DataFrame,
-    calendar: DataFrame,
-    as_of: dt.datetime | str = DEFAULT_AS_OF,
-    calendar_rows: int | None = None,
+def pricing_dashboard(
+    daily: DataFrame, pickup: DataFrame, calendar: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The pricing dashboard built in one pass over the daily KPIs.
+    """Wide dashboard row per hotel and day: calendar names, capacity, KPIs, price and price change.
 
-    Equal to ``pricing_dashboard(pricing_demand_score(daily, pickup), calendar,
-    inventory, daily)``: every price row comes from exactly one daily KPI row,
-    and that row already carries the capacity and KPI columns, so they are
-    passed through the pricer instead of being joined back.
+    Every price comes from one daily KPI row, which already has the capacity
+    and KPI columns; the pricer passes them through, so only the pickup and the
+    calendar are joined.
     """
-    scored = pricing_demand_score(daily, pickup, as_of, carry=INVENTORY_FIELDS + ["adr"])
-    kpi = scored.select(
-        "hotel_id", "stay_date", *INVENTORY_FIELDS, "room_nights_sold", "room_revenue", "adr", "occupancy_pct",
-        "revpar",
-    )
-    prices = scored.drop(*INVENTORY_FIELDS, "adr")
-    return _dashboard(prices, calendar, kpi, calendar_rows)
-
-
-def _dashboard(prices: DataFrame, calendar: DataFrame, per_day: DataFrame, calendar_rows: int | None) -> DataFrame:
     cal = calendar.select(
         F.col("full_date").alias("stay_date"), "day_name_it", "month_name_it", "week_num", "is_weekend"
     )
-    if calendar_rows is not None and calendar_rows <= CALENDAR_BROADCAST_MAX_ROWS:
-        cal = F.broadcast(cal)
-    p = prices.select(
-        "stay_date", "hotel_id", "hotel_name", "pickup_rooms", "pickup_revenue", "days_to_arrival", "current_adr",
-        "suggested_price", "confidence_level", "total_score", "explanation",
-    )
-    df = p.join(cal, "stay_date", "left").join(per_day, ["hotel_id", "stay_date"], "left")
+    df = pricing_demand_score(daily, pickup, as_of, carry=INVENTORY_FIELDS).join(cal, "stay_date", "left")
     delta, delta_pct = price_delta(F.col("suggested_price"), F.col("current_adr"))
     return df.select(
         "stay_date", "hotel_id", "hotel_name", "day_name_it", "month_name_it", "week_num", "is_weekend",
-        *INVENTORY_FIELDS, "room_nights_sold", "room_revenue", "adr", "occupancy_pct", "revpar",
-        "pickup_rooms", "pickup_revenue", "days_to_arrival", "current_adr", "suggested_price",
+        *INVENTORY_FIELDS, "room_nights_sold", "room_revenue", F.col("current_adr").alias("adr"), "occupancy_pct",
+        "revpar", "pickup_rooms", "pickup_revenue", "days_to_arrival", "current_adr", "suggested_price",
         delta.alias("price_delta"),
         delta_pct.alias("price_delta_pct"),
         "confidence_level", "total_score", "explanation",

@@ -102,6 +102,13 @@ def current_export_lines(typed: DataFrame) -> DataFrame:
     return latest.where(F.col("exported_at") == F.col("_latest")).drop("_latest")
 
 
+def latest_lines(raw: DataFrame) -> DataFrame:
+    """One copy of each raw export line that its reservation's latest export has."""
+    lines = raw.where(~is_blank("code")).dropDuplicates(["hotel_id", "code", "export_file", "file_line"])
+    latest = F.max("exported_at").over(Window.partitionBy("hotel_id", "code"))
+    return lines.withColumn("_latest", latest).where("exported_at = _latest").drop("_latest")
+
+
 HEADER_FIELDS = [
     "reservation_status", "booking_date", "cancellation_date", "checkin_date", "checkout_date", "channel_raw",
     "board_code", "policy_name", "stay_nights", "room_daily_price", "paid_amount", "guest_name", "guest_country", "tags",
@@ -178,31 +185,33 @@ def collapse_export(
     return out.select(*cols, *(extra_keys or []))
 
 
-def to_staging(df: DataFrame, keep_version: bool = False) -> DataFrame:
+def to_staging(df: DataFrame, keep_version: bool = False, extra: list[str] | None = None) -> DataFrame:
     """Select the staging columns in order with their declared types."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING.fields]
     if keep_version:
         cols.append(F.col("version_ts"))
-    return df.select(*cols)
+    return df.select(*cols, *(extra or []))
 
 
-def current_staged_reservations(staged: DataFrame, keep_version: bool = False) -> DataFrame:
+def current_staged_reservations(
+    staged: DataFrame, keep_version: bool = False, extra_keys: list[str] | None = None
+) -> DataFrame:
     """Current row of each reservation of the second PMS feed.
 
     ``source_system`` is trimmed of spaces; blank ids are dropped; the row with
-    the latest ``updated_at`` per (hotel, source, id) wins. Rows sharing a key
-    and ``updated_at`` are identical copies, and taking the maximum of the
-    whole row (led by ``updated_at``) keeps the choice deterministic anyway.
-    One aggregate with a map-side partial step, so repeated versions shrink
-    before the exchange; one struct per row measured faster than a ``max_by``
-    per column here.
+    the latest ``updated_at`` per (hotel, source, id) wins, and per ``extra_keys``
+    if given. Rows sharing a key and ``updated_at`` are identical copies. One
+    aggregate with a map-side partial step, so repeated versions shrink before
+    the exchange; every column is its own aggregate, so unused ones are neither
+    shuffled nor read.
     """
     df = staged.withColumn("source_system", F.trim("source_system")).where(~is_blank("reservation_id"))
-    keys = ["hotel_id", "source_system", "reservation_id"]
+    keys = ["hotel_id", "source_system", "reservation_id", *(extra_keys or [])]
     rest = [c for c in STAGING_COLUMNS if c not in keys]
-    current = df.groupBy(*keys).agg(F.max(F.struct("updated_at", *rest)).alias("v"))
-    out = current.select(*keys, "v.*").withColumnRenamed("updated_at", "version_ts")
-    return to_staging(out, keep_version)
+    current = df.groupBy(*keys).agg(
+        F.max("updated_at").alias("version_ts"), *[F.max_by(c, "updated_at").alias(c) for c in rest]
+    )
+    return to_staging(current, keep_version, extra_keys)
 
 
 def stg_reservations(export_stg: DataFrame, staged_stg: DataFrame) -> DataFrame:

@@ -1,28 +1,22 @@
 """Incremental upkeep of staging and the room-night fact from daily batches.
 
 A batch is everything that landed on one UTC day: the export lines whose
-``exported_at`` and the second-PMS rows whose ``updated_at`` fall on it. Each
-merge rebuilds the staging row of every key present in the batch by the usual
-loading rules and keeps it only if it comes from a later export or update than
-the stored row. Keys whose row changed get their nights deleted and rebuilt;
-all other nights stay as they are.
-
-Safety: the room nights are published first, then staging, then one marker per
-applied day. A rerun skips marked days. A stop between the steps is harmless:
-re-merging a batch whose staging rows are already stored changes nothing, and
-rebuilding nights from the same changed rows gives the same nights.
-
-Plan shape: a merge is one full outer join of the stored table with the
-batch's candidate rows on the reservation key (a single shuffle of both), and
-the nights are an anti-join on the changed keys plus the expanded new rows.
-Pending days are listed with a small distinct query (one row per day); several
-pending days may be merged at once, which gives the same result because the
-latest version wins either way.
+``exported_at`` and the second-PMS rows whose ``updated_at`` fall on it. Every
+batch adds its version of each reservation it carries, and the nights of that
+version; what is stored is never rewritten, so a merge costs the size of the
+batch. The current tables are the latest version of each reservation and that
+version's nights, after the last batch or any earlier one.
+
+Safety: a run writes versions and nights under its own id, then one ledger row per
+day. Only what the ledger names is read, so a stop part-way leaves nothing
+behind that counts, and a rerun skips the days already there. Days that are
+pending together are merged in one job.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,46 +26,16 @@ from innsight.functions.dates import utc_day
 from innsight.operators import facts, staging
 from innsight.sources.readers import read_table
 from innsight.sources.schemas import STAGING, STAGING_COLUMNS
-from innsight.sources.store import TableStore, new_run_dir
+from innsight.sources.store import TableStore, new_run_dir, path_exists
 
 KEYS = ["hotel_id", "source_system", "reservation_id"]
-STAGING_TABLE = "staging"
-NIGHTS_TABLE = "room_nights"
+VERSIONS = "staging_versions"
+NIGHTS = "night_versions"
 LEDGER = "applied_days"
 
 
-def merge_latest(stored: DataFrame, candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep, per key, the row with the later ``version_ts``; the stored row wins ties.
-
-    Returns the merged table and the candidate rows that replaced or added a
-    row. Both inputs have the staging columns plus ``version_ts``.
-    """
-    values = [c for c in STAGING_COLUMNS if c not in KEYS] + ["version_ts"]
-    s = stored.select(*KEYS, F.struct(*values).alias("s"))
-    c = candidates.select(*KEYS, F.struct(*values).alias("c"))
-    j = s.join(c, KEYS, "full_outer")
-    newer = F.col("c").isNotNull() & (F.col("s").isNull() | (F.col("c.version_ts") > F.col("s.version_ts")))
-    j = j.withColumn("_newer", newer)
-    picked = j.select(*KEYS, F.when(F.col("_newer"), F.col("c")).otherwise(F.col("s")).alias("r"), "_newer")
-    merged = picked.select(*KEYS, "r.*")
-    changed = picked.where("_newer").select(*KEYS, "r.*")
-    return merged, changed
-
-
-def _in_days(ts: str, days: list[dt.date]) -> F.Column:
-    """Rows whose UTC day is one of ``days``.
-
-    The timestamp range comes first so that Parquet can skip row groups by
-    their min/max statistics; the day test then keeps exactly the listed days.
-    """
-    start = dt.datetime.combine(min(days), dt.time(), tzinfo=dt.timezone.utc)
-    end = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-    return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)) & utc_day(ts).isin(days)
-
-
-def _empty_staging(spark: SparkSession) -> DataFrame:
-    schema = T.StructType(STAGING.fields + [T.StructField("version_ts", T.TimestampType(), True)])
-    return spark.createDataFrame([], schema)
+def _empty_versions(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], T.StructType(STAGING.fields + [T.StructField("version_ts", T.TimestampType(), True)]))
 
 
 class StagingIncrement:
@@ -79,122 +43,101 @@ class StagingIncrement:
 
     def __init__(self, spark: SparkSession, state_root: str, export_source: str = staging.DEFAULT_EXPORT_SOURCE):
         self.spark = spark
-        self.store = TableStore(spark, state_root)
+        self.root = state_root
         self.export_source = export_source
 
-    def staging(self) -> DataFrame:
-        """The current staging table, in the staging layout."""
-        if not self.store.exists(STAGING_TABLE):
-            return _empty_staging(self.spark).select(*STAGING_COLUMNS)
-        return self.store.read(STAGING_TABLE).select(*STAGING_COLUMNS)
-
-    def room_nights(self) -> DataFrame:
-        if not self.store.exists(NIGHTS_TABLE):
-            return facts.fact_room_nights(facts.fact_reservations(self.staging()))
-        return self.store.read(NIGHTS_TABLE)
+    def _read(self, name: str, until: dt.date | None) -> DataFrame | None:
+        """The applied batches of a stored table, up to a day; None while there is none."""
+        if not path_exists(self.spark, f"{self.root}/{LEDGER}"):
+            return None
+        ledger = self.spark.read.parquet(f"{self.root}/{LEDGER}").groupBy("batch_day").agg(F.max("run").alias("run"))
+        ledger = ledger if until is None else ledger.where(F.col("batch_day") <= F.lit(until))
+        return self.spark.read.parquet(f"{self.root}/{name}").join(ledger, ["batch_day", "run"], "left_semi")
+
+    def _append(self, rows: DataFrame, name: str, run: str) -> None:
+        rows = rows.withColumns({"batch_day": utc_day("version_ts"), "run": F.lit(run)}).hint("rebalance", "batch_day")
+        rows.write.mode("append").partitionBy("batch_day").parquet(f"{self.root}/{name}")
+
+    def staging(self, until: dt.date | None = None) -> DataFrame:
+        """The staging table after the last batch, or after that of day ``until``."""
+        versions = self._read(VERSIONS, until)
+        if versions is None:
+            return _empty_versions(self.spark).select(*STAGING_COLUMNS)
+        values = [F.max_by(c, "version_ts").alias(c) for c in STAGING_COLUMNS if c not in KEYS]
+        return versions.groupBy(*KEYS).agg(*values).select(*STAGING_COLUMNS)
+
+    def room_nights(self, until: dt.date | None = None) -> DataFrame:
+        """The room nights after the last batch, or after that of day ``until``."""
+        nights = self._read(NIGHTS, until)
+        if nights is None:
+            return facts.nights_of_versions(_empty_versions(self.spark)).drop("version_ts")
+        latest = self._read(VERSIONS, until).groupBy(*KEYS).agg(F.max("version_ts").alias("version_ts"))
+        return nights.join(latest, [*KEYS, "version_ts"], "left_semi").select(
+            *[c for c in self.spark.read.parquet(f"{self.root}/{NIGHTS}").columns if c not in ("version_ts", "batch_day", "run")]
+        )
 
     def applied_days(self) -> set[dt.date]:
-        return {dt.date.fromisoformat(m) for m in self.store.marks(LEDGER)}
+        if not path_exists(self.spark, f"{self.root}/{LEDGER}"):
+            return set()
+        return {r.batch_day for r in self.spark.read.parquet(f"{self.root}/{LEDGER}").select("batch_day").distinct().collect()}
 
     @staticmethod
-    def batch_days(lines: DataFrame, staged: DataFrame) -> list[dt.date]:
-        """Days that have a batch, ascending (one small row per day reaches the Spark driver)."""
-        days = (
-            lines.select(utc_day("exported_at").alias("d"))
-            .union(staged.select(utc_day("updated_at").alias("d")))
-            .distinct()
-            .where(F.col("d").isNotNull())
-        )
-        return sorted(r.d for r in days.collect())
+    def batch_days(lines: DataFrame, staged: DataFrame) -> set[dt.date]:
+        """Days that have a batch (one small row per day reaches the Spark driver)."""
+        days = lines.select(utc_day("exported_at").alias("d")).union(staged.select(utc_day("updated_at").alias("d")))
+        return {r.d for r in days.where("d IS NOT NULL").distinct().collect()}
 
-    def candidates(self, lines: DataFrame, staged: DataFrame, days: list[dt.date]) -> DataFrame:
-        """Staging rows rebuilt from the batches of ``days``, with the version that produced them."""
-        batch_lines = lines.where(_in_days("exported_at", days))
-        batch_staged = staged.where(_in_days("updated_at", days))
+    def apply(self, lines: DataFrame, staged: DataFrame, days: list[dt.date], with_nights: bool = True) -> None:
+        """Add the batches of ``days``, each with the last version of every reservation in it."""
+        run = uuid.uuid4().hex
+        typed = staging.typed_export_lines(lines).withColumn("batch_day", utc_day("exported_at"))
         exported = staging.collapse_export(
-            staging.typed_export_lines(batch_lines), self.export_source, keep_version=True
+            typed.where(F.col("batch_day").isin(days)), self.export_source, keep_version=True, extra_keys=["batch_day"]
         )
-        second = staging.current_staged_reservations(batch_staged, keep_version=True)
-        return exported.unionByName(second)
-
-    def apply(self, lines: DataFrame, staged: DataFrame, days: list[dt.date], with_nights: bool = True) -> None:
-        """Merge the batches of ``days`` (already sorted, not yet applied) and record them."""
-        stored = self.store.read(STAGING_TABLE) if self.store.exists(STAGING_TABLE) else _empty_staging(self.spark)
-        merged, changed = merge_latest(stored, self.candidates(lines, staged, days))
+        rows = staged.withColumn("batch_day", utc_day("updated_at")).where(F.col("batch_day").isin(days))
+        second = staging.current_staged_reservations(rows, keep_version=True, extra_keys=["batch_day"])
+        self._append(exported.unionByName(second), VERSIONS, run)
         if with_nights:
-            new_nights = facts.fact_room_nights(facts.fact_reservations(changed.select(*STAGING_COLUMNS)))
-            kept = self.room_nights().join(changed.select(*KEYS), KEYS, "left_anti")
-            self.store.publish(kept.unionByName(new_nights), NIGHTS_TABLE)
-        self.store.publish(merged, STAGING_TABLE)
-        for d in days:
-            self.store.mark(LEDGER, d.isoformat())
-
-    def run(
-        self,
-        lines: DataFrame,
-        staged: DataFrame,
-        max_days_per_merge: int = 1,
-        with_nights: bool = True,
-        stop_after_merges: int | None = None,
-    ) -> int:
-        """Apply every pending day in ascending order; returns the number of merges done.
-
-        ``max_days_per_merge`` lets a job that fell behind catch up several days
-        per merge. ``stop_after_merges`` stops early (to resume later).
-        """
-        done = self.applied_days()
-        pending = [d for d in self.batch_days(lines, staged) if d not in done]
-        merges = 0
-        for i in range(0, len(pending), max(1, max_days_per_merge)):
-            if stop_after_merges is not None and merges >= stop_after_merges:
-                break
-            self.apply(lines, staged, pending[i : i + max_days_per_merge], with_nights)
-            merges += 1
-        return merges
-
-
-CATCH_UP_DAYS = 31
+            added = self.spark.read.parquet(f"{self.root}/{VERSIONS}").where(F.col("run") == run)
+            self._append(facts.nights_of_versions(added.select(*STAGING_COLUMNS, "version_ts")), NIGHTS, run)
+        ledger = self.spark.createDataFrame([(day, run) for day in days], "batch_day date, run string")
+        ledger.coalesce(1).write.mode("append").parquet(f"{self.root}/{LEDGER}")
+
+    def run(self, lines: DataFrame, staged: DataFrame, until: dt.date | None = None, with_nights: bool = True) -> list[dt.date]:
+        """Apply every pending day, up to ``until`` if given, and return those days."""
+        pending = sorted(self.batch_days(lines, staged) - self.applied_days())
+        pending = [day for day in pending if until is None or day <= until]
+        if pending:
+            self.apply(lines, staged, pending, with_nights)
+        return pending
 
 
 def upsert_staging_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging built by merging the inputs' daily batches in order, from an empty state."""
+    """Staging built by merging the inputs' daily batches, from an empty state."""
     inc = StagingIncrement(spark, new_run_dir(spark, "staging-increment"))
-    inc.run(
-        read_table(spark, data_dir, "pms_export_lines"),
-        read_table(spark, data_dir, "staged_reservations"),
-        max_days_per_merge=CATCH_UP_DAYS,
-        with_nights=False,
-    )
+    inc.run(read_table(spark, data_dir, "pms_export_lines"), read_table(spark, data_dir, "staged_reservations"), with_nights=False)
     return inc.staging()
 
 
 def incremental_room_nights_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Room nights kept current batch by batch, rebuilding only changed reservations."""
+    """Room nights kept current batch by batch, building only those of changed reservations."""
     inc = StagingIncrement(spark, new_run_dir(spark, "room-nights-increment"))
-    inc.run(
-        read_table(spark, data_dir, "pms_export_lines"),
-        read_table(spark, data_dir, "staged_reservations"),
-        max_days_per_merge=CATCH_UP_DAYS,
-        with_nights=True,
-    )
+    inc.run(read_table(spark, data_dir, "pms_export_lines"), read_table(spark, data_dir, "staged_reservations"))
     return inc.room_nights()
 
 
 class ExportFileLoader:
-    """Append-only staging of PMS export files, loading each file once.
+    """Append-only staging history of PMS export files, loading each file once.
 
     Each call takes the export lines of whatever files have landed, skips files
-    already in the ledger of loaded files, collapses the new files' lines to
-    staging rows stamped with their export time, and appends them to a version
-    table. The current staging is the latest version per reservation key.
-
-    Appending never rewrites stored data, so a load costs the size of the new
-    files, not of the table. A stop between appending versions and recording
-    the files only means the same versions are appended again on the rerun;
-    identical versions are folded when the current rows are read.
+    already in the ledger of loaded files, collapses each new file's lines to
+    staging rows and appends them. Stored rows are never rewritten, so a load
+    costs the size of the new files. A stop between appending rows and recording
+    the files only means that the same rows are appended again on the rerun;
+    the history has each once.
     """
 
-    VERSIONS = "staging_versions"
+    HISTORY = "staging_history"
     LOADED = "loaded_files"
 
     def __init__(self, spark: SparkSession, state_root: str, source_system: str = staging.DEFAULT_EXPORT_SOURCE):
@@ -208,17 +151,23 @@ class ExportFileLoader:
         return self.store.read(self.LOADED)
 
     def load(self, lines: DataFrame) -> None:
-        """Append the staging versions of files not loaded before, then record those files."""
+        """Append the staging rows of files not loaded before, then record those files."""
         new_lines = lines.join(self.loaded_files(), "export_file", "left_anti")
-        versions = staging.collapse_export(staging.typed_export_lines(new_lines), self.source_system, keep_version=True)
-        self.store.append(versions, self.VERSIONS)
+        rows = staging.collapse_export(
+            staging.typed_export_lines(new_lines).withColumn("file", F.col("export_file")),
+            self.source_system, keep_version=True, extra_keys=["file"],
+        )
+        rows = rows.select(F.col("file").alias("export_file"), F.col("version_ts").alias("exported_at"), *STAGING_COLUMNS)
+        self.store.append(rows, self.HISTORY)
         self.store.append(new_lines.select("export_file").distinct(), self.LOADED)
 
-    def current(self) -> DataFrame:
-        """One row per reservation: the staging row of its latest loaded export."""
-        if not self.store.exists(self.VERSIONS):
-            return _empty_staging(self.spark).select(*STAGING_COLUMNS)
-        versions = self.store.read(self.VERSIONS)
-        values = [c for c in STAGING_COLUMNS if c not in KEYS]
-        latest = versions.groupBy(*KEYS).agg(F.max(F.struct("version_ts", *values)).alias("v"))
-        return latest.select(*KEYS, *[F.col(f"v.{c}") for c in values]).select(*STAGING_COLUMNS)
+    def history(self) -> DataFrame:
+        """One row per export file and reservation in it."""
+        return self.store.read(self.HISTORY).dropDuplicates(["export_file", "hotel_id", "reservation_id"])
+
+
+def append_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging history after loading every landed export file, from an empty state."""
+    loader = ExportFileLoader(spark, new_run_dir(spark, "export-history"))
+    loader.load(read_table(spark, data_dir, "pms_export_lines"))
+    return loader.history()

@@ -86,6 +86,14 @@ def pickup_last_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.pickup_last_days(_layers(spark, data_dir).otb_segments, DEFAULT_AS_OF_DATE, 7)
 
 
+def pickup_by_channel_last_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pace.pickup_by_channel(_layers(spark, data_dir).fact_room_nights, DEFAULT_AS_OF_DATE, 7)
+
+
+def cancellation_pace_by_stay_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pace.cancellation_pace(_layers(spark, data_dir).reservation_versions)
+
+
 def forward_otb_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _layers(spark, data_dir)
     return pace.forward_otb_occupancy(layers.otb_segments, layers.ingest_inventory_daily, DEFAULT_AS_OF_DATE, 90)
@@ -348,6 +356,12 @@ def upsert_staging_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(spark, data_dir)
 
 
+def append_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from innsight.plans.incremental import append_export_files as run
+
+    return run(spark, data_dir)
+
+
 def incremental_room_nights_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     from innsight.plans.incremental import incremental_room_nights_merge as run
 

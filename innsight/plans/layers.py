@@ -17,6 +17,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from innsight.operators import (
     capacity,
@@ -100,6 +101,15 @@ class Layers:
             lambda: staging.stg_reservations(self.load_pms_export, self.ingest_staged_reservations),
         )
 
+    @cached_property
+    def reservation_versions(self) -> DataFrame:
+        """Every exported or updated version of each reservation, with its ``version_ts``."""
+        lines = self.export_lines_typed.withColumn("version", F.col("exported_at"))
+        rows = self.input("staged_reservations").withColumn("version", F.col("updated_at"))
+        exported = staging.collapse_export(lines, self.export_source, keep_version=True, extra_keys=["version"])
+        second = staging.current_staged_reservations(rows, keep_version=True, extra_keys=["version"])
+        return exported.unionByName(second).drop("version")
+
     # Facts
     @cached_property
     def fact_reservations(self) -> DataFrame:
@@ -206,13 +216,7 @@ class Layers:
     def pricing_dashboard(self) -> DataFrame:
         return self._layer(
             "pricing_dashboard",
-            lambda: pricing.pricing_dashboard_from_daily(
-                self.daily_performance,
-                self.pickup_summary,
-                self.dim_date,
-                self.as_of,
-                calendar_rows=dimensions.calendar_days(self.calendar_start, self.calendar_end),
-            ),
+            lambda: pricing.pricing_dashboard(self.daily_performance, self.pickup_summary, self.dim_date, self.as_of),
         )
 
     # Reports

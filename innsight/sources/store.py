@@ -108,6 +108,11 @@ class _Fs:
         _CREATED_THIS_RUN.discard(p)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the store that its path names."""
+    return _Fs(spark, path).exists(path)
+
+
 class TableStore:
     """Versioned Parquet tables with atomic publishing, under one root folder.
 

@@ -9,22 +9,20 @@ changes.
 
 How it works, per micro-batch:
 
-1. The batch's lines are collapsed by the loading rules per reservation and
-   export day, keeping each day's last export (``collapse_export`` with the
-   day as an extra key). Versions not newer than the reservation's stored
-   state are ignored, so a late or repeated file changes nothing.
+1. The stored state holds the lines of each reservation's latest export. They
+   join the batch's lines, as one export may arrive in several micro-batches, and
+   both are collapsed by the loading rules per reservation and export day,
+   keeping each day's last export. Versions older than the stored one are
+   ignored, so a late or repeated file changes nothing.
 2. Each version's live nights (not cancelled) are totalled per stay date.
-3. Changes are emitted without pairing versions up: a version adds its totals
-   on its own export day and takes them away again on the day of the
-   reservation's next version in the batch; the stored state is taken away on
-   the reservation's first day in the batch. Summing per (hotel, stay date,
-   day) gives the change.
+3. A version adds its totals on its own export day and takes them away again on
+   the day of the reservation's next version; what the stored version added is
+   taken away on its day. Summing per (hotel, stay date, day) gives the change.
 4. The changes are appended to the history with the micro-batch id, then the
-   reservation state is published with that id as its tag. A replay whose
-   state is already tagged with its id is skipped; a replay of a batch that
-   stopped before its state was published appends the same rows again, and
-   the reader folds such repeats, so restarts neither lose nor duplicate
-   changes.
+   state is published with that id as its tag. A replay whose state is already
+   tagged with its id is skipped; a replay of a batch that stopped before its
+   state was published appends the same rows again, and the reader folds such
+   repeats, so restarts neither lose nor duplicate changes.
 
 The result sums the history per (hotel, stay date, day) and runs a
 cumulative sum per (hotel, stay date) in day order; days whose totals did not
@@ -35,29 +33,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from innsight.functions.dates import utc_day
 from innsight.functions.money import MONEY
 from innsight.operators import facts, staging
-from innsight.sources.store import TableStore, new_run_dir
+from innsight.sources.schemas import PMS_EXPORT_LINES
+from innsight.sources.store import TableStore, new_run_dir, path_exists
 from innsight.streaming.sources import run_available, stream_table
 
 RES_KEYS = ["hotel_id", "reservation_id"]
-STATE = "reservation_state"
+STATE = "latest_export_lines"
 HISTORY = "history"
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("hotel_id", T.LongType()),
-        T.StructField("reservation_id", T.StringType()),
-        T.StructField("version_ts", T.TimestampType()),
-        T.StructField("stay_date", T.DateType()),
-        T.StructField("rooms", T.LongType()),
-        T.StructField("revenue", T.DecimalType(18, 2)),
-    ]
-)
-
 
 class BookingHistoryStream:
     """History of booked rooms and revenue per stay date, kept under ``state_root``."""
@@ -71,67 +58,48 @@ class BookingHistoryStream:
 
     def _state(self) -> DataFrame:
         if not self.store.exists(STATE):
-            return self.spark.createDataFrame([], STATE_SCHEMA)
+            return self.spark.createDataFrame([], PMS_EXPORT_LINES)
         return self.store.read(STATE)
 
+    def _versions(self, lines: DataFrame) -> DataFrame:
+        """The last version of each reservation on each export day."""
+        typed = staging.typed_export_lines(lines).withColumn("export_day", utc_day("exported_at"))
+        return staging.collapse_export(typed, self.export_source, keep_version=True, extra_keys=["export_day"])
+
     def apply_batch(self, lines: DataFrame, epoch_id: int) -> None:
         tag = f"epoch-{epoch_id}"
         if self.store.current_tag(STATE) == tag:
             return
-        typed = staging.typed_export_lines(lines).withColumn("export_day", utc_day("exported_at"))
-        versions = staging.collapse_export(typed, self.export_source, keep_version=True, extra_keys=["export_day"])
         state = self._state()
-        state_version = state.groupBy(*RES_KEYS).agg(F.max("version_ts").alias("_stored_ts"))
-        versions = versions.join(state_version, RES_KEYS, "left").where(
-            F.col("_stored_ts").isNull() | (F.col("version_ts") > F.col("_stored_ts"))
-        ).drop("_stored_ts")
-        versions = versions.persist()
+        touched = state.join(lines.select("hotel_id", "code").distinct(), ["hotel_id", "code"], "left_semi")
+        before = self._versions(touched)
+        known = before.select(*RES_KEYS, F.col("version_ts").alias("known_ts"))
+        after = self._versions(touched.unionByName(lines)).join(known, RES_KEYS, "left")
+        after = after.where("known_ts IS NULL OR version_ts >= known_ts").drop("known_ts").persist()
 
         w = Window.partitionBy(*RES_KEYS).orderBy("export_day")
-        days = versions.select(
-            *RES_KEYS,
-            "export_day",
-            F.lead("export_day").over(w).alias("next_day"),
-            (F.row_number().over(w) == 1).alias("is_first"),
-        )
-        totals = version_night_totals(versions)
-        live = totals.where(F.col("stay_date").isNotNull())
-        add = live.select("hotel_id", "stay_date", F.col("export_day").alias("day"), "rooms", "revenue")
-        remove_superseded = (
-            live.join(days.select(*RES_KEYS, "export_day", "next_day"), [*RES_KEYS, "export_day"])
-            .where(F.col("next_day").isNotNull())
-            .select("hotel_id", "stay_date", F.col("next_day").alias("day"), -F.col("rooms"), -F.col("revenue"))
-        )
-        first_days = days.where("is_first").select(*RES_KEYS, F.col("export_day").alias("day"))
-        remove_stored = (
-            state.where(F.col("stay_date").isNotNull())
-            .join(first_days, RES_KEYS)
-            .select("hotel_id", "stay_date", "day", -F.col("rooms"), -F.col("revenue"))
-        )
+        next_days = after.select(*RES_KEYS, "export_day", F.lead("export_day").over(w).alias("next_day"))
+        live = version_night_totals(after)
+        superseded = live.join(next_days.where("next_day IS NOT NULL"), [*RES_KEYS, "export_day"])
         cols = ["hotel_id", "stay_date", "day", "rooms", "revenue"]
         changes = (
-            add.toDF(*cols)
-            .unionByName(remove_superseded.toDF(*cols))
-            .unionByName(remove_stored.toDF(*cols))
+            live.select("hotel_id", "stay_date", "export_day", "rooms", "revenue").toDF(*cols)
+            .union(superseded.select("hotel_id", "stay_date", "next_day", -F.col("rooms"), -F.col("revenue")))
+            .union(version_night_totals(before).select("hotel_id", "stay_date", "export_day", -F.col("rooms"), -F.col("revenue")))
             .groupBy("hotel_id", "stay_date", "day")
             .agg(F.sum("rooms").cast("long").alias("rooms_change"), F.sum("revenue").cast(MONEY).alias("revenue_change"))
         )
         # Appended with the micro-batch id; a replayed batch appends identical rows, which the reader folds.
         changes.withColumn("epoch", F.lit(epoch_id)).write.mode("append").partitionBy("epoch").parquet(self.history_dir)
-
-        latest = days.where(F.col("next_day").isNull()).select(*RES_KEYS, "export_day")
-        new_state_rows = totals.join(latest, [*RES_KEYS, "export_day"], "left_semi").select(*STATE_SCHEMA.fieldNames())
-        touched = versions.select(*RES_KEYS).distinct()
-        kept = state.join(touched, RES_KEYS, "left_anti")
-        self.store.publish(kept.unionByName(new_state_rows), STATE, tag=tag)
-        versions.unpersist()
+        self.store.publish(staging.latest_lines(state.unionByName(lines)), STATE, tag=tag)
+        after.unpersist()
 
     def history(self) -> DataFrame:
         """Booked rooms and revenue known per hotel, stay date and export day, where they changed."""
         schema = "hotel_id bigint, stay_date date, day date, rooms_change bigint, revenue_change decimal(18,2)"
-        try:
+        if path_exists(self.spark, self.history_dir):
             raw = self.spark.read.schema(schema + ", epoch int").parquet(self.history_dir)
-        except Exception:
+        else:
             raw = self.spark.createDataFrame([], schema)
         per_day = raw.distinct().groupBy("hotel_id", "stay_date", F.col("day").alias("export_day")).agg(
             F.sum("rooms_change").cast("long").alias("rooms_change"),
@@ -154,33 +122,10 @@ class BookingHistoryStream:
 
 
 def version_night_totals(versions: DataFrame) -> DataFrame:
-    """Live rooms and revenue per stay date of each reservation version.
-
-    ``versions`` holds staging rows plus ``version_ts`` and ``export_day``, one
-    row per (hotel, reservation, day). The facts are row-wise, so each version
-    expands on its own once its day is prefixed to the reservation id; the
-    prefix is cut off again afterwards. A version without live nights keeps one
-    row with a NULL stay date, so the state still records its version.
-    """
-    day_prefix = F.concat(F.col("export_day").cast("string"), F.lit("|"))
-    tagged = versions.withColumn("reservation_id", F.concat(day_prefix, "reservation_id"))
-    fact = facts.fact_reservations(tagged.drop("version_ts", "export_day"))
-    nights = facts.fact_room_nights(fact).where(F.col("is_cancelled") == 0)
-    per_stay = nights.groupBy("hotel_id", "reservation_id", "stay_date").agg(
-        F.sum("rooms_booked").cast("long").alias("rooms"),
-        F.sum("night_revenue_total").cast(MONEY).alias("revenue"),
-    )
-    meta = tagged.select("hotel_id", "reservation_id", "version_ts", "export_day")
-    joined = meta.join(per_stay, ["hotel_id", "reservation_id"], "left")
-    # 'yyyy-MM-dd|' is 11 characters; the original id starts at position 12.
-    return joined.select(
-        "hotel_id",
-        F.expr("substring(reservation_id, 12)").alias("reservation_id"),
-        "version_ts",
-        "export_day",
-        "stay_date",
-        "rooms",
-        "revenue",
+    """Live rooms and revenue per reservation, export day and stay date."""
+    nights = facts.nights_of_versions(versions).where("is_cancelled = 0")
+    return nights.groupBy(*RES_KEYS, utc_day("version_ts").alias("export_day"), "stay_date").agg(
+        F.sum("rooms_booked").cast("long").alias("rooms"), F.sum("night_revenue_total").cast(MONEY).alias("revenue")
     )
 
 

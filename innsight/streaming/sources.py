@@ -1,10 +1,7 @@
 """Streaming scans of landed input files.
 
 A landing folder receives one Parquet file (or several) per delivery; the
-stream picks up every file whose name starts with the table name. Files are
-the unit of arrival: a PMS export file is always read whole within one
-micro-batch, which the staging logic relies on (all lines of one export of a
-reservation arrive together).
+stream picks up every file or folder whose name starts with the table name.
 """
 
 from __future__ import annotations
@@ -17,11 +14,11 @@ from innsight.sources.schemas import INPUT_SCHEMAS
 def stream_table(
     spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the files ``<name>*.parquet`` of ``landing_dir`` with the table's declared schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream ``<name>*.parquet`` of ``landing_dir``, files or folders of files, with the table's declared schema."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir}/{name}*.parquet")
 
 
 def run_available(query_builder, checkpoint: str, timeout_s: float | None = None) -> None:

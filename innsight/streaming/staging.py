@@ -1,10 +1,10 @@
 """Staging kept current from streams of export files and second-PMS rows.
 
 Each stream upserts into its own part of the staging table (the two systems
-never share a source), so the two queries never write the same files. For
-every micro-batch the staging rows of the keys it carries are rebuilt by the
-loading rules, each stamped with the export or update time it came from, and
-merged by key: a row replaces the stored one only when it is strictly later.
+never share a source), so the two queries never write the same files. The
+export part keeps the lines of each reservation's latest export, since the lines
+of one export may arrive in several micro-batches; the second part keeps each
+reservation's latest row.
 
 That makes the merge idempotent. A late file cannot overwrite newer values, a
 file landed twice changes nothing, and a micro-batch replayed after a restart
@@ -16,13 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight.operators import staging
-from innsight.plans.incremental import _empty_staging, merge_latest
-from innsight.sources.schemas import STAGING_COLUMNS
+from innsight.sources.schemas import INPUT_SCHEMAS
 from innsight.sources.store import TableStore, new_run_dir
 from innsight.streaming.sources import run_available, stream_table
 
-EXPORT_PART = "staging_export"
-SECOND_PART = "staging_second_pms"
+EXPORT_PART = "pms_export_lines"
+SECOND_PART = "staged_reservations"
 
 
 class StagingStream:
@@ -35,18 +34,15 @@ class StagingStream:
         self.export_source = export_source
 
     def _part(self, name: str) -> DataFrame:
-        return self.store.read(name) if self.store.exists(name) else _empty_staging(self.spark)
-
-    def _upsert(self, name: str, candidates: DataFrame, epoch_id: int) -> None:
-        merged, _ = merge_latest(self._part(name), candidates)
-        self.store.publish(merged, name, tag=f"epoch-{epoch_id}")
+        return self.store.read(name) if self.store.exists(name) else self.spark.createDataFrame([], INPUT_SCHEMAS[name])
 
     def _export_batch(self, lines: DataFrame, epoch_id: int) -> None:
-        typed = staging.typed_export_lines(lines)
-        self._upsert(EXPORT_PART, staging.collapse_export(typed, self.export_source, keep_version=True), epoch_id)
+        merged = staging.latest_lines(self._part(EXPORT_PART).unionByName(lines))
+        self.store.publish(merged, EXPORT_PART, tag=f"epoch-{epoch_id}")
 
     def _second_batch(self, rows: DataFrame, epoch_id: int) -> None:
-        self._upsert(SECOND_PART, staging.current_staged_reservations(rows, keep_version=True), epoch_id)
+        latest = staging.current_staged_reservations(self._part(SECOND_PART).unionByName(rows), keep_version=True)
+        self.store.publish(latest.withColumnRenamed("version_ts", "updated_at"), SECOND_PART, tag=f"epoch-{epoch_id}")
 
     def run_exports(self, lines_stream: DataFrame, timeout_s: float | None = None) -> None:
         run_available(lines_stream.writeStream.foreachBatch(self._export_batch), f"{self.checkpoints}/export", timeout_s)
@@ -56,9 +52,8 @@ class StagingStream:
 
     def staging(self) -> DataFrame:
         """The staging table: both parts in the staging layout."""
-        return self._part(EXPORT_PART).select(*STAGING_COLUMNS).unionByName(
-            self._part(SECOND_PART).select(*STAGING_COLUMNS)
-        )
+        exported = staging.collapse_export(staging.typed_export_lines(self._part(EXPORT_PART)), self.export_source)
+        return staging.stg_reservations(exported, staging.current_staged_reservations(self._part(SECOND_PART)))
 
 
 def stream_export_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

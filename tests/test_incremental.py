@@ -3,11 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 import compare
 from builders import second_pms, three_day_exports
+from innsight.functions.dates import utc_day
 from innsight.operators import facts, staging
-from innsight.plans.incremental import StagingIncrement
+from innsight.plans.incremental import ExportFileLoader, StagingIncrement
 
 UTC = dt.timezone.utc
 
@@ -23,47 +25,52 @@ def full_rebuild(lines, staged):
     )
 
 
-def test_daily_merges_equal_full_rebuild(spark, scratch_dir, inputs):
-    lines, staged = inputs
-    inc = StagingIncrement(spark, scratch_dir)
-    assert inc.run(lines, staged, max_days_per_merge=1) == 3
-    assert compare.diff(*compare.rows_of_spark(inc.staging()), *compare.rows_of_spark(full_rebuild(lines, staged))) is None
-    nights = facts.fact_room_nights(facts.fact_reservations(full_rebuild(lines, staged)))
-    assert compare.diff(*compare.rows_of_spark(inc.room_nights()), *compare.rows_of_spark(nights)) is None
-    assert inc.run(lines, staged) == 0
+def nights_of(stg):
+    return facts.fact_room_nights(facts.fact_reservations(stg))
+
+
+def assert_same(got, expected):
+    assert compare.diff(*compare.rows_of_spark(got), *compare.rows_of_spark(expected)) is None
 
 
-def test_resume_after_stop(spark, scratch_dir, inputs):
+def test_state_after_each_day_equals_a_rebuild(spark, scratch_dir, inputs):
     lines, staged = inputs
     inc = StagingIncrement(spark, scratch_dir)
-    assert inc.run(lines, staged, max_days_per_merge=1, stop_after_merges=1) == 1
-    resumed = StagingIncrement(spark, scratch_dir)
-    assert resumed.run(lines, staged, max_days_per_merge=1) == 2
-    assert compare.diff(*compare.rows_of_spark(resumed.staging()), *compare.rows_of_spark(full_rebuild(lines, staged))) is None
+    days = inc.run(lines, staged)
+    assert len(days) == 3 and inc.run(lines, staged) == []
+    for day in days:
+        so_far = full_rebuild(lines.where(utc_day("exported_at") <= F.lit(day)), staged.where(utc_day("updated_at") <= F.lit(day)))
+        assert_same(inc.staging(day), so_far)
+        assert_same(inc.room_nights(day), nights_of(so_far))
 
 
-def test_reapplying_a_batch_changes_nothing(spark, scratch_dir, inputs):
+def test_stop_part_way_and_repeated_batches_change_nothing(spark, scratch_dir, inputs, monkeypatch):
     lines, staged = inputs
     inc = StagingIncrement(spark, scratch_dir)
-    inc.run(lines, staged, max_days_per_merge=1)
-    before = compare.rows_of_spark(inc.room_nights())
-    inc.apply(lines, staged, [dt.date(2025, 3, 2)])
-    assert compare.diff(*compare.rows_of_spark(inc.staging()), *compare.rows_of_spark(full_rebuild(lines, staged))) is None
-    assert compare.diff(*compare.rows_of_spark(inc.room_nights()), *before) is None
+    assert inc.run(lines, staged, until=dt.date(2025, 3, 1)) == [dt.date(2025, 3, 1)]
 
+    def stop(*_):
+        raise RuntimeError("stopped")
 
-def test_export_files_load_once_and_append(spark, scratch_dir):
-    from pyspark.sql import functions as F
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(facts, "nights_of_versions", stop)  # after the versions are written, before the rest
+        inc.run(lines, staged)
+    resumed = StagingIncrement(spark, scratch_dir)
+    assert len(resumed.run(lines, staged)) == 2
+    resumed.apply(lines, staged, [dt.date(2025, 3, 2)])
+    assert_same(resumed.staging(), full_rebuild(lines, staged))
+    assert_same(resumed.room_nights(), nights_of(full_rebuild(lines, staged)))
 
-    from innsight.plans.incremental import ExportFileLoader
 
+def test_export_files_load_once_and_append(spark, scratch_dir):
     lines = three_day_exports(spark)
     loader = ExportFileLoader(spark, scratch_dir)
-    loader.load(lines.where(F.col("export_file") == "f1"))
-    loader.load(lines.where(F.col("export_file").isin("f1", "f2")))
+    loader.load(lines.where("export_file = 'f3'"))
+    loader.load(lines.where("export_file IN ('f1', 'f3')"))
     loader.load(lines)
     loader.load(lines)
-    assert loader.store.read(ExportFileLoader.VERSIONS).count() == 4  # R1, R2 from f1; R1 from f2; R1 from f3
+    assert loader.store.read(ExportFileLoader.HISTORY).count() == 4  # R1, R2 from f1; R1 from f2; R1 from f3
     assert loader.loaded_files().count() == 3
-    expected = staging.collapse_export(staging.typed_export_lines(lines))
-    assert compare.diff(*compare.rows_of_spark(loader.current()), *compare.rows_of_spark(expected)) is None
+    for file in ("f1", "f2", "f3"):
+        expected = staging.collapse_export(staging.typed_export_lines(lines.where(F.col("export_file") == file)))
+        assert_same(loader.history().where(F.col("export_file") == file).drop("export_file", "exported_at"), expected)

@@ -39,6 +39,16 @@ def test_pickup_has_no_self_join(spark, small_dir):
     assert "Join" not in plan_of(jobs.pickup_daily(spark, small_dir))
 
 
+def test_dashboard_joins_nothing_back(spark, small_dir):
+    plan = plan_of(jobs.pricing_dashboard(spark, small_dir))
+    assert len(re.findall(r"(?:Sort|Broadcast)\w*Join", plan)) == 3  # nights sold, pickup, calendar
+
+
+def test_second_feed_is_pruned(spark, small_dir):
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan_of(jobs.report_adr(spark, small_dir)))
+    assert len(scans) == 2 and all(len(columns.split(",")) <= 16 for columns in scans)
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     plan = plan_of(jobs.ingest_competitor_rates(spark, small_dir))
     assert "PushedFilters: [IsNotNull(shopper_date), IsNotNull(stay_date), IsNotNull(price_amount)" in plan

@@ -114,12 +114,3 @@ def test_inventory_builder_nets_outages(spark):
     rows = capacity.build_inventory_daily(hotels, "2025-01-01", "2025-01-03", outages).orderBy("inventory_date").collect()
     assert [(r.available_units, r.is_open) for r in rows] == [(10, 1), (6, 1), (0, 0)]
     assert rows[0].inventory_date_key == 20250101
-
-
-def test_dashboard_one_pass_equals_joined_form(layers):
-    from innsight.operators import pricing
-
-    joined = pricing.pricing_dashboard(
-        layers.pricing_demand_score, layers.dim_date, layers.ingest_inventory_daily, layers.daily_performance
-    )
-    assert compare.diff(*compare.rows_of_spark(layers.pricing_dashboard), *compare.rows_of_spark(joined)) is None

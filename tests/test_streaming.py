@@ -59,7 +59,7 @@ def test_staging_stream_restart_late_and_repeated_files(spark, scratch_dir):
 
 
 def test_market_stream_restart_counts_every_row_once(spark, scratch_dir, odd_dir):
-    rates = read_table(spark, odd_dir, "competitor_rates", spread=False)
+    rates = read_table(spark, odd_dir, "competitor_rates")
     early = rates.where(F.col("shopper_date") < "2025-03")
     late = rates.where(~(F.col("shopper_date") < "2025-03") | F.col("shopper_date").isNull())
     landing = os.path.join(scratch_dir, "landing")
@@ -110,3 +110,21 @@ def test_booking_history_matches_brute_force_across_restart(spark, scratch_dir):
     expected_rows = [tuple(compare._norm(v) for v in r) for r in brute_force_history(spark, lines)]
     assert compare.diff(got[0], got[1], got[0], expected_rows) is None
     assert any(r[5] < 0 for r in expected_rows)
+
+
+def test_lines_of_one_export_in_two_files_of_a_folder(spark, scratch_dir):
+    lines = three_day_exports(spark)
+    landing = os.path.join(scratch_dir, "landing")
+    halves = [lines.where("file_line % 2 = 0"), lines.where("file_line % 2 = 1")]
+    land(halves[0], os.path.join(landing, "pms_export_lines.parquet"), "part-0.parquet", scratch_dir)
+    state = os.path.join(scratch_dir, "state")
+    for half in (0, 1):
+        if half:
+            land(halves[1], os.path.join(landing, "pms_export_lines.parquet"), "part-1.parquet", scratch_dir)
+        current, history = StagingStream(spark, f"{state}/staging"), BookingHistoryStream(spark, f"{state}/history")
+        current.run_exports(stream_table(spark, landing, "pms_export_lines"))
+        history.run(stream_table(spark, landing, "pms_export_lines"))
+    expected = staging.collapse_export(staging.typed_export_lines(lines))
+    assert compare.diff(*compare.rows_of_spark(current.staging()), *compare.rows_of_spark(expected)) is None
+    names, got = compare.rows_of_spark(history.history())
+    assert compare.diff(names, got, names, [tuple(compare._norm(v) for v in r) for r in brute_force_history(spark, lines)]) is None
