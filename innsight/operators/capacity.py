@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.functions.dates import month_start
+from innsight.functions.dates import date_key, month_start, parse_date
 from innsight.functions.money import ratio_or_zero
 from innsight.sources.schemas import INVENTORY_COLUMNS
 
@@ -57,7 +57,40 @@ def inventory_outage_summary(valid: DataFrame) -> DataFrame:
     return agg.select("*", ratio_or_zero(lost, "total_unit_days", num_scale=0).alias("lost_share_pct"))
 
 
-OUTAGE_COLUMNS = ["ooo_units", "blocked_units", "closed_units", "maintenance_units"]
+# The outage feed's reasons and the capacity columns that count them.
+OUTAGE_REASONS = {
+    "out of order": "ooo_units", "blocked": "blocked_units", "closed": "closed_units", "maintenance": "maintenance_units",
+}
+OUTAGE_COLUMNS = list(OUTAGE_REASONS.values())
+
+
+def outages_per_day(outages: DataFrame, start, end) -> DataFrame:
+    """Rooms out of sale per hotel, day of ``[start, end]`` and reason, from a feed of outages.
+
+    An outage without a last day goes on to ``end``. A room reported twice for a
+    day and reason counts once; other reasons count nowhere.
+    """
+    reason = F.lower(F.trim("reason"))
+    first = F.greatest("first_day", F.lit(parse_date(start)))
+    last = F.least("last_day", F.lit(parse_date(end)))  # skips a NULL
+    rooms = (
+        outages.where(reason.isin(list(OUTAGE_REASONS)) & (first <= last) & F.coalesce(F.col("first_day") <= F.col("last_day"), F.lit(True)))
+        .select("hotel_id", "room_number", reason.alias("reason"), F.explode(F.sequence(first, last)).alias("inventory_date"))
+        .distinct()
+    )
+    return rooms.groupBy("hotel_id", "inventory_date").agg(
+        *[F.count_if(F.col("reason") == name).cast("int").alias(column) for name, column in OUTAGE_REASONS.items()]
+    )
+
+
+def checked_inventory(built: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Add ``inventory_check``: whether the delivered row of the day is equal, different or missing."""
+    compared = ["total_units", *OUTAGE_COLUMNS, "available_units", "is_open"]
+    feed = delivered.select("hotel_id", "inventory_date", F.struct(*compared).alias("delivered"))
+    check = F.when(F.col("delivered").isNull(), "missing").when(F.col("delivered") == F.struct(*compared), "equal")
+    return built.join(feed, ["hotel_id", "inventory_date"], "left").select(
+        *[built[c] for c in INVENTORY_COLUMNS], check.otherwise("different").alias("inventory_check")
+    )
 
 
 def build_inventory_daily(hotels: DataFrame, start, end, outages: DataFrame | None = None) -> DataFrame:
@@ -68,8 +101,6 @@ def build_inventory_daily(hotels: DataFrame, start, end, outages: DataFrame | No
     are left-joined and default to 0. Available units are the total minus all
     outages, never below 0, and a day is open when any unit is available.
     """
-    from innsight.functions.dates import date_key, parse_date
-
     days = hotels.select(
         "hotel_id",
         "hotel_name",

@@ -11,13 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import month_start
-from innsight.functions.money import MONEY, mean, ratio
+from innsight.functions.money import MONEY, mean, ratio, round_money
 from innsight.functions.parse import iso_prefix_date
 from innsight.functions.text import blank_to_null
 
 MARKET_KEYS = ["stay_date", "stay_date_key", "hotel_id", "source_system"]
 
 
+def _price_statistics(rates: DataFrame, keys: list[str]) -> DataFrame:
+    return rates.groupBy(*keys).agg(
+        mean("price_amount").alias("market_avg_price"),
+        F.min("price_amount").cast(MONEY).alias("market_min_price"),
+        F.max("price_amount").cast(MONEY).alias("market_max_price"),
+        F.count_distinct("competitor_name").alias("competitors_count"),
+    )
+
+
 def market_daily(rates: DataFrame) -> DataFrame:
     """Mean, lowest and highest competitor price and number of competitors per hotel and stay date.
 
@@ -25,13 +34,22 @@ def market_daily(rates: DataFrame) -> DataFrame:
     pooled, and repeated observations all count in the mean. Competitor names
     compare exactly.
     """
-    agg = rates.groupBy(*MARKET_KEYS).agg(
-        mean("price_amount").alias("market_avg_price"),
-        F.min("price_amount").cast(MONEY).alias("market_min_price"),
-        F.max("price_amount").cast(MONEY).alias("market_max_price"),
-        F.count_distinct("competitor_name").alias("competitors_count"),
+    return _price_statistics(rates, MARKET_KEYS)
+
+
+def market_daily_by_room_type(rates: DataFrame, room_types: DataFrame, boards: DataFrame) -> DataFrame:
+    """The statistics of ``market_daily`` for each room type and board, so that like meets like.
+
+    Labels must equal those of the lookups exactly; prices under any other
+    label stay in, as ``Unknown``.
+    """
+    coded = (
+        rates.join(room_types, F.col("room_type_raw") == F.col("room_type_label"), "left")
+        .join(boards, F.col("board_raw") == F.col("board_label"), "left")
+        .fillna("Unknown", ["room_type_code", "board_code"])
     )
-    return agg.select(*MARKET_KEYS, "market_avg_price", "market_min_price", "market_max_price", "competitors_count")
+    keys = ["stay_date", "stay_date_key", "hotel_id", "source_system", "room_type_code", "board_code"]
+    return _price_statistics(coded, keys)
 
 
 def latest_competitor_rates(rates: DataFrame) -> DataFrame:
@@ -64,6 +82,24 @@ def market_daily_latest_shop(latest: DataFrame) -> DataFrame:
     )
 
 
+def rate_parity_daily(published: DataFrame, latest: DataFrame) -> DataFrame:
+    """The hotel's own public price against each competitor's latest one, per stay date.
+
+    The last published price counts; where it is NULL the night is off sale and
+    has no row. A competitor at the same price does not undercut.
+    """
+    own = published.groupBy("hotel_id", "stay_date").agg(
+        round_money(F.max_by("price_amount", "published_at")).alias("own_price")
+    )
+    gap = F.col("price_amount") - F.col("own_price")
+    return own.where("own_price IS NOT NULL").join(latest, ["hotel_id", "stay_date"]).select(
+        "hotel_id", "stay_date", "competitor_name", "shopper_date", "own_price",
+        F.col("price_amount").alias("competitor_price"),
+        gap.cast(MONEY).alias("price_gap"),
+        (gap < 0).cast("int").alias("is_undercut"),
+    )
+
+
 def rate_position_daily(daily: DataFrame, latest: DataFrame) -> DataFrame:
     """Rank of the hotel's achieved ADR among its competitors' latest prices, per day.
 

@@ -307,6 +307,43 @@ def forward_otb_occupancy(
     )
 
 
+def forecast_occupancy(
+    segments: DataFrame, inventory: DataFrame, as_of_date: dt.date | str, horizon_days: int = 90
+) -> DataFrame:
+    """Expected final occupancy: rooms on the books plus the pickup usual from that far out.
+
+    What is usual for a day ``d`` days ahead is the mean, over the hotel's open
+    days before ``as_of_date`` on the same weekday, of the rooms booked in their
+    last ``d`` days. A past booking adds to every ``d`` beyond its own lead time,
+    one in seven by the weekday, so the past is read once and nothing is joined
+    pair by pair.
+    """
+    as_of = F.lit(parse_date(as_of_date))
+    reference = inventory.where((F.col("inventory_date") < as_of) & (F.col("is_open") == 1)).select(
+        "hotel_id", F.col("inventory_date").alias("stay_date")
+    )
+    weekday_days = reference.groupBy("hotel_id", F.weekday("stay_date").alias("weekday")).agg(F.count("*").alias("reference_days"))
+    least = F.datediff("stay_date", "booking_date") + 1
+    first = least + F.pmod(F.datediff("stay_date", as_of) - least, F.lit(7))
+    late = (
+        segments.join(reference, ["hotel_id", "stay_date"], "left_semi")
+        .where(first < horizon_days)
+        .select("hotel_id", "add_rooms", F.explode(F.sequence(first, F.lit(horizon_days - 1), F.lit(7))).alias("days_ahead"))
+        .groupBy("hotel_id", "days_ahead").agg(F.sum("add_rooms").alias("late_rooms"))
+    )
+    ahead = forward_otb_occupancy(segments, inventory, as_of_date, horizon_days).withColumns(
+        {"days_ahead": F.datediff("stay_date", as_of), "weekday": F.weekday("stay_date")}
+    )
+    joined = ahead.join(weekday_days, ["hotel_id", "weekday"], "left").join(late, ["hotel_id", "days_ahead"], "left")
+    rows = joined.fillna(0, ["reference_days", "late_rooms"]).withColumn(
+        "expected_pickup", ratio_or_zero("late_rooms", "reference_days", num_scale=0)
+    ).withColumn("forecast_rooms", (F.col("rooms_otb") + F.col("expected_pickup")).cast(MONEY))
+    return rows.select(
+        "hotel_id", "stay_date", "available_units", "rooms_otb", "reference_days", "expected_pickup", "forecast_rooms",
+        ratio_or_zero(F.col("forecast_rooms") * 100, "available_units").alias("forecast_occupancy_pct"),
+    )
+
+
 def pace_vs_same_time_last_year(segments: DataFrame, days_out: list[int] | None = None) -> DataFrame:
     """Books per stay date against the same weekday a year earlier, at equal days before arrival.
 

@@ -2,7 +2,8 @@
 
 Grouping keys always include the hotel, so a very large hotel spreads over its
 channels, months or days; map-side partial aggregation absorbs hot keys before
-the shuffle. Distinct reservation counts are exact (``count_distinct``).
+the shuffle. A reservation has one row per night, so reservations are counted by
+a night that each has once.
 """
 
 from __future__ import annotations
@@ -20,16 +21,13 @@ def _live() -> F.Column:
     return F.col("is_cancelled") == 0
 
 
-def _reservation_ref() -> F.Column:
-    return F.struct("source_system", "reservation_id")
-
-
 def _mix_production(nights: DataFrame, key: str) -> DataFrame:
     live = nights.where(_live()).withColumn("month", month_start("stay_date"))
+    first_night = F.col("stay_date") == F.greatest("checkin_date", "month")  # one in each month of a stay
     agg = live.groupBy("hotel_id", "month", key).agg(
         F.sum("rooms_booked").cast("long").alias("room_nights"),
         F.sum("night_revenue_total").cast(MONEY).alias("room_revenue"),
-        F.count_distinct(_reservation_ref()).alias("reservations"),
+        F.count_if(first_night).alias("reservations"),
     )
     w = Window.partitionBy("hotel_id", "month")
     with_total = agg.withColumn("_month_revenue", F.sum("room_revenue").over(w))
@@ -55,7 +53,7 @@ def segment_production_monthly(nights: DataFrame) -> DataFrame:
 def rate_plan_production(nights: DataFrame) -> DataFrame:
     """Reservations, room nights, revenue and ADR per hotel and rate plan."""
     agg = nights.where(_live()).groupBy("hotel_id", "rate_plan").agg(
-        F.count_distinct(_reservation_ref()).alias("reservations"),
+        F.sum("is_arrival_night").alias("reservations"),
         F.sum("rooms_booked").cast("long").alias("room_nights"),
         F.sum("night_revenue_total").cast(MONEY).alias("room_revenue"),
     )
@@ -158,7 +156,7 @@ def arrivals_departures_daily(fact: DataFrame) -> DataFrame:
 def guests_in_house_daily(nights: DataFrame) -> DataFrame:
     """Reservations, occupied rooms and guests in house per hotel and night."""
     return nights.where(_live()).groupBy("hotel_id", "stay_date").agg(
-        F.count_distinct(_reservation_ref()).alias("reservations_in_house"),
+        F.count(F.lit(1)).alias("reservations_in_house"),
         F.sum("rooms_booked").cast("long").alias("rooms_occupied"),
         F.sum("guest_count").cast("long").alias("guests"),
         F.sum("adults").cast("long").alias("adults"),
@@ -243,3 +241,35 @@ def approx_distinct_guests(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("reservations"),
         F.approx_count_distinct("guest_name", rsd).alias("distinct_guests"),
     )
+
+
+def double_booked_guests(fact: DataFrame) -> DataFrame:
+    """Groups of live reservations in which one guest holds the same nights of a hotel more than once.
+
+    Reservations that share a night are linked, directly or through others.
+    Those with the same check-in always are, so they are added up first; the
+    search for overlaps then sees at most one row per guest and day, however
+    many bookings a placeholder name has.
+    """
+    guest = F.lower(F.trim("guest_name"))
+    stays = fact.where(
+        F.col("reservation_status").isin("Confirmed", "Option") & (F.col("checkout_date") > F.col("checkin_date")) & (guest != "")
+    )
+    per_day = stays.groupBy("hotel_id", guest.alias("guest_name"), "checkin_date").agg(
+        F.max("checkout_date").alias("checkout_date"),
+        F.sum("rooms_booked").alias("rooms_booked"),
+        F.sum("room_revenue").alias("room_revenue"),
+        F.collect_list("reservation_id").alias("ids"),
+    )
+    days = Window.partitionBy("hotel_id", "guest_name").orderBy("checkin_date")
+    before = F.max("checkout_date").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("checkin_date") >= before, F.lit(True))
+    groups = per_day.withColumn("starts", starts).withColumn("stay", F.count_if("starts").over(days))
+    return groups.groupBy("hotel_id", "guest_name", "stay").agg(
+        F.min("checkin_date").alias("first_checkin"),
+        F.max("checkout_date").alias("last_checkout"),
+        F.sum(F.size("ids")).alias("reservations"),
+        F.sum("rooms_booked").cast("long").alias("rooms_booked"),
+        F.sum("room_revenue").cast(MONEY).alias("room_revenue"),
+        F.array_join(F.array_sort(F.flatten(F.collect_list("ids"))), ",").alias("reservation_ids"),
+    ).where("reservations > 1").drop("stay")

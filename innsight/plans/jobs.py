@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innsight.operators import capacity, dimensions, kpis, market, pace, pricing, production, reports, staging
 from innsight.plans.layers import DEFAULT_AS_OF_DATE, Layers
+from innsight.sources.store import TableStore, new_run_dir
+
+CAPACITY_PERIOD = ("2025-01-01", "2025-12-31")
 
 
 def _layers(spark: SparkSession, data_dir: str) -> Layers:
@@ -99,6 +102,11 @@ def forward_otb_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.forward_otb_occupancy(layers.otb_segments, layers.ingest_inventory_daily, DEFAULT_AS_OF_DATE, 90)
 
 
+def forecast_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return pace.forecast_occupancy(layers.otb_segments, layers.ingest_inventory_daily, DEFAULT_AS_OF_DATE, 90)
+
+
 def pace_vs_same_time_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return pace.pace_vs_same_time_last_year(_layers(spark, data_dir).otb_segments)
 
@@ -112,6 +120,11 @@ def market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layers(spark, data_dir).market_daily
 
 
+def market_daily_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return market.market_daily_by_room_type(layers.ingest_competitor_rates, layers.input("room_type_map"), layers.input("board_map"))
+
+
 def latest_competitor_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layers(spark, data_dir).latest_competitor_rates
 
@@ -120,6 +133,11 @@ def market_daily_latest_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_daily_latest_shop(_layers(spark, data_dir).latest_competitor_rates)
 
 
+def rate_parity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return market.rate_parity_daily(layers.input("published_rates"), layers.latest_competitor_rates)
+
+
 def rate_position_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _layers(spark, data_dir)
     return market.rate_position_daily(layers.daily_performance, layers.latest_competitor_rates)
@@ -142,6 +160,16 @@ def ingest_inventory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layers(spark, data_dir).ingest_inventory_daily
 
 
+def build_inventory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacity of 2025, rebuilt, published in full and checked against the delivered feed."""
+    layers = _layers(spark, data_dir)
+    outages = capacity.outages_per_day(layers.input("room_outages"), *CAPACITY_PERIOD)
+    built = capacity.build_inventory_daily(layers.build_dim_hotel, *CAPACITY_PERIOD, outages)
+    store = TableStore(spark, new_run_dir(spark, "capacity"))
+    store.publish(capacity.checked_inventory(built, layers.ingest_inventory_daily), "inventory_daily")
+    return store.read("inventory_daily")
+
+
 def inventory_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.inventory_key_violations(_layers(spark, data_dir).input("inventory_daily"))
 
@@ -319,6 +347,10 @@ def guests_in_house_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.guests_in_house_daily(_layers(spark, data_dir).fact_room_nights)
 
 
+def double_booked_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return production.double_booked_guests(_layers(spark, data_dir).fact_reservations)
+
+
 def no_show_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.no_show_report(_layers(spark, data_dir).fact_reservations)
 

@@ -79,6 +79,13 @@ INVENTORY_COLUMNS = INVENTORY_DAILY.fieldNames()
 CHANNEL_MAP = _schema(("agency_label", _S), ("channel_name", _S), ("channel_group", _S))
 SEGMENT_MAP = _schema(("segment_code", _S), ("segment_name", _S), ("segment_group", _S))
 
+ROOM_OUTAGES = _schema(
+    ("outage_id", _L), ("hotel_id", _L), ("room_number", _I), ("reason", _S), ("first_day", _D), ("last_day", _D),
+)
+PUBLISHED_RATES = _schema(("hotel_id", _L), ("stay_date", _D), ("published_at", _TS), ("price_amount", _AMOUNT))
+ROOM_TYPE_MAP = _schema(("room_type_label", _S), ("room_type_code", _S))
+BOARD_MAP = _schema(("board_label", _S), ("board_code", _S))
+
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "pms_export_lines": PMS_EXPORT_LINES,
     "staged_reservations": STAGED_RESERVATIONS,
@@ -87,4 +94,8 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "inventory_daily": INVENTORY_DAILY,
     "channel_map": CHANNEL_MAP,
     "segment_map": SEGMENT_MAP,
+    "room_outages": ROOM_OUTAGES,
+    "published_rates": PUBLISHED_RATES,
+    "room_type_map": ROOM_TYPE_MAP,
+    "board_map": BOARD_MAP,
 }
