@@ -1,10 +1,12 @@
+import csv
 import datetime as dt
 import os
 
 import compare
+import pytest
 from builders import export_rows
 from innsight.operators import staging
-from innsight.sources.readers import read_pms_export_csv
+from innsight.sources.readers import read_export_csv, read_pms_export_csv
 from innsight.sources.schemas import EXPORT_CSV_HEADERS
 from innsight.sources.store import TableStore
 
@@ -66,6 +68,38 @@ def test_csv_export_reads_like_the_landed_table(spark, scratch_dir):
     assert isinstance(exported_at, dt.datetime)
 
 
+def write_csv(folder, name, header, *rows):
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+        csv.writer(f).writerows([header, *rows])
+
+
+def test_csv_fields_go_by_their_header(spark, scratch_dir):
+    # Made-up lines with spaces, quotes, a line break and other scripts in their text.
+    names = ["hotel_id", "export_file", "file_line", "exported_at", *EXPORT_CSV_HEADERS]
+    values = {"hotel_id": "1", "export_file": "f1", "file_line": "2", "exported_at": "2025-03-01T02:00:00Z", "Code": " R1 ",
+              "Status": "ok", "Booker": 'Zoë "Z", Example\nsecond line', "Tags": "  "}
+    row = [values.get(n, "") for n in names]
+    write_csv(f"{scratch_dir}/in", "a.csv", names, row, row)
+    write_csv(f"{scratch_dir}/in", "b.csv", names[::-1], ["f2" if v == "f1" else v for v in row[::-1]])
+    found = read_export_csv(spark, f"{scratch_dir}/in").orderBy("export_file").collect()
+    assert [r.export_file for r in found] == ["f1", "f2"]
+    for r in found:
+        assert (r.hotel_id, r.file_line, r.code, r.status, r.booker, r.tags, r.agency) == (1, 2, " R1 ", "ok", values["Booker"], "  ", None)
+        assert r.exported_at == dt.datetime.fromtimestamp(1740794400)
+
+
+@pytest.mark.parametrize("change, problem", [
+    (lambda names: names[:-1], "lacks the header 'Tags'"),
+    (lambda names: [*names, "Colour"], "unknown header 'Colour'"),
+    (lambda names: [*names, "Code"], "repeats the header 'Code'"),
+])
+def test_a_wrong_header_is_an_error(spark, scratch_dir, change, problem):
+    write_csv(f"{scratch_dir}/in", "bad.csv", change(EXPORT_CSV_HEADERS))
+    with pytest.raises(ValueError, match=f"bad.csv .*{problem}"):
+        read_pms_export_csv(spark, f"{scratch_dir}/in", sep=",")
+
+
 def test_command_line_runs_a_job(spark, small_dir, scratch_dir):
     from innsight.__main__ import job_names, main
 
