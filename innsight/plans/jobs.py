@@ -394,6 +394,12 @@ def append_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(spark, data_dir)
 
 
+def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    from innsight.plans.month_end import month_end_close as run
+
+    return run(spark, data_dir)
+
+
 def incremental_room_nights_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     from innsight.plans.incremental import incremental_room_nights_merge as run
 
