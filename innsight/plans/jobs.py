@@ -2,7 +2,8 @@
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. Each job builds only
 the layers it needs (see ``Layers``) and returns a lazy DataFrame; the caller
-decides whether to write, count or collect it. Business parameters (as-of
+decides whether to write, count or collect it. Jobs that reject rows also
+store those in the warehouse, for the people who correct them. Business parameters (as-of
 dates, horizons, sources) take their documented defaults here; call the
 operators directly to vary them.
 """
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innsight.operators import capacity, dimensions, kpis, market, pace, pricing, production, reports, staging
 from innsight.plans.layers import DEFAULT_AS_OF_DATE, Layers
-from innsight.sources.store import TableStore, new_run_dir
+from innsight.plans.refresh import warehouse_root
+from innsight.sources.store import TableStore
 
 CAPACITY_PERIOD = ("2025-01-01", "2025-12-31")
 
@@ -22,6 +24,13 @@ def _layers(spark: SparkSession, data_dir: str) -> Layers:
     return Layers(spark, data_dir)
 
 
+def _published(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Replace the warehouse's table ``name`` in full and return it as stored."""
+    store = TableStore(spark, warehouse_root(spark))
+    store.publish(rows, name)
+    return store.read(name)
+
+
 # Staging and export audits
 def export_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layers(spark, data_dir).export_lines_typed
@@ -40,7 +49,8 @@ def stg_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staging.export_quarantine(_layers(spark, data_dir).input("pms_export_lines"))
+    """The quarantined lines, which also become the warehouse's table of that name."""
+    return _published(spark, staging.export_quarantine(_layers(spark, data_dir).input("pms_export_lines")), "export_quarantine")
 
 
 def duplicate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +167,10 @@ def approx_market_price_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 # Capacity and KPIs
 def ingest_inventory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).ingest_inventory_daily
+    """Valid capacity days; the others replace the warehouse's table ``inventory_key_violations``."""
+    layers = _layers(spark, data_dir)
+    _published(spark, capacity.inventory_key_violations(layers.input("inventory_daily")), "inventory_key_violations")
+    return layers.ingest_inventory_daily
 
 
 def build_inventory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,9 +178,7 @@ def build_inventory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = _layers(spark, data_dir)
     outages = capacity.outages_per_day(layers.input("room_outages"), *CAPACITY_PERIOD)
     built = capacity.build_inventory_daily(layers.build_dim_hotel, *CAPACITY_PERIOD, outages)
-    store = TableStore(spark, new_run_dir(spark, "capacity"))
-    store.publish(capacity.checked_inventory(built, layers.ingest_inventory_daily), "inventory_daily")
-    return store.read("inventory_daily")
+    return _published(spark, capacity.checked_inventory(built, layers.ingest_inventory_daily), "built_inventory_daily")
 
 
 def inventory_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +240,10 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).build_dim_hotel
+    """The hotel dimension; rejected rows replace the warehouse's table ``hotel_master_violations``."""
+    layers = _layers(spark, data_dir)
+    _published(spark, dimensions.hotel_master_violations(layers.input("hotel_master")), "hotel_master_violations")
+    return layers.build_dim_hotel
 
 
 def hotel_master_violations(spark: SparkSession, data_dir: str) -> DataFrame:

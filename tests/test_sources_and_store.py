@@ -6,6 +6,8 @@ import compare
 import pytest
 from builders import export_rows
 from innsight.operators import staging
+from innsight.plans import jobs
+from innsight.plans.refresh import warehouse_root
 from innsight.sources.readers import read_export_csv, read_pms_export_csv
 from innsight.sources.schemas import EXPORT_CSV_HEADERS
 from innsight.sources.store import TableStore
@@ -100,6 +102,17 @@ def test_a_wrong_header_is_an_error(spark, scratch_dir, change, problem):
         read_pms_export_csv(spark, f"{scratch_dir}/in", sep=",")
 
 
+def test_rejected_rows_are_stored(spark, odd_dir):
+    for job, table, audit in [
+        (jobs.export_quarantine, "export_quarantine", jobs.export_quarantine),
+        (jobs.ingest_inventory_daily, "inventory_key_violations", jobs.inventory_key_violations),
+        (jobs.build_dim_hotel, "hotel_master_violations", jobs.hotel_master_violations),
+    ]:
+        assert job(spark, odd_dir).count() > 0
+        stored = TableStore(spark, warehouse_root(spark)).read(table)
+        assert stored.count() == audit(spark, odd_dir).count() > 0
+
+
 def test_command_line_runs_a_job(spark, small_dir, scratch_dir):
     from innsight.__main__ import job_names, main
 
