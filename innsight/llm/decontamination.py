@@ -1,9 +1,9 @@
 """Benchmark decontamination: find documents that hold a test item, whole or edited.
 
-Rare word n-grams of the test items are the seeds: an n-gram is rare if it
-occurs no more often in the corpus than the median n-gram of its item. Each
-place where a document has a seed is compared with the item by Smith-Waterman
-alignment of words, which scores copies with words changed, added or left out.
+Each place where a document shares a word n-gram with an item is compared with
+the item by Smith-Waterman alignment of words, which scores copies with words
+changed, added or left out. Places with too few of the item's words to reach the
+threshold are passed over, as their alignment could not reach it either.
 Case and punctuation are ignored throughout.
 """
 
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from innsight.llm.tables import stored, utf8
 from innsight.llm.words import Words, blocks, find_words
 
-# Size of the bitmap that spares most n-grams of the corpus the join with the seeds: 2 MB.
+# Size of the bitmap that spares most n-grams of the corpus the join with those of the items: 2 MB.
 BITMAP_BITS = 1 << 24
 BITMAP_BUCKET = 1 << 15
+# Shared n-grams that put the item's start within so many words of each other stand for one place.
+NEAR = 8
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 
 
@@ -40,7 +42,7 @@ def _item_ngrams(n: int):
     return run
 
 
-def _seed_hits(n: int, bitmap: np.ndarray):
+def _hits(n: int, bitmap: np.ndarray):
     """Places in the documents whose n-gram may be one of a test item."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +103,7 @@ def _score(threshold: float):
     """Align every candidate place of a block of documents with its item."""
 
     def windows(words: Words, document: int, begin: int, length: int) -> np.ndarray:
-        slack = length // 2 + 2
+        slack = int((1 - threshold) * length * MATCH / -GAP) + NEAR  # more added words would cost too much
         first, last = words.first[document], words.first[document + 1]
         low = max(first, first + begin - slack)
         return np.arange(low, max(low, min(last, first + begin + length + slack)))
@@ -119,6 +121,10 @@ def _score(threshold: float):
                         padded = np.zeros((len(ranges), max(map(len, ranges))), np.uint64)
                         for row, span in zip(padded, ranges):
                             row[: len(span)] = words.hashes[span]
+                        enough = np.isin(padded, item).sum(axis=1) * MATCH >= threshold * len(item) * MATCH
+                        if not enough.any():
+                            continue
+                        ranges, padded = [span for span, e in zip(ranges, enough) if e], padded[enough]
                         scores, ends = align(item, padded)
                         top = int(scores.argmax())
                         if scores[top] >= threshold * len(item) * MATCH:
@@ -150,17 +156,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 3, thresho
         items.select("item_id", utf8()).mapInArrow(_item_ngrams(n), "item_id long, gram long, item_word long").distinct(), "item-ngrams"
     )
     hits = stored(
-        texts.select("doc_id", utf8()).mapInArrow(_seed_hits(n, _bitmap(grams)), "doc_id long, gram long, doc_word long"), "seed-hits"
+        texts.select("doc_id", utf8()).mapInArrow(_hits(n, _bitmap(grams)), "doc_id long, gram long, doc_word long"), "ngram-hits"
     )
-    counts = grams.select("gram").distinct().join(hits.groupBy("gram").count(), "gram", "left")
-    grams = grams.join(counts, "gram").fillna(0, "count")
-    usual = grams.groupBy("item_id").agg(F.percentile("count", 0.5).alias("usual"))
-    seeds = grams.join(usual, "item_id").where("count > 0 AND count <= usual")
-    # Seeds of one copied passage begin it at about the same word; one place stands for them.
     begins = F.col("doc_word") - F.col("item_word")
     places = (
-        hits.join(seeds, "gram")
-        .select("doc_id", "item_id", begins.alias("begins"), F.floor(begins / 8).alias("near"))
+        hits.join(grams, "gram")
+        .select("doc_id", "item_id", begins.alias("begins"), F.floor(begins / NEAR).alias("near"))
         .groupBy("doc_id", "item_id", "near")
         .agg(F.min("begins").alias("begins"))
         .join(items.withColumnRenamed("text", "item_text"), "item_id")

@@ -41,3 +41,13 @@ def test_finds_exact_and_edited_copies_only(spark):
     assert clean.columns == df.columns and rows(clean, "doc_id") == [(i,) for i in sorted(range(3, len(texts)), key=lambda i: repr((i,)))]
     assert decontamination.contaminated(df, benchmark.limit(0)).count() == 0
     assert decontamination.contaminated(df.limit(0), benchmark).count() == 0
+
+
+def test_finds_heavily_edited_copies_beside_exact_ones(spark):
+    items = [invented(s, 40, 5000) for s in range(3)]
+    around = [invented(s, 100, 5000) for s in range(10, 15)]
+    spread = " ".join(f"{word} new{i}" if i < 28 else word for i, word in enumerate(items[2].split(" ")))
+    copies = [edited(items[0], 5), edited(items[1], 4), items[1], edited(items[1], 5), spread]
+    df = documents(spark, [f"{text} {copy} {text}" for text, copy in zip(around, copies)])
+    found = decontamination.contaminated(df, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert rows(found, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 1), (3, 1), (4, 2)]
