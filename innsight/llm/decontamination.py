@@ -9,6 +9,7 @@ Case and punctuation are ignored throughout.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,6 +100,11 @@ def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return best, end
 
 
+@functools.lru_cache(maxsize=10_000)
+def _item_words(text: str) -> np.ndarray:
+    return find_words(pa.array([text]), ignore_case_and_punctuation=True).hashes
+
+
 def _score(threshold: float):
     """Align every candidate place of a block of documents with its item."""
 
@@ -116,7 +122,7 @@ def _score(threshold: float):
                 for document, places in enumerate(block["places"].to_pylist()):
                     items = {p["item_id"]: p["item_text"] for p in places}
                     for item_id, item_text in items.items():
-                        item = find_words(pa.array([item_text]), ignore_case_and_punctuation=True).hashes
+                        item = _item_words(item_text)
                         ranges = [windows(words, document, p["begins"], len(item)) for p in places if p["item_id"] == item_id]
                         padded = np.zeros((len(ranges), max(map(len, ranges))), np.uint64)
                         for row, span in zip(padded, ranges):

@@ -3,12 +3,14 @@
 Texts are never split into Python strings: word borders and 64-bit word hashes
 come from array operations on the column's UTF-8 bytes, a few megabytes at a
 time. Words are maximal runs without ASCII white space, or, for comparisons
-that should survive edits of case and punctuation, runs of letters, digits and
-non-ASCII characters with A-Z lower-cased.
+that should survive edits of case and punctuation, runs of letters, accents and
+digits of any script after Unicode case folding.
 """
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +26,6 @@ _GRAM_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 _WHITE_SPACE = np.zeros(256, bool)
 _WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_NO_WORD_CHARACTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_LOWER_CODES = _BYTE_CODES.copy()
-_LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -94,13 +93,31 @@ def blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_BYTES)
         row = following
 
 
+@functools.cache
+def _word_characters() -> np.ndarray:
+    """For every code point itself, or a space where it is no letter, accent or digit."""
+    return np.array([c if unicodedata.category(chr(c))[0] in "LMN" else 32 for c in range(0x110000)], np.uint32)
+
+
+def _folded(texts: pa.Array) -> pa.Array:
+    """The texts in Unicode case folding, with spaces for punctuation and symbols."""
+    folded = [(t or b"").decode("utf-8", "replace").casefold() for t in texts.cast(pa.large_binary()).to_pylist()]
+    codes = _word_characters()[np.frombuffer("".join(folded).encode("utf-32-le"), np.uint32)]
+    ends = np.cumsum([0, *map(len, folded)])
+    sizes = 1 + (codes >= 0x80).astype(np.int8) + (codes >= 0x800) + (codes >= 0x10000)
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[ends]
+    data = codes.tobytes().decode("utf-32-le").encode()
+    return pa.Array.from_buffers(pa.large_binary(), len(folded), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def find_words(texts: pa.Array, ignore_case_and_punctuation: bool = False, separators: str | None = None) -> Words:
     """Find and hash the words of a block of texts; a null or blank text has none.
 
     With ``separators``, the runs between these ASCII characters take the place of words.
+    Where case and punctuation are ignored, byte positions are those in the folded texts.
     """
-    data, offsets = text_bytes(texts)
-    separates, codes = (_NO_WORD_CHARACTER, _LOWER_CODES) if ignore_case_and_punctuation else (_WHITE_SPACE, _BYTE_CODES)
+    data, offsets = text_bytes(_folded(texts) if ignore_case_and_punctuation else texts)
+    separates = _WHITE_SPACE
     if separators is not None:
         separates = np.isin(np.arange(256), [ord(c) for c in separators])
     inside = ~separates[data]
@@ -119,7 +136,7 @@ def find_words(texts: pa.Array, ignore_case_and_punctuation: bool = False, separ
     lengths = end - start
     before = np.cumsum(lengths) - lengths
     within = np.arange(lengths.sum()) - np.repeat(before, lengths)
-    values = codes[data[inside]] * _powers(_STEP, int(lengths.max()))[within]
+    values = _BYTE_CODES[data[inside]] * _powers(_STEP, int(lengths.max()))[within]
     return Words(mix(np.add.reduceat(values, before) + lengths.astype(np.uint64)), first, start, end, data, offsets)
 
 

@@ -51,3 +51,11 @@ def test_finds_heavily_edited_copies_beside_exact_ones(spark):
     df = documents(spark, [f"{text} {copy} {text}" for text, copy in zip(around, copies)])
     found = decontamination.contaminated(df, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert rows(found, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 1), (3, 1), (4, 2)]
+
+
+def test_case_and_punctuation_of_any_script_are_ignored(spark):
+    item = "Où était l'été à Besançon — «Straße» über Ñandú, Δελφός ΟΔΟΣ и Москва зимой “naïve” élan"
+    bare = "où était l été à besançon strasse über ñandú δελφός οδος и москва зимой naïve élan"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, [item.upper(), bare, item.replace(" ", "…"), None]), benchmark)
+    assert rows(found, "doc_id", "score") == [(0, 1.0), (1, 1.0), (2, 1.0)]
