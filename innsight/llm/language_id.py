@@ -170,15 +170,20 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def in_known_language(documents: DataFrame, min_score: float = 0.05, min_chars: int = 40) -> DataFrame:
+def in_known_language(documents: DataFrame, min_score: float = 0.28, min_chars: int = 40, full_chars: int = 300) -> DataFrame:
     """Keep the documents whose text resembles a language that the labelled documents have.
 
-    Texts without a letter go. Texts under ``min_chars`` characters have too few
-    n-grams for their score to tell anything, and stay. Rows without a ``doc_id``
+    Texts without a letter go. From ``full_chars`` characters on, held-out texts of
+    European languages score above ``min_score`` with their own language and below
+    it with others, but for about one in a hundred. Shorter texts have fewer n-grams
+    and score lower, so they need a part of it in proportion to their length; those
+    under ``min_chars`` characters tell nothing, and stay. Rows without a ``doc_id``
     cannot be matched to their prediction and stay as well.
     """
     found = identify(documents.where("doc_id IS NOT NULL"), train(documents.where(~is_held_out())))
     unlike = found.groupBy("doc_id").agg(F.min("score").alias("score"), F.max(F.col("lang_pred") == UNKNOWN).alias("unknown"))
     unlike = unlike.where(F.col("unknown") | (F.col("score") < min_score)).alias("unlike")
-    rejected = F.col("unlike.unknown") | (F.length("documents.text") >= min_chars)
+    chars = F.length("documents.text")
+    too_low = F.col("unlike.score") < F.least(chars / full_chars, F.lit(1.0)) * min_score
+    rejected = F.col("unlike.unknown") | ((chars >= min_chars) & too_low)
     return documents.alias("documents").join(unlike, (F.col("documents.doc_id") == F.col("unlike.doc_id")) & rejected, "left_anti")
