@@ -37,8 +37,8 @@ def _item_ngrams(n: int):
                 words = find_words(block["text"], ignore_case_and_punctuation=True)
                 grams, at = words.ngrams(n)
                 item = words.text_of_word()[at]
-                columns = [block["item_id"].take(pa.array(item)), pa.array(grams.view(np.int64)), pa.array(at - words.first[item])]
-                yield pa.record_batch(columns, names=["item_id", "gram", "item_word"])
+                columns = [*(block[c].take(pa.array(item)) for c in ("item_id", "item_key")), pa.array(grams.view(np.int64)), pa.array(at - words.first[item])]
+                yield pa.record_batch(columns, names=["item_id", "item_key", "gram", "item_word"])
 
     return run
 
@@ -120,10 +120,9 @@ def _score(threshold: float):
                 words = find_words(block["text"], ignore_case_and_punctuation=True)
                 rows = []
                 for document, places in enumerate(block["places"].to_pylist()):
-                    items = {p["item_id"]: p["item_text"] for p in places}
-                    for item_id, item_text in items.items():
+                    for item_id, item_text in {(p["item_id"], p["item_text"]) for p in places}:
                         item = _item_words(item_text)
-                        ranges = [windows(words, document, p["begins"], len(item)) for p in places if p["item_id"] == item_id]
+                        ranges = [windows(words, document, p["begins"], len(item)) for p in places if (p["item_id"], p["item_text"]) == (item_id, item_text)]
                         padded = np.zeros((len(ranges), max(map(len, ranges))), np.uint64)
                         for row, span in zip(padded, ranges):
                             row[: len(span)] = words.hashes[span]
@@ -156,10 +155,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 3, thresho
     without an id and items of fewer than ``n`` words match nothing; extra
     columns are ignored.
     """
-    items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text")
+    items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
+    items = items.withColumn("item_key", F.xxhash64("text"))  # several texts may share an id
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     grams = stored(
-        items.select("item_id", utf8()).mapInArrow(_item_ngrams(n), "item_id long, gram long, item_word long").distinct(), "item-ngrams"
+        items.select("item_id", "item_key", utf8())
+        .mapInArrow(_item_ngrams(n), "item_id long, item_key long, gram long, item_word long")
+        .distinct(),
+        "item-ngrams",
     )
     hits = stored(
         texts.select("doc_id", utf8()).mapInArrow(_hits(n, _bitmap(grams)), "doc_id long, gram long, doc_word long"), "ngram-hits"
@@ -167,10 +170,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 3, thresho
     begins = F.col("doc_word") - F.col("item_word")
     places = (
         hits.join(grams, "gram")
-        .select("doc_id", "item_id", begins.alias("begins"), F.floor(begins / NEAR).alias("near"))
-        .groupBy("doc_id", "item_id", "near")
+        .select("doc_id", "item_id", "item_key", begins.alias("begins"), F.floor(begins / NEAR).alias("near"))
+        .groupBy("doc_id", "item_id", "item_key", "near")
         .agg(F.min("begins").alias("begins"))
-        .join(items.withColumnRenamed("text", "item_text"), "item_id")
+        .join(items.withColumnRenamed("text", "item_text"), ["item_id", "item_key"])
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("item_id", "item_text", "begins")).alias("places"))
     )

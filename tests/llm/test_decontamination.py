@@ -59,3 +59,10 @@ def test_case_and_punctuation_of_any_script_are_ignored(spark):
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     found = decontamination.contaminated(documents(spark, [item.upper(), bare, item.replace(" ", "…"), None]), benchmark)
     assert rows(found, "doc_id", "score") == [(0, 1.0), (1, 1.0), (2, 1.0)]
+
+
+def test_items_that_share_an_id_are_all_found(spark):
+    items = [invented(s, 40, 5000) for s in range(2)]
+    benchmark = spark.createDataFrame([(0, text) for text in items], "item_id long, text string")
+    found = decontamination.contaminated(documents(spark, [*items, " ".join(items)]), benchmark)
+    assert rows(found, "doc_id", "item_id", "score") == [(0, 0, 1.0), (1, 0, 1.0), (2, 0, 1.0)]
