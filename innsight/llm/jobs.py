@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from innsight.llm import (
     decontamination,
+    filter_audit,
     language_id,
     language_model,
+    license_scan,
     mixing,
     near_duplicates,
     quality_ratio,
@@ -29,6 +31,8 @@ URL_RULES = {
     "net/fr/": "block",
 }
 SHARDS = 8
+# The notices whose places are counted, as opposed to those that only add labels.
+COUNTED_NOTICES = ["mit license", "apache license", "general public license"]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +98,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of each document and the number of documents it is linked to."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of three common licence notices in each document, all licences that it names, and how free they leave it."""
+    found = license_scan.scan_licenses(_table(spark, data_dir, "documents"))
+    counted = F.filter("notices", lambda notice: notice["phrase"].isin(COUNTED_NOTICES))
+    base_labels = F.array_distinct(counted["label"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.aggregate(counted["places"], F.lit(0).cast("long"), lambda total, places: total + places).alias("n_base"),
+        F.array_min(counted["first_word"]).alias("first_word"),
+        F.array_max(counted["last_word"]).alias("last_word"),
+        F.array_join(F.array_sort(base_labels), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("labels", base_labels)), ",").alias("labels"),
+        F.col("freedom").alias("score"),
+        "expressions",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes at every step of all their orders, by language."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

@@ -10,6 +10,7 @@ digits of any script after Unicode case folding.
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -143,3 +144,30 @@ def find_words(texts: pa.Array, ignore_case_and_punctuation: bool = False, separ
 def sum_by_text(values: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     """Sum ``values`` over the texts they belong to."""
     return np.bincount(text, weights=values, minlength=texts)
+
+
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def pieces(text: pa.Scalar, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Cut a long text into arrays of about ``size`` bytes each, between words."""
+    data, begin = memoryview(text.as_buffer() or b""), 0
+    while begin < len(data):
+        space = _SPACE.search(data, begin + size)
+        end = space.start() if space else len(data)
+        yield pa.array([data[begin:end]], pa.large_binary())
+        begin = end
+
+
+def count_distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words and of different words of each text; a long text on its own is read piece by piece."""
+    if len(texts) == 1 and texts.nbytes > 2 * BLOCK_BYTES:
+        count, seen = 0, np.zeros(0, np.uint64)
+        for piece in pieces(texts[0]):
+            hashes = find_words(piece).hashes
+            count, seen = count + len(hashes), np.union1d(seen, hashes)
+        return np.array([count]), np.array([len(seen)])
+    words = find_words(texts)
+    text = words.text_of_word()
+    _, first = np.unique(mix(words.hashes + text.astype(np.uint64) * _STEP), return_index=True)
+    return words.counts(), np.bincount(text[first], minlength=len(texts))
