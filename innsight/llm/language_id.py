@@ -61,11 +61,15 @@ def profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters, text = _letters()[codes], np.repeat(np.arange(len(texts)), np.diff(starts))
+    number = np.arange(len(texts))
+    ends = np.stack([starts[:-1], starts[1:]], axis=1).ravel()
+    letters = np.insert(_letters()[codes], ends, 32)
+    text = np.repeat(number, np.diff(starts) + 2)
     is_letter = letters != 32
     has_letter = np.bincount(text[is_letter], minlength=len(texts)) > 0
     kept = is_letter.copy()
     kept[1:] |= is_letter[:-1]
+    kept[starts[:-1] + 2 * number] = True
     letters, text = letters[kept], text[kept]
     result = np.zeros((len(texts), DIMENSIONS), np.float32)
     if len(letters) < N:

@@ -70,5 +70,5 @@ def test_section_counts_add_up_and_follow_the_majority_rule(spark, path, tokeniz
         for a, b in encoding.offsets:
             counts[max(range(len(lines)), key=lambda i: (min(b, spans[i][1]) - max(a, spans[i][0]), -i))] += 1
         mine = sorted((r.section, r.start_char, r.n_chars, r.n_tokens) for r in found if r.doc_id == doc_id)
-        assert mine == [(i, spans[i][0], len(line), counts[i]) for i, line in enumerate(lines)]
+        assert mine == [(i, begin, min(end, len(text)) - begin, counts[i]) for i, (begin, end) in enumerate(spans)]
         assert sum(r[3] for r in mine) == len(encoding.ids)
