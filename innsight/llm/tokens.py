@@ -27,7 +27,8 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        # Texts that name one of these, such as an end mark, are encoded whole: it may run across pieces.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.id_type = np.dtype("<u2" if len(vocabulary) <= 1 << 16 else "<u4")
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -51,6 +52,8 @@ class TextEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the text's tokens."""
+        if any(token in text for token in self.special):
+            return self._whole(text)
         first, *rest = text.split(" ")
         new = set(rest).difference(self.pieces)
         if first[-1:].isspace() or _UNEVEN_SPACE.search(f" {' '.join(new)} "):

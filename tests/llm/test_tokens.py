@@ -20,9 +20,7 @@ def path():
 
 @pytest.fixture(scope="module")
 def tokenizer(path):
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def expected_rows(tokenizer, numbered):
