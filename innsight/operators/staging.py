@@ -102,13 +102,6 @@ def current_export_lines(typed: DataFrame) -> DataFrame:
     return latest.where(F.col("exported_at") == F.col("_latest")).drop("_latest")
 
 
-def latest_lines(raw: DataFrame) -> DataFrame:
-    """One copy of each raw export line that its reservation's latest export has."""
-    lines = raw.where(~is_blank("code")).dropDuplicates(["hotel_id", "code", "export_file", "file_line"])
-    latest = F.max("exported_at").over(Window.partitionBy("hotel_id", "code"))
-    return lines.withColumn("_latest", latest).where("exported_at = _latest").drop("_latest")
-
-
 HEADER_FIELDS = [
     "reservation_status", "booking_date", "cancellation_date", "checkin_date", "checkout_date", "channel_raw",
     "board_code", "policy_name", "stay_nights", "room_daily_price", "paid_amount", "guest_name", "guest_country", "tags",

@@ -9,7 +9,7 @@ changes.
 
 How it works, per micro-batch:
 
-1. The stored state holds the lines of each reservation's latest export. They
+1. The stream's state holds the lines of each reservation's latest export. They
    join the batch's lines, as one export may arrive in several micro-batches, and
    both are collapsed by the loading rules per reservation and export day,
    keeping each day's last export. Versions older than the stored one are
@@ -18,11 +18,10 @@ How it works, per micro-batch:
 3. A version adds its totals on its own export day and takes them away again on
    the day of the reservation's next version; what the stored version added is
    taken away on its day. Summing per (hotel, stay date, day) gives the change.
-4. The changes are appended to the history with the micro-batch id, then the
-   state is published with that id as its tag. A replay whose state is already
-   tagged with its id is skipped; a replay of a batch that stopped before its
-   state was published appends the same rows again, and the reader folds such
-   repeats, so restarts neither lose nor duplicate changes.
+4. The changes are appended to the history with the micro-batch id. A replay of
+   a batch that stopped before the stream moved on starts from the same state and
+   appends the same rows again, and the reader folds such repeats, so restarts
+   neither lose nor duplicate changes.
 
 The result sums the history per (hotel, stay date, day) and runs a
 cumulative sum per (hotel, stay date) in day order; days whose totals did not
@@ -37,12 +36,11 @@ from pyspark.sql import functions as F
 from innsight.functions.dates import utc_day
 from innsight.functions.money import MONEY
 from innsight.operators import facts, staging
-from innsight.sources.schemas import PMS_EXPORT_LINES
-from innsight.sources.store import TableStore, new_run_dir, path_exists
+from innsight.sources.store import new_run_dir, path_exists
+from innsight.streaming.reservation_state import with_stored_lines
 from innsight.streaming.sources import run_available, stream_table
 
 RES_KEYS = ["hotel_id", "reservation_id"]
-STATE = "latest_export_lines"
 HISTORY = "history"
 
 
@@ -51,30 +49,20 @@ class BookingHistoryStream:
 
     def __init__(self, spark: SparkSession, state_root: str, export_source: str = staging.DEFAULT_EXPORT_SOURCE):
         self.spark = spark
-        self.store = TableStore(spark, f"{state_root}/tables")
         self.history_dir = f"{state_root}/tables/{HISTORY}"
         self.checkpoint = f"{state_root}/checkpoint"
         self.export_source = export_source
 
-    def _state(self) -> DataFrame:
-        if not self.store.exists(STATE):
-            return self.spark.createDataFrame([], PMS_EXPORT_LINES)
-        return self.store.read(STATE)
-
     def _versions(self, lines: DataFrame) -> DataFrame:
         """The last version of each reservation on each export day."""
         typed = staging.typed_export_lines(lines).withColumn("export_day", utc_day("exported_at"))
         return staging.collapse_export(typed, self.export_source, keep_version=True, extra_keys=["export_day"])
 
     def apply_batch(self, lines: DataFrame, epoch_id: int) -> None:
-        tag = f"epoch-{epoch_id}"
-        if self.store.current_tag(STATE) == tag:
-            return
-        state = self._state()
-        touched = state.join(lines.select("hotel_id", "code").distinct(), ["hotel_id", "code"], "left_semi")
-        before = self._versions(touched)
+        lines = lines.persist()
+        before = self._versions(lines.where("stored"))
         known = before.select(*RES_KEYS, F.col("version_ts").alias("known_ts"))
-        after = self._versions(touched.unionByName(lines)).join(known, RES_KEYS, "left")
+        after = self._versions(lines).join(known, RES_KEYS, "left")
         after = after.where("known_ts IS NULL OR version_ts >= known_ts").drop("known_ts").persist()
 
         w = Window.partitionBy(*RES_KEYS).orderBy("export_day")
@@ -91,8 +79,8 @@ class BookingHistoryStream:
         )
         # Appended with the micro-batch id; a replayed batch appends identical rows, which the reader folds.
         changes.withColumn("epoch", F.lit(epoch_id)).write.mode("append").partitionBy("epoch").parquet(self.history_dir)
-        self.store.publish(staging.latest_lines(state.unionByName(lines)), STATE, tag=tag)
         after.unpersist()
+        lines.unpersist()
 
     def history(self) -> DataFrame:
         """Booked rooms and revenue known per hotel, stay date and export day, where they changed."""
@@ -118,7 +106,8 @@ class BookingHistoryStream:
         )
 
     def run(self, lines_stream: DataFrame, timeout_s: float | None = None) -> None:
-        run_available(lines_stream.writeStream.foreachBatch(self.apply_batch), self.checkpoint, timeout_s)
+        writer = with_stored_lines(lines_stream).writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        run_available(writer, self.checkpoint, timeout_s)
 
 
 def version_night_totals(versions: DataFrame) -> DataFrame:

@@ -1,127 +1,59 @@
 """Market statistics maintained from a stream of rate-shop observations.
 
-Exact distinct counts cannot be kept by a streaming aggregate, so the stream
-keeps one partial aggregate per (hotel, stay date, source, competitor): sum,
-count, minimum and maximum of the price. Those partials live in Spark's state
-store (in the query's checkpoint) and are emitted in update mode, so every
-micro-batch delivers the *full current* partials of the groups it touched.
-
-Each micro-batch then replaces those partials in a stored table and
-recomputes the market rows of the touched (hotel, stay date, source) keys
-from it. Replacing by key makes a replayed micro-batch harmless, and a
-restart resumes from the checkpoint without losing or double-counting rows.
-Repeated observations count, as in the batch job.
-
-State grows with the number of (hotel, stay date, competitor) groups, not
-with the observations; without a watermark no group is ever dropped, because
-shops for a stay date may arrive long after the others.
+Spark's state store keeps one aggregate per hotel, stay date and source: sum,
+count and extremes of the prices, and the set of competitors, which is small.
+Every micro-batch delivers the full statistics of the groups that it touched,
+and they are appended to the stored table, where the last row of a group counts.
+So a micro-batch costs its own size, a replayed one changes nothing, and a restart
+goes on from the checkpoint. Repeated observations count, as in the batch job.
+
+There is no watermark, because shops for a stay date may arrive long after the
+others. State grows with the calendar and the number of hotels, not with the
+observations.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from innsight.functions.money import MONEY, ratio
+from innsight.functions.money import MONEY, mean
 from innsight.operators.facts import DEFAULT_RATE_SOURCE, fact_competitor_rates
-from innsight.operators.market import MARKET_KEYS
-from innsight.sources.store import TableStore, new_run_dir
+from innsight.operators.market import MARKET_KEYS, market_daily
+from innsight.sources.schemas import COMPETITOR_RATES
+from innsight.sources.store import new_run_dir
 from innsight.streaming.sources import run_available, stream_table
+from innsight.streaming.updates import UpdateLog
 
-PARTIAL_KEYS = MARKET_KEYS + ["competitor_name"]
-PARTIALS = "competitor_partials"
-MARKET = "market_daily"
-
-_PRICE = T.DecimalType(18, 2)
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("stay_date", T.DateType()),
-        T.StructField("stay_date_key", T.IntegerType()),
-        T.StructField("hotel_id", T.LongType()),
-        T.StructField("source_system", T.StringType()),
-        T.StructField("competitor_name", T.StringType()),
-        T.StructField("price_sum", T.DecimalType(28, 2)),
-        T.StructField("price_count", T.LongType()),
-        T.StructField("price_min", _PRICE),
-        T.StructField("price_max", _PRICE),
-    ]
-)
 
-
-def competitor_partials(rate_fact: DataFrame) -> DataFrame:
-    """Sum, count, minimum and maximum price per market key and competitor."""
-    return rate_fact.groupBy(*PARTIAL_KEYS).agg(
-        F.sum("price_amount").cast("decimal(28,2)").alias("price_sum"),
-        F.count(F.lit(1)).alias("price_count"),
-        F.min("price_amount").alias("price_min"),
-        F.max("price_amount").alias("price_max"),
+def running_market(rates: DataFrame) -> DataFrame:
+    """The statistics of ``market_daily`` in a form that a stream can keep: it counts a set of competitors."""
+    return rates.groupBy(*MARKET_KEYS).agg(
+        mean("price_amount").alias("market_avg_price"),
+        F.min("price_amount").cast(MONEY).alias("market_min_price"),
+        F.max("price_amount").cast(MONEY).alias("market_max_price"),
+        F.size(F.collect_set("competitor_name")).cast("long").alias("competitors_count"),
     )
 
 
-def market_from_partials(partials: DataFrame) -> DataFrame:
-    """Market rows from per-competitor partials: pooled mean, extremes, distinct competitors."""
-    agg = partials.groupBy(*MARKET_KEYS).agg(
-        F.sum("price_sum").alias("_sum"),
-        F.sum("price_count").alias("_n"),
-        F.min("price_min").cast(MONEY).alias("market_min_price"),
-        F.max("price_max").cast(MONEY).alias("market_max_price"),
-        F.count(F.lit(1)).alias("competitors_count"),
-    )
-    return agg.select(
-        *MARKET_KEYS,
-        ratio("_sum", "_n").alias("market_avg_price"),
-        "market_min_price",
-        "market_max_price",
-        "competitors_count",
-    )
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 class MarketStream:
-    """Keeps ``market_daily`` current from a rate-shop stream; state under ``state_root``."""
+    """Keeps ``market_daily`` current from a rate-shop stream; table and checkpoint under ``state_root``."""
 
     def __init__(self, spark: SparkSession, state_root: str, source_system: str = DEFAULT_RATE_SOURCE):
         self.spark = spark
-        self.store = TableStore(spark, f"{state_root}/tables")
+        self.table = UpdateLog(spark, f"{state_root}/tables/market_daily", MARKET_KEYS)
         self.checkpoint = f"{state_root}/checkpoint"
         self.source_system = source_system
 
     def market(self) -> DataFrame:
-        if not self.store.exists(MARKET):
-            return market_from_partials(self.spark.createDataFrame([], PARTIAL_SCHEMA))
-        return self.store.read(MARKET)
-
-    def _partials(self) -> DataFrame:
-        if not self.store.exists(PARTIALS):
-            return self.spark.createDataFrame([], PARTIAL_SCHEMA)
-        return self.store.read(PARTIALS)
-
-    def apply_updates(self, updated: DataFrame, epoch_id: int) -> None:
-        """Replace the touched partials, then the touched market rows (idempotent per batch)."""
-        updated = updated.persist()
-        old = self._partials()
-        kept = old.join(updated, _null_safe_on(old, updated, PARTIAL_KEYS), "left_anti")
-        partials = kept.unionByName(updated.select(*PARTIAL_SCHEMA.fieldNames()))
-        self.store.publish(partials, PARTIALS, tag=f"epoch-{epoch_id}")
-        current = self._partials()
-        touched = updated.select(*MARKET_KEYS).distinct()
-        fresh = market_from_partials(current.join(touched, _null_safe_on(current, touched, MARKET_KEYS), "left_semi"))
-        old_market = self.market()
-        kept_market = old_market.join(touched, _null_safe_on(old_market, touched, MARKET_KEYS), "left_anti")
-        self.store.publish(kept_market.unionByName(fresh), MARKET, tag=f"epoch-{epoch_id}")
-        updated.unpersist()
+        """The current market row of each hotel, stay date and source."""
+        nothing = market_daily(fact_competitor_rates(self.spark.createDataFrame([], COMPETITOR_RATES), self.source_system))
+        return (self.table.current() or nothing).select(*nothing.columns)
 
     def run(self, rates_stream: DataFrame, timeout_s: float | None = None) -> None:
-        """Drain the available input through the stateful aggregate into the stored tables."""
-        partial_stream = competitor_partials(fact_competitor_rates(rates_stream, self.source_system))
-        writer = partial_stream.writeStream.outputMode("update").foreachBatch(self.apply_updates)
-        run_available(writer, self.checkpoint, timeout_s)
+        """Drain the available input through the stateful aggregate into the stored table."""
+        running = running_market(fact_competitor_rates(rates_stream, self.source_system))
+        run_available(running.writeStream.outputMode("update").foreachBatch(self.table.append), self.checkpoint, timeout_s)
 
 
 def stream_competitor_rates_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,61 @@
+"""The current export lines of every reservation, kept in Spark's state store.
+
+The lines of one export of a reservation can arrive in several micro-batches, and
+what they say together counts. So each reservation's state holds the lines of
+its latest export, as JSON text. A micro-batch reads and writes the state of the
+reservations that it carries and no others, and costs its own size however large the
+portfolio is. The state is part of the stream's checkpoint, so a restart goes
+on with what the last complete micro-batch left.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from innsight.functions.text import is_blank
+from innsight.sources.schemas import PMS_EXPORT_LINES
+
+_KEYS = ["hotel_id", "code"]
+_TEXT = T.StructType([f for f in PMS_EXPORT_LINES.fields if f.name not in (*_KEYS, "exported_at")])
+_OUTPUT = "hotel_id long, code string, exported long, line string, stored boolean"
+
+
+def _merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Return a reservation's stored and new lines, and store those of its latest export.
+
+    JSON text has no line breaks of its own, so one separates the stored lines.
+    """
+    latest, text = state.get if state.exists else (None, "")
+    current = set(text.split("\n")) if text else set()
+    rows = [(*key, latest, line, True) for line in sorted(current)]
+    for batch in batches:
+        for exported, line in zip(batch["exported"].tolist(), batch["line"].tolist()):
+            rows.append((*key, exported, line, False))
+            if latest is None or exported > latest:
+                latest, current = exported, set()
+            if exported == latest:
+                current.add(line)
+    state.update((latest, "\n".join(sorted(current))))
+    yield pd.DataFrame(rows, columns=[field.split()[0] for field in _OUTPUT.split(", ")])
+
+
+def with_stored_lines(lines: DataFrame) -> DataFrame:
+    """For each reservation in a micro-batch of export lines: its new lines, and those of its latest export so far.
+
+    ``stored`` tells the two apart. Lines without a reservation code are left out.
+    """
+    text = F.to_json(F.struct(*_TEXT.fieldNames()))
+    keyed = lines.where(~is_blank("code") & F.col("exported_at").isNotNull()).select(
+        *_KEYS, F.unix_micros("exported_at").alias("exported"), text.alias("line")
+    )
+    merged = keyed.groupBy(*_KEYS).applyInPandasWithState(
+        _merge, _OUTPUT, "exported long, lines string", "update", GroupStateTimeout.NoTimeout
+    )
+    columns = merged.select(*_KEYS, F.timestamp_micros("exported").alias("exported_at"), F.from_json("line", _TEXT).alias("line"), "stored")
+    return columns.select(*_KEYS, "exported_at", "line.*", "stored").select(*PMS_EXPORT_LINES.fieldNames(), "stored")

@@ -1,14 +1,12 @@
 """Staging kept current from streams of export files and second-PMS rows.
 
-Each stream upserts into its own part of the staging table (the two systems
-never share a source), so the two queries never write the same files. The
-export part keeps the lines of each reservation's latest export, since the lines
-of one export may arrive in several micro-batches; the second part keeps each
-reservation's latest row.
+Each stream keeps what it needs to know of a reservation in Spark's state store:
+the lines of its latest export, or its latest row. A micro-batch therefore
+touches only the reservations it carries, and appends their current rows to the
+stored table, where the last row of a reservation counts.
 
-That makes the merge idempotent. A late file cannot overwrite newer values, a
-file landed twice changes nothing, and a micro-batch replayed after a restart
-from the checkpoint gives the same table.
+A late file cannot replace newer values, a file landed twice changes nothing,
+and a micro-batch replayed after a restart gives the same table.
 """
 
 from __future__ import annotations
@@ -16,44 +14,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innsight.operators import staging
-from innsight.sources.schemas import INPUT_SCHEMAS
-from innsight.sources.store import TableStore, new_run_dir
+from innsight.sources.schemas import STAGING, STAGING_COLUMNS
+from innsight.sources.store import new_run_dir
+from innsight.streaming.reservation_state import with_stored_lines
 from innsight.streaming.sources import run_available, stream_table
+from innsight.streaming.updates import UpdateLog
 
-EXPORT_PART = "pms_export_lines"
-SECOND_PART = "staged_reservations"
+KEYS = ["hotel_id", "source_system", "reservation_id"]
 
 
 class StagingStream:
-    """Staging maintained under ``state_root`` (tables plus one checkpoint per input stream)."""
+    """Staging maintained under ``state_root`` (a table and a checkpoint per input stream)."""
 
     def __init__(self, spark: SparkSession, state_root: str, export_source: str = staging.DEFAULT_EXPORT_SOURCE):
         self.spark = spark
-        self.store = TableStore(spark, f"{state_root}/tables")
+        self.exported = UpdateLog(spark, f"{state_root}/tables/exported_reservations", KEYS)
+        self.second = UpdateLog(spark, f"{state_root}/tables/second_reservations", KEYS)
         self.checkpoints = f"{state_root}/checkpoints"
         self.export_source = export_source
 
-    def _part(self, name: str) -> DataFrame:
-        return self.store.read(name) if self.store.exists(name) else self.spark.createDataFrame([], INPUT_SCHEMAS[name])
-
     def _export_batch(self, lines: DataFrame, epoch_id: int) -> None:
-        merged = staging.latest_lines(self._part(EXPORT_PART).unionByName(lines))
-        self.store.publish(merged, EXPORT_PART, tag=f"epoch-{epoch_id}")
-
-    def _second_batch(self, rows: DataFrame, epoch_id: int) -> None:
-        latest = staging.current_staged_reservations(self._part(SECOND_PART).unionByName(rows), keep_version=True)
-        self.store.publish(latest.withColumnRenamed("version_ts", "updated_at"), SECOND_PART, tag=f"epoch-{epoch_id}")
+        self.exported.append(staging.collapse_export(staging.typed_export_lines(lines), self.export_source), epoch_id)
 
     def run_exports(self, lines_stream: DataFrame, timeout_s: float | None = None) -> None:
-        run_available(lines_stream.writeStream.foreachBatch(self._export_batch), f"{self.checkpoints}/export", timeout_s)
+        writer = with_stored_lines(lines_stream).writeStream.outputMode("update").foreachBatch(self._export_batch)
+        run_available(writer, f"{self.checkpoints}/export", timeout_s)
 
     def run_second(self, rows_stream: DataFrame, timeout_s: float | None = None) -> None:
-        run_available(rows_stream.writeStream.foreachBatch(self._second_batch), f"{self.checkpoints}/second", timeout_s)
+        current = staging.current_staged_reservations(rows_stream)
+        run_available(current.writeStream.outputMode("update").foreachBatch(self.second.append), f"{self.checkpoints}/second", timeout_s)
 
     def staging(self) -> DataFrame:
-        """The staging table: both parts in the staging layout."""
-        exported = staging.collapse_export(staging.typed_export_lines(self._part(EXPORT_PART)), self.export_source)
-        return staging.stg_reservations(exported, staging.current_staged_reservations(self._part(SECOND_PART)))
+        """The staging table: the current row of each reservation of both systems."""
+        parts = [part.current() or self.spark.createDataFrame([], STAGING) for part in (self.exported, self.second)]
+        return staging.stg_reservations(*(part.select(*STAGING_COLUMNS) for part in parts))
 
 
 def stream_export_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,9 @@ def test_staging_stream_restart_late_and_repeated_files(spark, scratch_dir):
         staging.collapse_export(staging.typed_export_lines(all_lines)), staging.current_staged_reservations(staged)
     )
     assert compare.diff(*compare.rows_of_spark(restarted.staging()), *compare.rows_of_spark(expected)) is None
+    # Each of the five files adds only the reservations that it carries.
+    written = spark.read.parquet(restarted.exported.path).groupBy("epoch").count().orderBy("epoch").collect()
+    assert [r["count"] for r in written] == [2, 1, 1, 2, 1]
 
 
 def test_market_stream_restart_counts_every_row_once(spark, scratch_dir, odd_dir):
