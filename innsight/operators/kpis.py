@@ -143,6 +143,31 @@ def region_performance(daily: DataFrame, dim_hotel: DataFrame) -> DataFrame:
                        "room_revenue", *_kpi_ratios())
 
 
+def kpis_by_level_monthly(daily: DataFrame, dim_hotel: DataFrame) -> DataFrame:
+    """Monthly KPIs of every hotel, region, country and the whole portfolio, in one table to drill down.
+
+    Days are summed once, per hotel and month; grouping sets then add these few
+    rows up at every level. Columns below a row's level are NULL, and so is a
+    country or region that is not known, which forms a group of its own.
+    """
+    place = ["country", "region", "hotel_id"]
+    hotels = _kpi_sums(
+        daily.join(dim_hotel.select(*place), "hotel_id", "left"), [*place, month_start("stay_date").alias("month")]
+    )
+    levels = {"hotel": place, "region": place[:2], "country": place[:1], "portfolio": []}
+    columns = [F.col(c) for c in [*place, "month"]]
+    sums = hotels.groupingSets([[F.col(c) for c in [*kept, "month"]] for kept in levels.values()], *columns).agg(
+        F.grouping_id().alias("left_out"),
+        F.count(F.lit(1)).alias("hotels"),
+        *[F.sum(c).cast("long").alias(c) for c in ("available_units_sum", "room_nights_sold")],
+        F.sum("room_revenue").cast(MONEY).alias("room_revenue"),
+    )
+    # The grouping id has a bit for each column, the last one for the month: set where the column is summed over.
+    level = F.element_at(F.create_map(*[F.lit(x) for n, name in enumerate(levels) for x in (2 * (2**n - 1), name)]), F.col("left_out").cast("int"))
+    return sums.select(level.alias("level"), *place, "month", "hotels", "available_units_sum", "room_nights_sold",
+                       "room_revenue", *_kpi_ratios())
+
+
 def rolling_7day_kpis(daily: DataFrame) -> DataFrame:
     """Trailing seven-day KPIs per hotel and day; missing days are simply absent.
 

@@ -7,7 +7,7 @@ all aggregates are hash aggregates with map-side partial steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import month_start
@@ -179,3 +179,45 @@ def approx_market_price_quantiles(rates: DataFrame, accuracy: int = 10000) -> Da
         "hotel_id", "month", "observations",
         *[F.col("q")[i].cast(MONEY).alias(n) for i, n in enumerate(["p25_price", "p50_price", "p75_price"])],
     )
+
+
+def market_price_at_booking(nights: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each sold night's price beside the mean of the competitor prices known on the day it was booked.
+
+    Of each competitor, the lowest price of its last shop day up to the booking
+    counts. A shop day changes the sum of the known prices by a difference to
+    the competitor's previous shop, so running sums over the shops and the
+    bookings of a stay date give what was known at each booking, without
+    joining nights to earlier shops.
+    """
+    market = ["hotel_id", "stay_date"]
+    shops = rates.groupBy(*market, "competitor_name", "shopper_date").agg(F.min("price_amount").alias("price"))
+    previous = F.lag("price").over(Window.partitionBy(*market, "competitor_name").orderBy("shopper_date"))
+    changes = shops.where("shopper_date IS NOT NULL").select(
+        *market,
+        F.col("shopper_date").alias("day"),
+        F.lit(0).alias("is_night"),
+        (F.col("price") - F.coalesce(previous, F.lit(0))).alias("price_change"),
+        F.when(previous.isNull(), 1).otherwise(0).alias("new_competitor"),
+    )
+    sold = nights.where("is_cancelled = 0 AND booking_date IS NOT NULL").select(
+        *market,
+        F.col("booking_date").alias("day"),
+        F.lit(1).alias("is_night"),
+        "source_system",
+        "reservation_id",
+        F.col("night_revenue_per_unit").cast(MONEY).alias("own_price"),
+    )
+    so_far = Window.partitionBy(*market).orderBy("day", "is_night")
+    known = changes.unionByName(sold, allowMissingColumns=True).select(
+        "*",
+        F.sum("price_change").over(so_far).alias("prices"),
+        F.coalesce(F.sum("new_competitor").over(so_far), F.lit(0)).alias("competitors_count"),
+        F.max(F.when(F.col("is_night") == 0, F.col("day"))).over(so_far).alias("last_shop_date"),
+    )
+    market_price = ratio("prices", "competitors_count")
+    return known.where("is_night = 1").select(
+        "hotel_id", "source_system", "reservation_id", "stay_date", F.col("day").alias("booking_date"), "own_price",
+        "competitors_count", "last_shop_date", market_price.alias("market_price"),
+        (F.col("own_price") - market_price).cast(MONEY).alias("price_gap"),
+    )

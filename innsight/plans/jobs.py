@@ -12,7 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innsight.operators import capacity, dimensions, kpis, market, pace, pricing, production, reports, staging
+from innsight.operators import (
+    capacity,
+    demand,
+    dimensions,
+    guests,
+    kpis,
+    market,
+    pace,
+    pricing,
+    production,
+    reports,
+    rooms,
+    staging,
+)
 from innsight.plans.layers import DEFAULT_AS_OF_DATE, Layers
 from innsight.plans.refresh import warehouse_root
 from innsight.sources.store import TableStore
@@ -153,6 +166,11 @@ def rate_position_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.rate_position_daily(layers.daily_performance, layers.latest_competitor_rates)
 
 
+def market_price_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return market.market_price_at_booking(layers.fact_room_nights, layers.ingest_competitor_rates)
+
+
 def competitor_price_index_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.competitor_price_index_monthly(_layers(spark, data_dir).ingest_competitor_rates)
 
@@ -214,6 +232,11 @@ def region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.region_performance(layers.daily_performance, layers.build_dim_hotel)
 
 
+def kpis_by_level_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return kpis.kpis_by_level_monthly(layers.daily_performance, layers.build_dim_hotel)
+
+
 def rolling_7day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.rolling_7day_kpis(_layers(spark, data_dir).daily_performance)
 
@@ -389,6 +412,41 @@ def approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.approx_distinct_guests(_layers(spark, data_dir).fact_reservations)
 
 
+# Guests
+def distinct_guests_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests of the last 7, 30 and 365 days, from the summaries that become the warehouse's table ``guest_summaries``."""
+    summaries = _published(spark, guests.guests_per_arrival_day(_layers(spark, data_dir).fact_reservations), "guest_summaries")
+    return guests.distinct_guests(summaries)
+
+
+def match_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return guests.match_guests(_layers(spark, data_dir).input("web_bookings"))
+
+
+def returning_guests_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _layers(spark, data_dir).input("web_bookings")
+    return guests.returning_guests_monthly(events, guests.match_guests(events))
+
+
+# Demand and rooms
+def unconstrained_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.unconstrained_demand(_layers(spark, data_dir).daily_performance)
+
+
+def price_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return demand.price_response(layers.input("published_rates"), layers.fact_room_nights)
+
+
+def unusual_pickup_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.unusual_pickup_days(_layers(spark, data_dir).otb_segments)
+
+
+def assign_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    layers = _layers(spark, data_dir)
+    return rooms.assign_rooms(layers.fact_reservations, layers.build_dim_hotel, layers.input("room_outages"))
+
+
 # Stateful upkeep
 def nightly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from innsight.plans.refresh import nightly_full_refresh as run
@@ -437,3 +495,9 @@ def stream_otb_as_exported(spark: SparkSession, data_dir: str) -> DataFrame:
     from innsight.streaming.booking_history import stream_otb_as_exported as run
 
     return run(spark, data_dir)
+
+
+def stream_booking_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from innsight.streaming.alerts import stream_booking_alerts as run
+
+    return run(spark, data_dir)

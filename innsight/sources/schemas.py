@@ -86,6 +86,12 @@ PUBLISHED_RATES = _schema(("hotel_id", _L), ("stay_date", _D), ("published_at",
 ROOM_TYPE_MAP = _schema(("room_type_label", _S), ("room_type_code", _S))
 BOARD_MAP = _schema(("board_label", _S), ("board_code", _S))
 
+WEB_BOOKINGS = _schema(
+    ("event_id", _L), ("hotel_id", _L), ("booking_id", _L), ("action", _S), ("event_at", _TS), ("received_at", _TS),
+    ("checkin_date", _D), ("checkout_date", _D), ("rooms", _I), ("amount", _AMOUNT),
+    ("guest_name", _S), ("guest_email", _S), ("guest_phone", _S),
+)
+
 INPUT_SCHEMAS: dict[str, T.StructType] = {
     "pms_export_lines": PMS_EXPORT_LINES,
     "staged_reservations": STAGED_RESERVATIONS,
@@ -98,4 +104,5 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "published_rates": PUBLISHED_RATES,
     "room_type_map": ROOM_TYPE_MAP,
     "board_map": BOARD_MAP,
+    "web_bookings": WEB_BOOKINGS,
 }

@@ -52,6 +52,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialized(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to the shared work folder and read it back, which cuts its lineage."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class _Fs:
     """Thin access to Hadoop's FileSystem for small metadata files."""
 

@@ -13,7 +13,7 @@ import duckdb
 INPUT_TABLES = [
     "pms_export_lines", "staged_reservations", "competitor_rates", "hotel_master",
     "inventory_daily", "channel_map", "segment_map",
-    "room_outages", "published_rates", "room_type_map", "board_map",
+    "room_outages", "published_rates", "room_type_map", "board_map", "web_bookings",
 ]
 
 

@@ -10,6 +10,7 @@ from builders import export_rows, land, second_pms, three_day_exports
 from innsight.functions.dates import utc_day
 from innsight.operators import facts, market, staging
 from innsight.sources.readers import read_table
+from innsight.streaming.alerts import BookingAlertStream, hourly_bookings, in_time, with_hour
 from innsight.streaming.booking_history import BookingHistoryStream
 from innsight.streaming.market import MarketStream
 from innsight.streaming.sources import stream_table
@@ -131,3 +132,22 @@ def test_lines_of_one_export_in_two_files_of_a_folder(spark, scratch_dir):
     assert compare.diff(*compare.rows_of_spark(current.staging()), *compare.rows_of_spark(expected)) is None
     names, got = compare.rows_of_spark(history.history())
     assert compare.diff(names, got, names, [tuple(compare._norm(v) for v in r) for r in brute_force_history(spark, lines)]) is None
+
+
+def test_alerts_do_not_depend_on_how_events_are_cut(spark, scratch_dir, odd_dir):
+    events = read_table(spark, odd_dir, "web_bookings")
+    bounds = events.selectExpr("percentile_approx(unix_micros(received_at), array(0.4, 0.7)) b").first().b
+    at = F.unix_micros("received_at")
+    parts = [events.where(at < bounds[0]), events.where((at >= bounds[0]) & (at < bounds[1])), events.where(at >= bounds[1])]
+    landing, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    for number, part in enumerate(parts):
+        land(part, landing, f"web_bookings-0{number}.parquet", scratch_dir)
+        if number != 1:  # the second part waits for the restart
+            job = BookingAlertStream(spark, state)
+            job.run(stream_table(spark, landing, "web_bookings", max_files_per_trigger=1))
+    hours = with_hour(events)
+    expected = hourly_bookings(hours.where(in_time()), 10)
+    assert compare.diff(*compare.rows_of_spark(job.alerts()), *compare.rows_of_spark(expected)) is None
+    late = hours.where(~in_time()).distinct()
+    assert late.count() > 0
+    assert compare.diff(*compare.rows_of_spark(job.late_events()), *compare.rows_of_spark(late)) is None
