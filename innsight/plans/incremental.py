@@ -3,20 +3,24 @@
 A batch is everything that landed on one UTC day: the export lines whose
 ``exported_at`` and the second-PMS rows whose ``updated_at`` fall on it. Every
 batch adds its version of each reservation it carries, and the nights of that
-version; what is stored is never rewritten, so a merge costs the size of the
-batch. The current tables are the latest version of each reservation and that
-version's nights, after the last batch or any earlier one.
+version; what is stored is never rewritten. The current tables are the latest
+version of each reservation and that version's nights, after the last batch or
+any earlier one.
 
 Safety: a run writes versions and nights under its own id, then one ledger row per
-day. Only what the ledger names is read, so a stop part-way leaves nothing
-behind that counts, and a rerun skips the days already there. Days that are
-pending together are merged in one job.
+day with a fingerprint of the files and changes that the day had. Only what the
+ledger names is read, so a stop part-way leaves nothing behind that counts. A
+rerun skips the days already there, but merges a day again when a late file or
+change has given it another fingerprint. The fingerprints need only the columns that
+name files and changes; the merge itself reads just the time ranges of its days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +42,22 @@ def _empty_versions(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], T.StructType(STAGING.fields + [T.StructField("version_ts", T.TimestampType(), True)]))
 
 
+def within_days(timestamp: str, days: list[dt.date]) -> F.Column:
+    """Whether a timestamp lies on one of the UTC ``days``, as one plain range for each run of days, which scans can use."""
+    ranges: list[list[dt.date]] = []
+    for day in sorted(days):
+        if ranges and ranges[-1][1] == day:
+            ranges[-1][1] = day + dt.timedelta(days=1)
+        else:
+            ranges.append([day, day + dt.timedelta(days=1)])
+
+    def midnight(day: dt.date) -> F.Column:
+        return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+    inside = [(F.col(timestamp) >= midnight(first)) & (F.col(timestamp) < midnight(end)) for first, end in ranges]
+    return reduce(lambda a, b: a | b, inside, F.lit(False))
+
+
 class StagingIncrement:
     """Staging and room nights kept current under ``state_root``."""
 
@@ -76,39 +96,50 @@ class StagingIncrement:
             *[c for c in self.spark.read.parquet(f"{self.root}/{NIGHTS}").columns if c not in ("version_ts", "batch_day", "run")]
         )
 
-    def applied_days(self) -> set[dt.date]:
+    def applied_days(self) -> dict[dt.date, str]:
+        """Days in the ledger and the fingerprint that each had when it was last merged."""
         if not path_exists(self.spark, f"{self.root}/{LEDGER}"):
-            return set()
-        return {r.batch_day for r in self.spark.read.parquet(f"{self.root}/{LEDGER}").select("batch_day").distinct().collect()}
+            return {}
+        last = self.spark.read.parquet(f"{self.root}/{LEDGER}").groupBy("batch_day").agg(F.max_by("fingerprint", "run").alias("fingerprint"))
+        return {r.batch_day: r.fingerprint for r in last.collect()}
 
     @staticmethod
-    def batch_days(lines: DataFrame, staged: DataFrame) -> set[dt.date]:
-        """Days that have a batch (one small row per day reaches the Spark driver)."""
-        days = lines.select(utc_day("exported_at").alias("d")).union(staged.select(utc_day("updated_at").alias("d")))
-        return {r.d for r in days.where("d IS NOT NULL").distinct().collect()}
-
-    def apply(self, lines: DataFrame, staged: DataFrame, days: list[dt.date], with_nights: bool = True) -> None:
+    def batch_days(lines: DataFrame, staged: DataFrame) -> dict[dt.date, str]:
+        """Days that have a batch and a fingerprint of each (one small row per day reaches the Spark driver).
+
+        The fingerprint depends on which export files and which changes of the
+        second PMS a day has, but not on their order or on repeats.
+        """
+        files = lines.select(utc_day("exported_at").alias("d"), F.xxhash64("export_file").alias("item"))
+        changes = staged.select(utc_day("updated_at").alias("d"), F.xxhash64(*KEYS, "updated_at").alias("item"))
+        items = files.union(changes).where("d IS NOT NULL").distinct().groupBy("d")
+        days = items.agg(F.concat_ws("-", F.count(F.lit(1)), F.bit_xor("item")).alias("fingerprint"))
+        return {r.d: r.fingerprint for r in days.collect()}
+
+    def apply(
+        self, lines: DataFrame, staged: DataFrame, days: list[dt.date], with_nights: bool = True, fingerprints: dict[dt.date, str] | None = None
+    ) -> None:
         """Add the batches of ``days``, each with the last version of every reservation in it."""
-        run = uuid.uuid4().hex
+        run = f"{time.time_ns():020d}-{uuid.uuid4().hex}"  # the last run of a day counts
+        lines, staged = lines.where(within_days("exported_at", days)), staged.where(within_days("updated_at", days))
+        fingerprints = fingerprints or self.batch_days(lines, staged)
         typed = staging.typed_export_lines(lines).withColumn("batch_day", utc_day("exported_at"))
-        exported = staging.collapse_export(
-            typed.where(F.col("batch_day").isin(days)), self.export_source, keep_version=True, extra_keys=["batch_day"]
-        )
-        rows = staged.withColumn("batch_day", utc_day("updated_at")).where(F.col("batch_day").isin(days))
+        exported = staging.collapse_export(typed, self.export_source, keep_version=True, extra_keys=["batch_day"])
+        rows = staged.withColumn("batch_day", utc_day("updated_at"))
         second = staging.current_staged_reservations(rows, keep_version=True, extra_keys=["batch_day"])
         self._append(exported.unionByName(second), VERSIONS, run)
         if with_nights:
             added = self.spark.read.parquet(f"{self.root}/{VERSIONS}").where(F.col("run") == run)
             self._append(facts.nights_of_versions(added.select(*STAGING_COLUMNS, "version_ts")), NIGHTS, run)
-        ledger = self.spark.createDataFrame([(day, run) for day in days], "batch_day date, run string")
+        ledger = self.spark.createDataFrame([(day, run, fingerprints.get(day)) for day in days], "batch_day date, run string, fingerprint string")
         ledger.coalesce(1).write.mode("append").parquet(f"{self.root}/{LEDGER}")
 
     def run(self, lines: DataFrame, staged: DataFrame, until: dt.date | None = None, with_nights: bool = True) -> list[dt.date]:
-        """Apply every pending day, up to ``until`` if given, and return those days."""
-        pending = sorted(self.batch_days(lines, staged) - self.applied_days())
-        pending = [day for day in pending if until is None or day <= until]
+        """Apply every new or changed day, up to ``until`` if given, and return those days."""
+        found, applied = self.batch_days(lines, staged), self.applied_days()
+        pending = [day for day in sorted(found) if found[day] != applied.get(day) and (until is None or day <= until)]
         if pending:
-            self.apply(lines, staged, pending, with_nights)
+            self.apply(lines, staged, pending, with_nights, found)
         return pending
 
 
@@ -161,6 +192,11 @@ class ExportFileLoader:
         self.store.append(rows, self.HISTORY)
         self.store.append(new_lines.select("export_file").distinct(), self.LOADED)
 
+    def current(self) -> DataFrame:
+        """The latest stored version of each reservation."""
+        values = [F.max_by(c, "exported_at").alias(c) for c in STAGING_COLUMNS if c not in KEYS]
+        return self.store.read(self.HISTORY).groupBy(*KEYS).agg(*values).select(*STAGING_COLUMNS)
+
     def history(self) -> DataFrame:
         """One row per export file and reservation in it."""
         return self.store.read(self.HISTORY).dropDuplicates(["export_file", "hotel_id", "reservation_id"])
@@ -171,3 +207,17 @@ def append_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = ExportFileLoader(spark, new_run_dir(spark, "export-history"))
     loader.load(read_table(spark, data_dir, "pms_export_lines"))
     return loader.history()
+
+
+def load_pms_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each exported reservation, after appending every landed file to an empty staging history."""
+    loader = ExportFileLoader(spark, new_run_dir(spark, "pms-export"))
+    loader.load(read_table(spark, data_dir, "pms_export_lines"))
+    return loader.current()
+
+
+def ingest_staged_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each reservation of the second PMS, appended to an empty staging table."""
+    store = TableStore(spark, new_run_dir(spark, "second-pms"))
+    store.append(staging.current_staged_reservations(read_table(spark, data_dir, "staged_reservations")), "stg_reservations")
+    return store.read("stg_reservations")

@@ -1,9 +1,10 @@
 """Runnable jobs: one function per published result, each ``(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds the input tables as ``<name>.parquet``. Each job builds only
-the layers it needs (see ``Layers``) and returns a lazy DataFrame; the caller
-decides whether to write, count or collect it. Jobs that reject rows also
-store those in the warehouse, for the people who correct them. Business parameters (as-of
+the layers it needs (see ``Layers``). Reports are lazy DataFrames; the caller
+decides whether to write, count or collect them. Jobs named like a layer replace the
+warehouse's table of that name and return it as stored, and those that reject rows
+also store these, for the people who correct them. Business parameters (as-of
 dates, horizons, sources) take their documented defaults here; call the
 operators directly to vary them.
 """
@@ -44,21 +45,30 @@ def _published(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return store.read(name)
 
 
+def _stored_layer(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Rebuild one layer and replace the warehouse's table of that name."""
+    return _published(spark, getattr(_layers(spark, data_dir), name), name)
+
+
 # Staging and export audits
 def export_lines_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _layers(spark, data_dir).export_lines_typed
 
 
 def load_pms_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).load_pms_export
+    from innsight.plans.incremental import load_pms_export as run
+
+    return run(spark, data_dir)
 
 
 def ingest_staged_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).ingest_staged_reservations
+    from innsight.plans.incremental import ingest_staged_reservations as run
+
+    return run(spark, data_dir)
 
 
 def stg_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).stg_reservations
+    return _stored_layer(spark, data_dir, "stg_reservations")
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +95,19 @@ def export_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Facts and pace
 def fact_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).fact_reservations
+    return _stored_layer(spark, data_dir, "fact_reservations")
 
 
 def fact_room_nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).fact_room_nights
+    return _stored_layer(spark, data_dir, "fact_room_nights")
 
 
 def fact_otb_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).fact_otb_snapshots
+    return _stored_layer(spark, data_dir, "fact_otb_snapshots")
 
 
 def pickup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).pickup_daily
+    return _stored_layer(spark, data_dir, "pickup_daily")
 
 
 def pickup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,11 +146,11 @@ def pace_vs_same_time_last_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 # Market
 def ingest_competitor_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).ingest_competitor_rates
+    return _stored_layer(spark, data_dir, "ingest_competitor_rates")
 
 
 def market_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).market_daily
+    return _stored_layer(spark, data_dir, "market_daily")
 
 
 def market_daily_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +218,11 @@ def inventory_outage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).daily_performance
+    return _stored_layer(spark, data_dir, "daily_performance")
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).executive_summary
+    return _stored_layer(spark, data_dir, "executive_summary")
 
 
 def monthly_hotel_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,24 +284,24 @@ def hotel_master_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).dim_market
+    return _stored_layer(spark, data_dir, "dim_market")
 
 
 def dim_rate_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).dim_rate_plan
+    return _stored_layer(spark, data_dir, "dim_rate_plan")
 
 
 # Pricing
 def pricing_market_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).pricing_market_rules
+    return _stored_layer(spark, data_dir, "pricing_market_rules")
 
 
 def pricing_demand_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).pricing_demand_score
+    return _stored_layer(spark, data_dir, "pricing_demand_score")
 
 
 def pricing_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _layers(spark, data_dir).pricing_dashboard
+    return _stored_layer(spark, data_dir, "pricing_dashboard")
 
 
 def pricing_engine_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

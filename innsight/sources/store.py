@@ -193,6 +193,13 @@ class TableStore:
         self._prune(name)
         return version
 
+    def create(self, df: DataFrame, name: str) -> bool:
+        """Store ``df`` as table ``name`` unless there is one already; whether it was stored."""
+        if self.exists(name):
+            return False
+        self.publish(df, name)
+        return True
+
     def _prune(self, name: str) -> None:
         """Remove versions this process published that are now two or more versions old."""
         pointers = self._pointers(name)

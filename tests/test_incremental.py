@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import compare
-from builders import second_pms, three_day_exports
+from builders import export_rows, second_pms, three_day_exports
 from innsight.functions.dates import utc_day
 from innsight.operators import facts, staging
 from innsight.plans.incremental import ExportFileLoader, StagingIncrement
@@ -62,6 +62,21 @@ def test_stop_part_way_and_repeated_batches_change_nothing(spark, scratch_dir, i
     assert_same(resumed.room_nights(), nights_of(full_rebuild(lines, staged)))
 
 
+def test_late_files_and_changes_of_merged_days_are_merged(spark, scratch_dir, inputs):
+    lines, staged = inputs
+    early = staged.where("reservation_id != 'S2'")
+    inc = StagingIncrement(spark, scratch_dir)
+    assert len(inc.run(lines, early)) == 3
+    late = export_rows(spark, [{  # a made-up file of 2 March that lands after the batch of 3 March
+        "code": "R9", "status": "ok", "created": "01/03/2025 09:00", "date_from": "10/03/2025", "date_to": "12/03/2025", "nights": "2",
+        "row_type": "ROOM", "price": "70,00", "export_file": "late", "exported_at": dt.datetime(2025, 3, 2, 4, tzinfo=UTC),
+    }])
+    lines = lines.union(late)
+    assert inc.run(lines, staged) == [dt.date(2025, 3, 2)] and inc.run(lines.union(late), staged) == []
+    assert_same(inc.staging(), full_rebuild(lines, staged))
+    assert_same(inc.room_nights(), nights_of(full_rebuild(lines, staged)))
+
+
 def test_export_files_load_once_and_append(spark, scratch_dir):
     lines = three_day_exports(spark)
     loader = ExportFileLoader(spark, scratch_dir)
@@ -71,6 +86,7 @@ def test_export_files_load_once_and_append(spark, scratch_dir):
     loader.load(lines)
     assert loader.store.read(ExportFileLoader.HISTORY).count() == 4  # R1, R2 from f1; R1 from f2; R1 from f3
     assert loader.loaded_files().count() == 3
+    assert_same(loader.current(), staging.collapse_export(staging.typed_export_lines(lines)))
     for file in ("f1", "f2", "f3"):
         expected = staging.collapse_export(staging.typed_export_lines(lines.where(F.col("export_file") == file)))
         assert_same(loader.history().where(F.col("export_file") == file).drop("export_file", "exported_at"), expected)

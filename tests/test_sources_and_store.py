@@ -7,6 +7,7 @@ import pytest
 from builders import export_rows
 from innsight.operators import staging
 from innsight.plans import jobs
+from innsight.plans.layers import Layers
 from innsight.plans.refresh import warehouse_root
 from innsight.sources.readers import read_export_csv, read_pms_export_csv
 from innsight.sources.schemas import EXPORT_CSV_HEADERS
@@ -26,6 +27,21 @@ def test_publish_replaces_atomically_and_keeps_previous(spark, scratch_dir):
     assert store.read("t").count() == 7
 
 
+def test_create_stores_a_table_once(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    assert store.create(spark.range(3), "t") and not store.create(spark.range(5), "t")
+    assert store.read("t").count() == 3
+
+
+@pytest.mark.parametrize("name", ["fact_reservations", "market_daily", "dim_rate_plan", "pricing_dashboard"])
+def test_layers_are_stored_and_replaced_in_full(spark, small_dir, odd_dir, name):
+    for folder in (odd_dir, small_dir):
+        found = getattr(jobs, name)(spark, folder)
+        stored = TableStore(spark, warehouse_root(spark)).read(name)
+        assert compare.diff(*compare.rows_of_spark(stored), *compare.rows_of_spark(getattr(Layers(spark, folder), name))) is None
+        assert found.count() == stored.count() > 0
+
+
 def test_markers(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.mark("ledger", "2025-01-01")
