@@ -1,8 +1,9 @@
 """Benchmark decontamination: find documents that hold a test item, whole or edited.
 
-Each place where a document shares a word n-gram with an item is compared with
-the item by Smith-Waterman alignment of words, which scores copies with words
-changed, added or left out. Places with too few of the item's words to reach the
+An item's rare word n-grams are its seeds; phrases that much of the corpus has are
+left out as far as an edited copy can spare them. Each place where a document
+shares a seed with an item is compared with the item by Smith-Waterman alignment
+of words, which scores copies with words changed, added or left out. Places with too few of the item's words to reach the
 threshold are passed over, as their alignment could not reach it either.
 Case and punctuation are ignored throughout.
 """
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.llm.tables import stored, utf8
@@ -26,6 +27,8 @@ BITMAP_BUCKET = 1 << 15
 # Shared n-grams that put the item's start within so many words of each other stand for one place.
 NEAR = 8
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
+# An n-gram is common if the corpus has it so many times as often as the middle one of its item.
+COMMON = 16
 
 
 def _item_ngrams(n: int):
@@ -80,6 +83,26 @@ def _bitmap(grams: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def rare_seeds(grams: DataFrame, hits: DataFrame, n: int, threshold: float) -> DataFrame:
+    """The n-grams of each item without the common ones that a copy can spare.
+
+    A copy that reaches the threshold has a limited number of changed words, each
+    of which breaks ``n`` n-grams. Of those that are always left, all but one can
+    be common ones, so as many of the item's commonest may be left out.
+    """
+    item = Window.partitionBy("item_id", "item_key")
+    counted = grams.join(hits.groupBy("gram").agg(F.count("*").alias("places")), "gram", "left").fillna(0, "places")
+    size = F.count("*").over(item)
+    changed = F.floor((size + n - 1) * ((1 - threshold) * MATCH / (MATCH - MISMATCH)))
+    ranked = counted.select(
+        "*",
+        (size - changed * n - 1).alias("spare"),
+        F.row_number().over(item.orderBy(F.desc("places"), "gram", "item_word")).alias("place"),
+        F.greatest(F.percentile("places", F.lit(0.5)).over(item), F.lit(1.0)).alias("middle"),
+    )
+    return ranked.where((F.col("place") > F.col("spare")) | (F.col("places") <= F.col("middle") * COMMON)).select(*grams.columns)
+
+
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smith-Waterman score of an item against each row of ``windows``, and where the best alignment ends.
 
@@ -169,7 +192,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, n: int = 3, thresho
     )
     begins = F.col("doc_word") - F.col("item_word")
     places = (
-        hits.join(grams, "gram")
+        hits.join(rare_seeds(grams, hits, n, threshold), "gram")
         .select("doc_id", "item_id", "item_key", begins.alias("begins"), F.floor(begins / NEAR).alias("near"))
         .groupBy("doc_id", "item_id", "item_key", "near")
         .agg(F.min("begins").alias("begins"))

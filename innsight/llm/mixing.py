@@ -1,12 +1,12 @@
 """Mix sources to target weights by entropy balancing.
 
 Among all document rates that give each source its target of words, entropy
-balancing takes those closest to 1 (in relative entropy, word by word). They
-have the form exp(sum of multipliers), one multiplier for each value of each
-margin, a margin being a column with targets such as the source. Newton steps on
-the convex dual find the multipliers. Documents with the same margin values
-share a rate, so the steps run on one row per combination of values. The rates
-are then rounded into whole copies.
+balancing takes those closest to 1 (in relative entropy, document by document).
+They have the form exp(multiplier * size), up to the most copies allowed, with a
+multiplier for each value of each margin, a margin being a column with targets
+such as the source. Newton steps on the convex dual find the multipliers.
+Documents of one size with the same margin values share a rate, so the steps run on
+one row per combination. The rates are then rounded into whole copies.
 """
 
 from __future__ import annotations
@@ -49,30 +49,40 @@ def share_targets(sources: DataFrame, weights: list[float], total: float, most:
     )
 
 
-def entropy_balance(cells: DataFrame, targets: dict[str, str], tolerance: float = 1e-6, rounds: int = 100) -> DataFrame:
-    """Add the ``rate`` that gives every margin its target.
+def entropy_balance(
+    cells: DataFrame, targets: dict[str, str], size: str | None = None, most: float = float("inf"), tolerance: float = 1e-6, rounds: int = 12
+) -> DataFrame:
+    """Add the ``rate``, at most ``most``, that gives every margin its target.
 
-    ``cells`` has ``words`` per combination of margin values; ``targets`` names,
-    for each margin column, the column with the target of its value. A value with
-    target 0 gets rate 0. Targets of different margins must have the same total.
+    ``cells`` has ``words`` per combination of margin values and of the ``size`` of
+    the documents behind them; without ``size``, words are rated one by one.
+    ``targets`` names, for each margin column, the column with the target of its
+    value. A value with target 0 gets rate 0. Targets of different margins must
+    have the same total.
     """
+    tilt = F.lit(1.0) if size is None else F.col(size).cast("double")
+    rate = F.least(F.exp(F.least("log_rate", F.lit(100.0))), F.lit(float(most)))
     fitted = cells.withColumn("log_rate", F.lit(0.0)).withColumn("error", F.lit(None).cast("double"))
     for _ in range(rounds):
         for _ in range(4):
             worst = F.lit(0.0)
             for margin, target in targets.items():
-                now = F.sum(F.col("words") * F.exp("log_rate")).over(Window.partitionBy(margin))
-                fitted = fitted.withColumn("gap", F.when(F.col("words") > 0, F.col(target) / now - 1).otherwise(0.0))
-                worst = F.greatest(worst, F.abs("gap"))
-                # Gradient over curvature, in steps that cannot overshoot far.
-                fitted = fitted.withColumn("error", worst).withColumn("log_rate", F.col("log_rate") + F.least("gap", F.lit(1.0)))
+                same = Window.partitionBy(margin)
+                fitted = fitted.withColumn("now", F.sum(F.col("words") * rate).over(same)).withColumn(
+                    "slope", F.sum(F.when(rate < most, F.col("words") * tilt * rate).otherwise(0.0)).over(same)
+                )
+                # A Newton step on the logarithm of the sum, which is nearly straight; none where all have the most copies.
+                moving = (F.col("slope") > 0) & (F.col(target) > 0)
+                step = F.when(moving, F.ln(F.col(target) / F.col("now")) * F.col("now") / F.col("slope")).otherwise(0.0)
+                gap = F.when(moving, F.abs(F.col(target) / F.col("now") - 1)).otherwise(0.0)
+                fitted = fitted.withColumn("error", F.greatest(worst, gap)).withColumn("log_rate", F.col("log_rate") + step * tilt)
                 worst = F.col("error")
         fitted = stored(fitted, "mixing-rates")
-        error = fitted.where(" AND ".join(f"`{t}` > 0" for t in targets.values())).agg(F.max("error")).first()[0]
+        error = fitted.agg(F.max("error")).first()[0]
         if error is None or error <= tolerance:
             break
     empty = " OR ".join(f"`{t}` = 0" for t in targets.values())
-    return fitted.withColumn("rate", F.when(F.expr(empty), 0.0).otherwise(F.exp("log_rate"))).drop("log_rate", "error", "gap")
+    return fitted.withColumn("rate", F.when(F.expr(empty), 0.0).otherwise(rate)).drop("log_rate", "error", "now", "slope")
 
 
 def round_to_copies(rated: DataFrame) -> DataFrame:
@@ -129,11 +139,14 @@ def mix_sources(
     """
     sized = documents.select("doc_id", F.struct("source", count_words().alias("size")).alias("d"))
     sized = stored(sized.groupBy("doc_id").agg(F.min("d").alias("d")).select("doc_id", "d.source", "d.size"), "sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cells = share_targets(sources, list(weights), total, most).withColumn("words", F.col("source_size"))
-    rates = entropy_balance(cells, {"source": "target"}).drop("words")
-    rated = sized.alias("d").join(rates.alias("r"), F.expr("d.source <=> r.source"))
-    rated = rated.select("d.*", "r.source_size", "r.target", F.least("r.rate", F.lit(float(most))).alias("rate"))
+    cells = stored(sized.groupBy("source", "size").agg((F.count("*") * F.col("size")).alias("words")), "sizes-by-source")
+    targets = share_targets(cells.groupBy("source").agg(F.sum("words").alias("source_size")), list(weights), total, most)
+    cells = cells.alias("c").join(targets.alias("t"), F.expr("c.source <=> t.source")).select("c.*", "t.source_size", "t.target")
+    full = F.col("target") >= F.col("source_size") * F.lit(float(most) * (1 - 1e-9))  # every document has to be taken most often
+    open_cells = entropy_balance(cells.where(~full), {"source": "target"}, "size", most)
+    rates = open_cells.unionByName(cells.where(full).withColumn("rate", F.lit(float(most)))).drop("words")
+    rated = sized.alias("d").join(rates.alias("r"), F.expr("d.source <=> r.source AND d.size = r.size"))
+    rated = rated.select("d.*", "r.source_size", "r.target", "r.rate")
     return round_to_copies(rated)
 
 

@@ -53,6 +53,33 @@ def test_finds_heavily_edited_copies_beside_exact_ones(spark):
     assert rows(found, "doc_id", "item_id") == [(0, 0), (1, 1), (2, 1), (3, 1), (4, 2)]
 
 
+def test_common_phrases_are_no_seeds(spark, monkeypatch):
+    items = [f"{invented(s, 20, 5000)} once upon a time {invented(s + 50, 16, 5000)}" for s in range(2)]
+    texts = [f"{invented(s, 30, 5000)} once upon a time {invented(s + 500, 30, 5000)}" for s in range(100, 400)]
+    texts += [f"{texts[0]} {edited(items[0], 4)}", f"{items[1]} {texts[1]}"]
+    places, seeds = [], decontamination.rare_seeds
+
+    def watched(grams, hits, *settings):
+        places.append((hits.join(grams, "gram").count(), hits.join(seeds(grams, hits, *settings), "gram").count()))
+        return seeds(grams, hits, *settings)
+
+    monkeypatch.setattr(decontamination, "rare_seeds", watched)
+    found = decontamination.contaminated(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert rows(found, "doc_id", "item_id") == [(300, 0), (301, 1)]
+    assert places[0][0] > 1200 and places[0][1] < 60
+
+
+def test_a_small_corpus_agrees_with_aligning_every_pair(spark):
+    items = [invented(s, 24, 300) for s in range(8)]
+    copies = [edited(items[s % 8], 3 + s % 6) for s in range(24)]
+    texts = [f"{invented(s + 100, 20, 300)} {copy} {invented(s + 200, 20, 300)}" for s, copy in enumerate(copies)]
+    expected = {
+        (d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if plain_alignment(item.split(" "), text.split(" ")) >= 0.6 * 24
+    }
+    found = decontamination.contaminated(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and 10 < len(expected) < 24
+
+
 def test_case_and_punctuation_of_any_script_are_ignored(spark):
     item = "Où était l'été à Besançon — «Straße» über Ñandú, Δελφός ΟΔΟΣ и Москва зимой “naïve” élan"
     bare = "où était l été à besançon strasse über ñandú δελφός οδος и москва зимой naïve élan"

@@ -1,5 +1,7 @@
 """URL verdicts, shard placement and source mixing."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 from texts import ODD_TEXTS, WORD, documents, invented, rows, with_clashing_columns
@@ -72,6 +74,26 @@ def plain_targets(sizes, weights, total, most):
     return result
 
 
+def tilted_rates(sizes, target, most):
+    """Rates exp(m * size), at most ``most``, that add up to the target; halves the range of m again and again."""
+    low, high = -50.0, 50.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        rates = [min(most, math.exp(min(middle * size, 50))) for size in sizes]
+        low, high = (middle, high) if sum(r * s for r, s in zip(rates, sizes)) < target else (low, middle)
+    return rates
+
+
+def test_rates_depend_on_size_and_agree_with_a_plain_solver(spark):
+    texts = [(i, invented(i, 3 + i * i % 400), "abc"[i % 7 % 3]) for i in range(400)]
+    found = mixing.mix_sources(spark.createDataFrame(texts, "doc_id long, text string, source string"), weights=(3, 1, 1), total=1.2).collect()
+    for source in "abc":
+        mine = [r for r in found if r.source == source]
+        assert [r.rate for r in mine] == pytest.approx(tilted_rates([r.size for r in mine], mine[0].target, 2), rel=1e-3, abs=1e-6)
+        assert abs(sum(r.copies * r.size for r in mine) - mine[0].target) <= 5
+    assert len({round(r.rate, 3) for r in found}) > 50
+
+
 def test_mix_meets_its_targets(spark):
     texts = [(i, invented(i, 5 + i * 7 % 90), f"s{i % 40 % 7}" if i % 11 else None) for i in range(900)]
     texts += [(900 + i, text, "odd") for i, text in enumerate(ODD_TEXTS)]
