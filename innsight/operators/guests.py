@@ -54,10 +54,15 @@ def near_spellings(names: DataFrame) -> DataFrame:
     one = without_one(F.col("name"))
     two = F.flatten(F.transform(one, lambda rest: F.transform(without_one(rest), lambda x: F.xxhash64(x))))
     left = F.concat(F.array(F.xxhash64("name")), F.transform(one, lambda x: F.xxhash64(x)), two)
-    listed = names.select("contact", "node", "name", F.explode(F.array_distinct(left)).alias("rest"))
-    other = listed.select("contact", F.col("node").alias("b"), F.col("name").alias("other_name"), "rest")
-    met = listed.join(other, ["contact", "rest"]).where("node < b").select("node", "b", "name", "other_name").distinct()
-    return met.where(F.levenshtein("name", "other_name", 2) >= 0).select(F.col("node").alias("a"), "b")
+    # A name has over a hundred rests, which Spark's size estimates leave out. So the number of tasks is
+    # fixed before they are listed, and the hint keeps them from being broadcast.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = names.repartition(tasks, "node").select(F.xxhash64("contact").alias("contact"), F.explode(F.array_distinct(left)).alias("rest"), "node")
+    met = listed.hint("merge").join(listed.withColumnRenamed("node", "b"), ["contact", "rest"]).where("node < b").select(F.col("node").alias("a"), "b").distinct()
+    # A node is one booking, so it has one name, whichever contacts it is listed under.
+    spelled = names.select("node", "name").distinct()
+    both = met.join(spelled.toDF("a", "name"), "a").join(spelled.toDF("b", "other_name"), "b")
+    return both.where(F.levenshtein("name", "other_name", 2) >= 0).select("a", "b")
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from innsight.operators import guests
 from innsight.plans import jobs
 from innsight.sources.readers import read_table
 from innsight.sources.schemas import WEB_BOOKINGS
+from innsight.sources.store import materialized
 
 
 def edits(a, b):
@@ -105,6 +106,14 @@ def test_spellings_of_one_guest_are_joined_and_others_are_not(spark):
     assert guests.match_guests(table.limit(0)).count() == 0
 
 
+def test_what_is_left_of_names_is_never_broadcast(spark):
+    names = [("agent", i, f"Guest {i}") for i in (1, 2, 30)]
+    stored = materialized(spark.createDataFrame(names, "contact string, node long, name string"), "names")
+    pairs = guests.near_spellings(stored)
+    assert re.search(r"SortMergeJoin \[contact#\w+, rest#\w+\]", pairs._jdf.queryExecution().executedPlan().toString())
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2), (1, 30), (2, 30)]
+
+
 def test_long_chains_form_one_group(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 40)] + [(100, 101), (200, 200)], "a long, b long")
     found = {r.id: r.group_id for r in guests.connected_groups(edges).collect()}
