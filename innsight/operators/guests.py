@@ -69,15 +69,16 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """``group_id``, the smallest id that is reached from each ``id`` over ``edges`` (a, b).
 
     Every id takes the smallest label around it and then its label's own label, so
-    labels travel twice as far in each turn.
+    labels travel twice as far in each turn. Both tables grow with the input, so
+    neither is broadcast.
     """
     both = materialized(edges.union(edges.select("b", "a")).distinct(), "edges")
     labels = materialized(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("id")).alias("group_id")), "labels")
     while True:
-        around = both.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("group_id").alias("lowest"))
-        lower = labels.join(around, F.col("id") == F.col("a")).select("id", "group_id", F.least("group_id", "lowest").alias("lower"))
+        around = both.hint("merge").join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("group_id").alias("lowest"))
+        lower = labels.hint("merge").join(around, F.col("id") == F.col("a")).select("id", "group_id", F.least("group_id", "lowest").alias("lower"))
         ahead = labels.select(F.col("id").alias("lower"), F.col("group_id").alias("next"))
-        moved = materialized(lower.join(ahead, "lower").select("id", F.least("lower", "next").alias("now"), "group_id"), "labels")
+        moved = materialized(lower.hint("merge").join(ahead, "lower").select("id", F.least("lower", "next").alias("now"), "group_id"), "labels")
         labels = moved.select("id", F.col("now").alias("group_id"))
         if moved.where("now != group_id").isEmpty():
             return labels
