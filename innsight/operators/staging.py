@@ -108,30 +108,12 @@ HEADER_FIELDS = [
 ]
 
 
-def collapse_export(
-    typed: DataFrame,
-    source_system: str = DEFAULT_EXPORT_SOURCE,
-    keep_version: bool = False,
-    extra_keys: list[str] | None = None,
-) -> DataFrame:
-    """Collapse typed export lines to one staging row per (hotel, reservation).
-
-    Identical lines count once, blank ids are dropped and only the lines of the
-    reservation's latest export are used. Header fields are the maximum over
-    those lines (strings in binary order); rooms, guests and room revenue come
-    from ``ROOM`` lines; tax, extras and total sum their own line types.
-    With ``keep_version`` the export time of the chosen version is kept as
-    ``version_ts``. ``extra_keys`` (columns of ``typed``) split the collapse
-    further, e.g. by export day to get each day's last version.
+def export_versions(typed: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """One row per exported version (``version_ts``) of each reservation, and per ``extra_keys`` if given.
 
-    Plan: one exchange by (hotel, reservation). Each version (export time) is
-    aggregated once: maxima are insensitive to repeated lines, and the amounts
-    and counts are taken over the *set* of distinct line tuples, so landing a
-    file twice changes nothing without a separate de-duplication pass. Every
-    output column is its own aggregate, so a consumer that needs only a few of
-    them lets Catalyst prune the rest, down to the columns parsed and scanned.
-    The latest version per key is then picked with ``max_by`` over the version
-    rows.
+    One aggregate, which a stream can keep in its state too. Maxima are
+    insensitive to repeated lines, and the amounts and counts are taken over the
+    *set* of distinct line tuples, so landing a file twice changes nothing.
     """
     keys = ["hotel_id", "reservation_id", *(extra_keys or [])]
     lines = typed.where(~is_blank("reservation_id")).repartition("hotel_id", "reservation_id")
@@ -144,7 +126,7 @@ def collapse_export(
         _distinct_list("room_type_name").alias("room_type_name_list"),
         _distinct_list("room_name").alias("room_name_list"),
     )
-    versions = versions.select(
+    return versions.select(
         *keys,
         "version_ts",
         *HEADER_FIELDS,
@@ -160,6 +142,42 @@ def collapse_export(
         _sum_of(EXTRA, "price_amount", amount).alias("extras_amount"),
         _sum_of(TOTAL, "price_amount", amount).alias("total_amount"),
     )
+
+
+def collapse_export(
+    typed: DataFrame,
+    source_system: str = DEFAULT_EXPORT_SOURCE,
+    keep_version: bool = False,
+    extra_keys: list[str] | None = None,
+) -> DataFrame:
+    """Collapse typed export lines to one staging row per (hotel, reservation).
+
+    Identical lines count once, blank ids are dropped and only the lines of the
+    reservation's latest export are used. Header fields are the maximum over
+    those lines (strings in binary order); rooms, guests and room revenue come
+    from ``ROOM`` lines; tax, extras and total sum their own line types.
+    With ``keep_version`` the export time of the chosen version is kept as
+    ``version_ts``. ``extra_keys`` (columns of ``typed``) split the collapse
+    further, e.g. by export day to get each day's last version.
+
+    Plan: one exchange by (hotel, reservation). Each version (export time) is
+    aggregated once, without a separate de-duplication pass. Every
+    output column is its own aggregate, so a consumer that needs only a few of
+    them lets Catalyst prune the rest, down to the columns parsed and scanned.
+    The latest version per key is then picked with ``max_by`` over the version
+    rows.
+    """
+    return latest_versions(export_versions(typed, extra_keys), source_system, keep_version, extra_keys)
+
+
+def latest_versions(
+    versions: DataFrame,
+    source_system: str = DEFAULT_EXPORT_SOURCE,
+    keep_version: bool = False,
+    extra_keys: list[str] | None = None,
+) -> DataFrame:
+    """The staging row of each reservation's latest version among ``export_versions``."""
+    keys = ["hotel_id", "reservation_id", *(extra_keys or [])]
     values = [c for c in versions.columns if c not in keys and c != "version_ts"]
     current = versions.groupBy(*keys).agg(
         F.max("version_ts").alias("version_ts"),

@@ -1,9 +1,10 @@
 """Staging kept current from streams of export files and second-PMS rows.
 
 Each stream keeps what it needs to know of a reservation in Spark's state store:
-the lines of its latest export, or its latest row. A micro-batch therefore
-touches only the reservations it carries, and appends their current rows to the
-stored table, where the last row of a reservation counts.
+its exported versions, whose lines may arrive in several micro-batches, or its
+latest row. A micro-batch therefore touches only the reservations it carries, and
+appends their rows to the stored table, where the latest version of a reservation
+counts.
 
 A late file cannot replace newer values, a file landed twice changes nothing,
 and a micro-batch replayed after a restart gives the same table.
@@ -16,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from innsight.operators import staging
 from innsight.sources.schemas import STAGING, STAGING_COLUMNS
 from innsight.sources.store import new_run_dir
-from innsight.streaming.reservation_state import with_stored_lines
-from innsight.streaming.sources import run_available, stream_table
+from innsight.streaming.sources import exported_versions, run_available, stream_table
 from innsight.streaming.updates import UpdateLog
 
 KEYS = ["hotel_id", "source_system", "reservation_id"]
@@ -28,16 +28,16 @@ class StagingStream:
 
     def __init__(self, spark: SparkSession, state_root: str, export_source: str = staging.DEFAULT_EXPORT_SOURCE):
         self.spark = spark
-        self.exported = UpdateLog(spark, f"{state_root}/tables/exported_reservations", KEYS)
+        self.exported = UpdateLog(spark, f"{state_root}/tables/exported_reservations", KEYS, "version_ts")
         self.second = UpdateLog(spark, f"{state_root}/tables/second_reservations", KEYS)
         self.checkpoints = f"{state_root}/checkpoints"
         self.export_source = export_source
 
-    def _export_batch(self, lines: DataFrame, epoch_id: int) -> None:
-        self.exported.append(staging.collapse_export(staging.typed_export_lines(lines), self.export_source), epoch_id)
+    def _export_batch(self, versions: DataFrame, epoch_id: int) -> None:
+        self.exported.append(staging.latest_versions(versions, self.export_source, keep_version=True), epoch_id)
 
     def run_exports(self, lines_stream: DataFrame, timeout_s: float | None = None) -> None:
-        writer = with_stored_lines(lines_stream).writeStream.outputMode("update").foreachBatch(self._export_batch)
+        writer = exported_versions(lines_stream).writeStream.outputMode("update").foreachBatch(self._export_batch)
         run_available(writer, f"{self.checkpoints}/export", timeout_s)
 
     def run_second(self, rows_stream: DataFrame, timeout_s: float | None = None) -> None:

@@ -13,7 +13,7 @@ from innsight.sources.readers import read_table
 from innsight.streaming.alerts import BookingAlertStream, hourly_bookings, in_time, with_hour
 from innsight.streaming.booking_history import BookingHistoryStream
 from innsight.streaming.market import MarketStream
-from innsight.streaming.sources import stream_table
+from innsight.streaming.sources import exported_versions, stream_table
 from innsight.streaming.staging import StagingStream
 
 UTC = dt.timezone.utc
@@ -116,6 +116,11 @@ def test_booking_history_matches_brute_force_across_restart(spark, scratch_dir):
     assert any(r[5] < 0 for r in expected_rows)
 
 
+def test_versions_of_an_export_stream_need_no_python(spark, small_dir):
+    versions = exported_versions(read_table(spark, small_dir, "pms_export_lines"))
+    assert "Python" not in versions._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_of_one_export_in_two_files_of_a_folder(spark, scratch_dir):
     lines = three_day_exports(spark)
     landing = os.path.join(scratch_dir, "landing")
