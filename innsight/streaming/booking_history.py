@@ -7,25 +7,17 @@ for each hotel, stay date and export day, how the rooms and revenue known for
 that stay date changed. Cancellations and modifications appear as negative
 changes.
 
-How it works, per micro-batch:
-
-1. The stream's state holds the lines of each reservation's latest export. They
-   join the batch's lines, as one export may arrive in several micro-batches, and
-   both are collapsed by the loading rules per reservation and export day,
-   keeping each day's last export. Versions older than the stored one are
-   ignored, so a late or repeated file changes nothing.
-2. Each version's live nights (not cancelled) are totalled per stay date.
-3. A version adds its totals on its own export day and takes them away again on
-   the day of the reservation's next version; what the stored version added is
-   taken away on its day. Summing per (hotel, stay date, day) gives the change.
-4. The changes are appended to the history with the micro-batch id. A replay of
-   a batch that stopped before the stream moved on starts from the same state and
-   appends the same rows again, and the reader folds such repeats, so restarts
-   neither lose nor duplicate changes.
-
-The result sums the history per (hotel, stay date, day) and runs a
-cumulative sum per (hotel, stay date) in day order; days whose totals did not
-move are left out.
+How it works:
+
+1. The stream's state holds every exported version of each reservation, as the
+   lines of one export may arrive in several micro-batches. A micro-batch appends
+   the versions that it touches to the history and rewrites nothing. A repeated
+   file or a replayed batch appends equal rows, and the last row of a version counts.
+2. A version adds its live nights (not cancelled) on its own export day and takes
+   them away again on the day of the reservation's next version. Summing per
+   (hotel, stay date, day) gives the change, whatever order the files came in.
+3. A cumulative sum per (hotel, stay date) in day order gives what was known; days
+   whose totals did not move are left out.
 """
 
 from __future__ import annotations
@@ -36,9 +28,10 @@ from pyspark.sql import functions as F
 from innsight.functions.dates import utc_day
 from innsight.functions.money import MONEY
 from innsight.operators import facts, staging
-from innsight.sources.store import new_run_dir, path_exists
-from innsight.streaming.reservation_state import with_stored_lines
-from innsight.streaming.sources import run_available, stream_table
+from innsight.sources.schemas import STAGING, STAGING_COLUMNS
+from innsight.sources.store import new_run_dir
+from innsight.streaming.sources import exported_versions, run_available, stream_table
+from innsight.streaming.updates import UpdateLog
 
 RES_KEYS = ["hotel_id", "reservation_id"]
 HISTORY = "history"
@@ -49,50 +42,20 @@ class BookingHistoryStream:
 
     def __init__(self, spark: SparkSession, state_root: str, export_source: str = staging.DEFAULT_EXPORT_SOURCE):
         self.spark = spark
-        self.history_dir = f"{state_root}/tables/{HISTORY}"
+        self.versions = UpdateLog(spark, f"{state_root}/tables/{HISTORY}", [*RES_KEYS, "version_ts"])
         self.checkpoint = f"{state_root}/checkpoint"
         self.export_source = export_source
 
-    def _versions(self, lines: DataFrame) -> DataFrame:
-        """The last version of each reservation on each export day."""
-        typed = staging.typed_export_lines(lines).withColumn("export_day", utc_day("exported_at"))
-        return staging.collapse_export(typed, self.export_source, keep_version=True, extra_keys=["export_day"])
-
-    def apply_batch(self, lines: DataFrame, epoch_id: int) -> None:
-        lines = lines.persist()
-        before = self._versions(lines.where("stored"))
-        known = before.select(*RES_KEYS, F.col("version_ts").alias("known_ts"))
-        after = self._versions(lines).join(known, RES_KEYS, "left")
-        after = after.where("known_ts IS NULL OR version_ts >= known_ts").drop("known_ts").persist()
-
-        w = Window.partitionBy(*RES_KEYS).orderBy("export_day")
-        next_days = after.select(*RES_KEYS, "export_day", F.lead("export_day").over(w).alias("next_day"))
-        live = version_night_totals(after)
-        superseded = live.join(next_days.where("next_day IS NOT NULL"), [*RES_KEYS, "export_day"])
-        cols = ["hotel_id", "stay_date", "day", "rooms", "revenue"]
-        changes = (
-            live.select("hotel_id", "stay_date", "export_day", "rooms", "revenue").toDF(*cols)
-            .union(superseded.select("hotel_id", "stay_date", "next_day", -F.col("rooms"), -F.col("revenue")))
-            .union(version_night_totals(before).select("hotel_id", "stay_date", "export_day", -F.col("rooms"), -F.col("revenue")))
-            .groupBy("hotel_id", "stay_date", "day")
-            .agg(F.sum("rooms").cast("long").alias("rooms_change"), F.sum("revenue").cast(MONEY).alias("revenue_change"))
-        )
-        # Appended with the micro-batch id; a replayed batch appends identical rows, which the reader folds.
-        changes.withColumn("epoch", F.lit(epoch_id)).write.mode("append").partitionBy("epoch").parquet(self.history_dir)
-        after.unpersist()
-        lines.unpersist()
+    def apply_batch(self, versions: DataFrame, epoch_id: int) -> None:
+        rows = staging.latest_versions(versions.withColumn("export", F.col("version_ts")), self.export_source, True, ["export"])
+        self.versions.append(rows.drop("export"), epoch_id)
 
     def history(self) -> DataFrame:
         """Booked rooms and revenue known per hotel, stay date and export day, where they changed."""
-        schema = "hotel_id bigint, stay_date date, day date, rooms_change bigint, revenue_change decimal(18,2)"
-        if path_exists(self.spark, self.history_dir):
-            raw = self.spark.read.schema(schema + ", epoch int").parquet(self.history_dir)
-        else:
-            raw = self.spark.createDataFrame([], schema)
-        per_day = raw.distinct().groupBy("hotel_id", "stay_date", F.col("day").alias("export_day")).agg(
-            F.sum("rooms_change").cast("long").alias("rooms_change"),
-            F.sum("revenue_change").cast(MONEY).alias("revenue_change"),
-        )
+        versions = self.versions.current()
+        if versions is None:
+            versions = self.spark.createDataFrame([], STAGING).withColumn("version_ts", F.lit(None).cast("timestamp"))
+        per_day = night_changes(versions)
         w = Window.partitionBy("hotel_id", "stay_date").orderBy("export_day").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
@@ -106,15 +69,25 @@ class BookingHistoryStream:
         )
 
     def run(self, lines_stream: DataFrame, timeout_s: float | None = None) -> None:
-        writer = with_stored_lines(lines_stream).writeStream.outputMode("update").foreachBatch(self.apply_batch)
+        writer = exported_versions(lines_stream).writeStream.outputMode("update").foreachBatch(self.apply_batch)
         run_available(writer, self.checkpoint, timeout_s)
 
 
-def version_night_totals(versions: DataFrame) -> DataFrame:
-    """Live rooms and revenue per reservation, export day and stay date."""
-    nights = facts.nights_of_versions(versions).where("is_cancelled = 0")
-    return nights.groupBy(*RES_KEYS, utc_day("version_ts").alias("export_day"), "stay_date").agg(
-        F.sum("rooms_booked").cast("long").alias("rooms"), F.sum("night_revenue_total").cast(MONEY).alias("revenue")
+def night_changes(versions: DataFrame) -> DataFrame:
+    """How live rooms and revenue changed per hotel, stay date and export day, from every version of the reservations."""
+    following = F.lead("version_ts").over(Window.partitionBy(*RES_KEYS).orderBy("version_ts"))
+    timed = versions.withColumn("next_ts", following)
+    replaced = timed.where("next_ts IS NOT NULL").withColumn("version_ts", F.col("next_ts"))
+
+    def nights(of: DataFrame, sign: int) -> DataFrame:
+        live = facts.nights_of_versions(of.select(*STAGING_COLUMNS, "version_ts")).where("is_cancelled = 0")
+        return live.select(
+            "hotel_id", "stay_date", utc_day("version_ts").alias("export_day"),
+            (F.col("rooms_booked") * sign).alias("rooms"), (F.col("night_revenue_total") * sign).cast(MONEY).alias("revenue"),
+        )
+
+    return nights(timed, 1).union(nights(replaced, -1)).groupBy("hotel_id", "stay_date", "export_day").agg(
+        F.sum("rooms").cast("long").alias("rooms_change"), F.sum("revenue").cast(MONEY).alias("revenue_change")
     )
 
 

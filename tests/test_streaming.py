@@ -116,6 +116,17 @@ def test_booking_history_matches_brute_force_across_restart(spark, scratch_dir):
     assert any(r[5] < 0 for r in expected_rows)
 
 
+def test_booking_history_counts_a_late_file_on_its_own_day(spark, scratch_dir):
+    lines = three_day_exports(spark)
+    landing, days = os.path.join(scratch_dir, "landing"), by_day(lines, "exported_at")
+    job = BookingHistoryStream(spark, os.path.join(scratch_dir, "state"))
+    for number in (1, 0, 2):
+        land(days[number], landing, f"pms_export_lines-{number}.parquet", scratch_dir)
+        job.run(stream_table(spark, landing, "pms_export_lines"))
+    names, got = compare.rows_of_spark(job.history())
+    assert compare.diff(names, got, names, [tuple(compare._norm(v) for v in r) for r in brute_force_history(spark, lines)]) is None
+
+
 def test_versions_of_an_export_stream_need_no_python(spark, small_dir):
     versions = exported_versions(read_table(spark, small_dir, "pms_export_lines"))
     assert "Python" not in versions._jdf.queryExecution().executedPlan().toString()
