@@ -46,14 +46,13 @@ class LogRatios:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bucket counts of a task's texts: all of them, and either half of the trusted ones."""
+    """Bucket counts of a task's texts: those of the corpus (half 0), and either half of the trusted ones."""
     counts = np.zeros((3, BUCKETS), np.int64)
     for batch in batches:
         for block in blocks(batch):
             bucket, text = _features(find_words(block["text"]))
             half = np.array(block["half"].to_pylist())[text]
-            counts[0] += np.bincount(bucket, minlength=BUCKETS)
-            for number in (1, 2):
+            for number in range(3):
                 counts[number] += np.bincount(bucket[half == number], minlength=BUCKETS)
     yield pa.record_batch([pa.array(np.arange(BUCKETS)), *map(pa.array, counts)], names=["bucket", "corpus", "one", "two"])
 
@@ -65,28 +64,32 @@ def _compare(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     return np.log(trusted / trusted.sum()) - np.log(shares)
 
 
-def log_ratios(documents: DataFrame, trusted_ids: DataFrame, max_trusted: int = 20_000) -> LogRatios:
+def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> LogRatios:
     """Learn the ratios from trusted texts and the whole corpus, and the threshold from the trusted texts alone.
 
-    All documents count for the corpus. The trusted texts are those of up to
-    ``max_trusted`` ids of ``trusted_ids``, a fixed pseudo-random choice. Either
-    half of them is scored by what the other half says. A text is too unlike them
-    if it scores twice as far below the corpus's average as the lowest hundredth.
+    All documents count for the corpus, and all that ``trusted_ids`` names as
+    trusted. Either half of these is scored by what the other half says. A text is
+    too unlike them if it scores twice as far below the corpus's average as the
+    lowest hundredth, with scores taken to five decimals.
     """
-    chosen = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    halves = F.broadcast(chosen.withColumn("half", (F.crc32(F.col("doc_id").cast("string")) % 2 + 1).cast("int")))
+    half = (F.crc32(F.col("doc_id").cast("string")) % 2 + 1).cast("int")
     texts = documents.select("doc_id", utf8())
-    counts = texts.join(halves, "doc_id", "left").select("text", F.coalesce("half", F.lit(0)).alias("half")).mapInArrow(_count, "bucket long, corpus long, one long, two long")
+    trusted = trusted_ids.select("doc_id").distinct()
+    counted = texts.select("text", F.lit(0).alias("half")).union(texts.join(trusted, "doc_id").select("text", half.alias("half")))
+    counts = counted.mapInArrow(_count, "bucket long, corpus long, one long, two long")
     rows = counts.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("corpus", "one", "two"))).collect()
     corpus, one, two = np.ones(BUCKETS), np.zeros(BUCKETS), np.zeros(BUCKETS)
     for row in rows:
         corpus[row.bucket] += row.corpus
         one[row.bucket], two[row.bucket] = row.one, row.two
+    # All texts are scored where they lie: joining the scores to the ids moves far less than joining the texts again.
     held_out = [
-        judge_quality(texts.join(halves.where(F.col("half") == half), "doc_id"), LogRatios(_compare(others, corpus)))
-        for half, others in ((1, two), (2, one))
+        judge_quality(texts.where(half == number), LogRatios(_compare(others, corpus))).join(trusted, "doc_id", "left_semi")
+        for number, others in ((1, two), (2, one))
     ]
-    lowest = held_out[0].unionByName(held_out[1]).where("NOT base_failed").agg(F.percentile("score", F.lit(0.01))).first()[0]
+    # Rounded scores have few different values, which is all that an exact percentile keeps in memory.
+    scores = held_out[0].unionByName(held_out[1]).where("NOT base_failed").select(F.round("score", 5).alias("score"))
+    lowest = scores.agg(F.percentile("score", F.lit(0.01))).first()[0]
     return LogRatios(_compare(one + two, corpus), 2 * min(lowest or 0.0, 0.0))
 
 

@@ -81,6 +81,14 @@ def test_junk_is_told_apart_by_thousands_of_trusted_texts(spark):
     assert not kept & set(range(4000, 4400)) and len(kept & set(range(3000, 4000))) >= 995
 
 
+def test_every_trusted_text_counts(spark):
+    df = spark.range(40_000).selectExpr("id AS doc_id", "'ab' AS text")
+    ratios = quality_ratio.log_ratios(df, df).ratios
+    counts = np.zeros(quality_ratio.BUCKETS)
+    counts[np.argmax(ratios)] = 40_000
+    assert np.allclose(ratios, quality_ratio._compare(counts, counts + 1))
+
+
 def plain_profile(text):
     """Sum of the bound letter vectors of each 3-gram, one after the other."""
     text = " " + "".join(c.lower()[0] if c.isalpha() else " " for c in text or "") + " "
