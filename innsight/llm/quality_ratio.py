@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.llm.tables import utf8
-from innsight.llm.words import Words, blocks, find_words, mix, sum_by_text
+from innsight.llm.words import Words, blocks, find_words, mix, sum_by_text, text_bytes
 
 BUCKETS = 10_000
 SYMBOLS = "#*$%&|<>"
@@ -45,12 +45,38 @@ class LogRatios:
     threshold: float = -0.06
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's buckets in ascending order, as the gaps between them: a byte of 255 adds to the gap that follows."""
+    for batch in batches:
+        for block in blocks(batch):
+            bucket, text = _features(find_words(block["text"]))
+            text, bucket = np.divmod(np.sort(text * BUCKETS + bucket), BUCKETS)
+            gaps = np.diff(bucket, prepend=0)
+            begins = np.flatnonzero(np.diff(text, prepend=-1))
+            gaps[begins] = bucket[begins]
+            ends = np.cumsum(gaps // 255 + 1)
+            packed = np.full(ends[-1] if len(ends) else 0, 255, np.uint8)
+            packed[ends - 1] = gaps % 255
+            offsets = np.concatenate([[0], ends])[np.searchsorted(text, np.arange(len(block) + 1))]
+            ngrams = pa.Array.from_buffers(pa.large_binary(), len(block), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+            yield pa.record_batch({"doc_id": block["doc_id"], "ngrams": ngrams.cast(pa.binary())})
+
+
+def _unpack(ngrams: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and text of every n-gram that ``_pack`` packed."""
+    packed, offsets = text_bytes(ngrams)
+    sums = np.concatenate([[0], np.cumsum(packed, dtype=np.int64)])
+    text = np.repeat(np.arange(len(ngrams)), np.diff(offsets))
+    last = packed < 255
+    return (sums[1:] - sums[offsets[text]])[last], text[last]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bucket counts of a task's texts: those of the corpus (half 0), and either half of the trusted ones."""
     counts = np.zeros((3, BUCKETS), np.int64)
     for batch in batches:
-        for block in blocks(batch):
-            bucket, text = _features(find_words(block["text"]))
+        for block in blocks(batch, "ngrams"):
+            bucket, text = _unpack(block["ngrams"])
             half = np.array(block["half"].to_pylist())[text]
             for number in range(3):
                 counts[number] += np.bincount(bucket[half == number], minlength=BUCKETS)
@@ -75,7 +101,11 @@ def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> LogRatios:
     half = (F.crc32(F.col("doc_id").cast("string")) % 2 + 1).cast("int")
     texts = documents.select("doc_id", utf8())
     trusted = trusted_ids.select("doc_id").distinct()
-    counted = texts.select("text", F.lit(0).alias("half")).union(texts.join(trusted, "doc_id").select("text", half.alias("half")))
+    # Only packed n-grams are moved to the ids, a fraction of the texts, and ids are never held in memory all at once.
+    key = documents.schema["doc_id"].dataType.simpleString()
+    packed = texts.mapInArrow(_pack, f"doc_id {key}, ngrams binary")
+    chosen = packed.join(trusted.hint("shuffle_hash"), "doc_id").select("ngrams", half.alias("half"))
+    counted = packed.select("ngrams", F.lit(0).alias("half")).union(chosen)
     counts = counted.mapInArrow(_count, "bucket long, corpus long, one long, two long")
     rows = counts.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("corpus", "one", "two"))).collect()
     corpus, one, two = np.ones(BUCKETS), np.zeros(BUCKETS), np.zeros(BUCKETS)

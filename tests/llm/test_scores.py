@@ -89,6 +89,24 @@ def test_every_trusted_text_counts(spark):
     assert np.allclose(ratios, quality_ratio._compare(counts, counts + 1))
 
 
+def test_packed_ngrams_are_complete_and_small():
+    texts = pa.array([*ODD_TEXTS, *[invented(s, 300, 900) for s in range(9)], None, "ab " * 999])
+    packed = pa.Table.from_batches(quality_ratio._pack([pa.record_batch({"doc_id": range(len(texts)), "text": texts})]))
+    ngrams = packed["ngrams"].combine_chunks()
+    found, expected = quality_ratio._unpack(ngrams), quality_ratio._features(quality_ratio.find_words(texts.cast(pa.binary())))
+    assert sorted(zip(*map(np.ndarray.tolist, found))) == sorted(zip(*map(np.ndarray.tolist, expected)))
+    assert ngrams.nbytes < texts.nbytes / 2
+
+
+def test_texts_are_not_moved_to_find_the_trusted_ones(spark, monkeypatch):
+    joined = []
+    join = type(spark.range(1)).join
+    monkeypatch.setattr(type(spark.range(1)), "join", lambda self, *a: joined.append(self.columns) or join(self, *a))
+    df = documents(spark, [invented(s, 60, 300) for s in range(30)])
+    quality_ratio.log_ratios(df, df)
+    assert joined and not any("text" in columns for columns in joined)
+
+
 def plain_profile(text):
     """Sum of the bound letter vectors of each 3-gram, one after the other."""
     text = " " + "".join(c.lower()[0] if c.isalpha() else " " for c in text or "") + " "
