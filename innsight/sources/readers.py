@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 from innsight.sources import schemas
 
+# Lines of an export file that are looked through for copies in one task.
+LINES_TOGETHER = 10_000
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's fields from ``df`` in order, one cast per field."""
@@ -84,7 +87,10 @@ def read_export_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame
     ]
     if not parts:
         return spark.createDataFrame([], schemas.PMS_EXPORT_LINES)
-    return conform(reduce(DataFrame.unionByName, parts), schemas.PMS_EXPORT_LINES).dropDuplicates(["export_file", "file_line"])
+    lines = conform(reduce(DataFrame.unionByName, parts), schemas.PMS_EXPORT_LINES)
+    # Neighbouring lines, which are much alike, stay together: they compress well when moved, and each is sorted only once.
+    lines = lines.withColumn("stretch", F.floor(F.col("file_line") / LINES_TOGETHER)).repartition("export_file", "stretch")
+    return lines.dropDuplicates(["export_file", "stretch", "file_line"]).drop("stretch")
 
 
 def read_pms_export_csv(

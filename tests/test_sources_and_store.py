@@ -107,6 +107,17 @@ def test_csv_fields_go_by_their_header(spark, scratch_dir):
         assert r.exported_at == dt.datetime.fromtimestamp(1740794400)
 
 
+def test_copies_of_csv_lines_are_found_with_one_sort(spark, scratch_dir):
+    # Made-up lines of one long file, delivered twice.
+    names = ["export_file", "file_line", "hotel_id", "exported_at", *EXPORT_CSV_HEADERS]
+    for copy in "ab":
+        write_csv(f"{scratch_dir}/in", f"{copy}.csv", names, *[["f1", n, *[""] * (len(names) - 2)] for n in range(1, 25_000, 1000)])
+    found = read_export_csv(spark, f"{scratch_dir}/in")
+    assert sorted(r.file_line for r in found.collect()) == list(range(1, 25_000, 1000))
+    plan = read_export_csv(spark, f"{scratch_dir}/in")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Sort")
+
+
 @pytest.mark.parametrize("change, problem", [
     (lambda names: names[:-1], "lacks the header 'Tags'"),
     (lambda names: [*names, "Colour"], "unknown header 'Colour'"),
