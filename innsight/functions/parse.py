@@ -34,7 +34,7 @@ def day_first_date(c) -> Column:
     month = F.substring(s, 4, 2)
     year = F.substring(s, 7, 4)
     iso = F.concat_ws("-", year, month, day)
-    return F.when(s.rlike(_DAY_FIRST_SHAPE), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(s.rlike(_DAY_FIRST_SHAPE), iso.try_cast("date"))
 
 
 def iso_prefix_date(c) -> Column:
@@ -44,7 +44,7 @@ def iso_prefix_date(c) -> Column:
     keeps the date as written (no shift to UTC).
     """
     head = F.substring(col(c), 1, 10)
-    return F.when(head.rlike(_ISO_DATE), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(_ISO_DATE), head.try_cast("date"))
 
 
 def decimal_comma_amount(c, precision: int = 18, scale: int = 6) -> Column:

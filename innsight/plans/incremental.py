@@ -83,8 +83,10 @@ class StagingIncrement:
         versions = self._read(VERSIONS, until)
         if versions is None:
             return _empty_versions(self.spark).select(*STAGING_COLUMNS)
-        values = [F.max_by(c, "version_ts").alias(c) for c in STAGING_COLUMNS if c not in KEYS]
-        return versions.groupBy(*KEYS).agg(*values).select(*STAGING_COLUMNS)
+        # One maximum of whole rows: a maximum for each column would carry the version along with every value.
+        row = F.struct(*[c for c in STAGING_COLUMNS if c not in KEYS])
+        latest = versions.groupBy(*KEYS).agg(F.max_by(row, "version_ts").alias("latest"))
+        return latest.select(*KEYS, "latest.*").select(*STAGING_COLUMNS)
 
     def room_nights(self, until: dt.date | None = None) -> DataFrame:
         """The room nights after the last batch, or after that of day ``until``."""

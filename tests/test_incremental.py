@@ -33,6 +33,13 @@ def assert_same(got, expected):
     assert compare.diff(*compare.rows_of_spark(got), *compare.rows_of_spark(expected)) is None
 
 
+def test_staging_takes_the_latest_version_as_a_whole(spark, scratch_dir, inputs):
+    inc = StagingIncrement(spark, scratch_dir)
+    inc.run(*inputs, with_nights=False)
+    assert_same(inc.staging(), full_rebuild(*inputs))
+    assert inc.staging()._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
+
+
 def test_state_after_each_day_equals_a_rebuild(spark, scratch_dir, inputs):
     lines, staged = inputs
     inc = StagingIncrement(spark, scratch_dir)
