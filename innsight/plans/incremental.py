@@ -75,7 +75,7 @@ class StagingIncrement:
         return self.spark.read.parquet(f"{self.root}/{name}").join(ledger, ["batch_day", "run"], "left_semi")
 
     def _append(self, rows: DataFrame, name: str, run: str) -> None:
-        rows = rows.withColumns({"batch_day": utc_day("version_ts"), "run": F.lit(run)}).hint("rebalance", "batch_day")
+        rows = rows.withColumns({"batch_day": utc_day("version_ts"), "run": F.lit(run)})
         rows.write.mode("append").partitionBy("batch_day").parquet(f"{self.root}/{name}")
 
     def staging(self, until: dt.date | None = None) -> DataFrame:
@@ -129,9 +129,10 @@ class StagingIncrement:
         exported = staging.collapse_export(typed, self.export_source, keep_version=True, extra_keys=["batch_day"])
         rows = staged.withColumn("batch_day", utc_day("updated_at"))
         second = staging.current_staged_reservations(rows, keep_version=True, extra_keys=["batch_day"])
-        self._append(exported.unionByName(second), VERSIONS, run)
+        self._append(exported.unionByName(second).hint("rebalance", "batch_day"), VERSIONS, run)
         if with_nights:
             added = self.spark.read.parquet(f"{self.root}/{VERSIONS}").where(F.col("run") == run)
+            # The versions were stored day by day, so their nights are written where they are read.
             self._append(facts.nights_of_versions(added.select(*STAGING_COLUMNS, "version_ts")), NIGHTS, run)
         ledger = self.spark.createDataFrame([(day, run, fingerprints.get(day)) for day in days], "batch_day date, run string, fingerprint string")
         ledger.coalesce(1).write.mode("append").parquet(f"{self.root}/{LEDGER}")

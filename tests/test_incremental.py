@@ -40,6 +40,19 @@ def test_staging_takes_the_latest_version_as_a_whole(spark, scratch_dir, inputs)
     assert inc.staging()._jdf.queryExecution().optimizedPlan().toString().count("max_by(") == 1
 
 
+def test_nights_are_stored_without_moving_them(spark, scratch_dir, inputs, monkeypatch):
+    inc, plans, append = StagingIncrement(spark, scratch_dir), {}, StagingIncrement._append
+
+    def noted(self, rows, name, run):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        append(self, rows, name, run)
+
+    monkeypatch.setattr(StagingIncrement, "_append", noted)
+    inc.run(*inputs)
+    assert "Exchange" in plans["staging_versions"] and "Exchange" not in plans["night_versions"]
+    assert_same(inc.room_nights(), nights_of(full_rebuild(*inputs)))
+
+
 def test_state_after_each_day_equals_a_rebuild(spark, scratch_dir, inputs):
     lines, staged = inputs
     inc = StagingIncrement(spark, scratch_dir)
