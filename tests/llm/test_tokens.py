@@ -9,6 +9,7 @@ from texts import ODD_TEXTS, documents, invented, rows, with_clashing_columns
 from tokenizers import Tokenizer
 
 from innsight.llm import token_counts, token_files
+from innsight.llm.tokens import TextEncoder
 
 TEXTS = [*ODD_TEXTS, "two  spaces \n and <|endoftext|> in text", "don't  stop\u3000here ", " leading", invented(1, 5000), "x" * 30_000]
 
@@ -70,3 +71,14 @@ def test_section_counts_add_up_and_follow_the_majority_rule(spark, path, tokeniz
         mine = sorted((r.section, r.start_char, r.n_chars, r.n_tokens) for r in found if r.doc_id == doc_id)
         assert mine == [(i, begin, min(end, len(text)) - begin, counts[i]) for i, (begin, end) in enumerate(spans)]
         assert sum(r[3] for r in mine) == len(encoding.ids)
+
+
+def test_plain_words_skip_the_search_for_word_borders(path, tokenizer, monkeypatch):
+    encoder = TextEncoder(path)
+    searched = []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda text: searched.append(text) or whole(text))
+    text = "One unheardofword here, another there"
+    for _ in range(2):
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert searched == [" here,", "One", "One"]
