@@ -59,6 +59,16 @@ def ratio_or_zero(num, den, digits: int = 2, num_scale: int = 2, den_scale: int
     )
 
 
+def per_unit(amount, count) -> Column:
+    """``ratio`` of a ``decimal(18,2)`` amount and a whole number of units when there are any, else 0.
+
+    With these types the quotient keeps 22 places, too many for its rounding to
+    make or move a half-cent tie, so plain division is exact and needs fewer steps.
+    """
+    units = col(count).cast("decimal(19,0)")
+    return F.when(units > 0, F.round(col(amount).cast(MONEY) / units, 2).cast(MONEY)).otherwise(zero_money())
+
+
 def mean(c, digits: int = 2, num_scale: int = 2) -> Column:
     """Exactly rounded mean of a decimal column (an aggregate)."""
     return ratio(F.sum(col(c)), F.count(col(c)), digits, num_scale, 0)

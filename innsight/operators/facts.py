@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import date_key
-from innsight.functions.money import MONEY, ratio, round_money
+from innsight.functions.money import per_unit, round_money
 from innsight.functions.parse import iso_prefix_date
 from innsight.functions.text import default_label, is_blank
 from innsight.sources.schemas import STAGING_COLUMNS
@@ -87,23 +87,20 @@ def fact_room_nights(fact: DataFrame) -> DataFrame:
         & F.col("checkout_date").isNotNull()
         & (F.col("checkout_date") > F.col("checkin_date"))
     )
-    nights = valid.select(
+    units = F.when(F.col("rooms_booked") > 0, F.greatest("stay_nights", F.lit(0)).cast("long") * F.col("rooms_booked"))
+    # Equal on every night of a stay, so they are worked out once per stay.
+    stays = valid.select(
         *NIGHT_COLUMNS,
-        F.explode(F.sequence("checkin_date", F.date_sub("checkout_date", 1))).alias("stay_date"),
+        per_unit("room_revenue", "stay_nights").alias("night_revenue_total"),
+        per_unit("room_revenue", units).alias("night_revenue_per_unit"),
     )
-    per_night = F.when(F.col("stay_nights") > 0, ratio("room_revenue", "stay_nights")).otherwise(
-        F.lit(0).cast(MONEY)
-    )
-    units = F.col("stay_nights").cast("long") * F.col("rooms_booked").cast("long")
-    per_unit = F.when(
-        (F.col("stay_nights") > 0) & (F.col("rooms_booked") > 0), ratio("room_revenue", units)
-    ).otherwise(F.lit(0).cast(MONEY))
+    nights = stays.select("*", F.explode(F.sequence("checkin_date", F.date_sub("checkout_date", 1))).alias("stay_date"))
     return nights.select(
         *NIGHT_COLUMNS,
         "stay_date",
         date_key("stay_date").alias("stay_date_key"),
-        per_night.alias("night_revenue_total"),
-        per_unit.alias("night_revenue_per_unit"),
+        "night_revenue_total",
+        "night_revenue_per_unit",
         (F.col("stay_date") == F.col("checkin_date")).cast("int").alias("is_arrival_night"),
         (F.col("stay_date") == F.date_sub("checkout_date", 1)).cast("int").alias("is_last_night"),
     )

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions.dates import date_key, parse_date, utc_day
-from innsight.functions.money import MONEY, ratio_or_zero, round_money
+from innsight.functions.money import MONEY, per_unit, ratio_or_zero, round_money
 from innsight.operators.facts import canonical_status, nights_of_versions
 
 SEGMENT_KEYS = ["hotel_id", "source_system", "stay_date"]
@@ -106,7 +106,7 @@ def fact_otb_snapshots(segments: DataFrame) -> DataFrame:
     rows = _expand(
         segments,
         date_key("stay_date").alias("_stay_key"),
-        ratio_or_zero("revenue_otb", "rooms_otb").alias("_adr"),
+        per_unit("revenue_otb", "rooms_otb").alias("_adr"),
     )
     return rows.select(
         "snapshot_date",
@@ -128,10 +128,17 @@ def pickup_daily(segments: DataFrame) -> DataFrame:
     the first booking. Within a segment nothing changes, so yesterday equals
     today except on the segment's first day.
     """
-    rows = _expand(segments, date_key("stay_date").alias("_stay_key"))
+    rows = _expand(
+        segments,
+        date_key("stay_date").alias("_stay_key"),
+        (F.col("rooms_otb") - F.col("add_rooms")).alias("_rooms_before"),
+        (F.col("revenue_otb") - F.col("add_revenue")).cast(MONEY).alias("_revenue_before"),
+    )
     first_day = F.col("snapshot_date") == F.col("booking_date")
-    rooms_y = F.when(first_day, F.col("rooms_otb") - F.col("add_rooms")).otherwise(F.col("rooms_otb"))
-    rev_y = F.when(first_day, F.col("revenue_otb") - F.col("add_revenue")).otherwise(F.col("revenue_otb"))
+
+    def changed(on_first_day: str, later: F.Column) -> F.Column:
+        return F.when(first_day, F.col(on_first_day)).otherwise(later)
+
     return rows.select(
         "snapshot_date",
         date_key("snapshot_date").alias("snapshot_date_key"),
@@ -140,11 +147,11 @@ def pickup_daily(segments: DataFrame) -> DataFrame:
         "hotel_id",
         "source_system",
         F.col("rooms_otb").alias("rooms_otb_today"),
-        rooms_y.cast("long").alias("rooms_otb_yesterday"),
-        (F.col("rooms_otb") - rooms_y).cast("long").alias("pickup_rooms"),
+        changed("_rooms_before", F.col("rooms_otb")).alias("rooms_otb_yesterday"),
+        changed("add_rooms", F.lit(0).cast("long")).alias("pickup_rooms"),
         F.col("revenue_otb").alias("revenue_otb_today"),
-        rev_y.cast(MONEY).alias("revenue_otb_yesterday"),
-        (F.col("revenue_otb") - rev_y).cast(MONEY).alias("pickup_revenue"),
+        changed("_revenue_before", F.col("revenue_otb")).alias("revenue_otb_yesterday"),
+        changed("add_revenue", F.lit(0).cast(MONEY)).alias("pickup_revenue"),
     )
 
 

@@ -76,7 +76,7 @@ def _lines_of(row_type: str) -> F.Column:
 
 
 def _count_of(row_type: str) -> F.Column:
-    return F.size(_lines_of(row_type)).cast("int")
+    return F.array_size(_lines_of(row_type)).cast("int")
 
 
 def _sum_of(row_type: str, field: str, dtype: str) -> F.Column:
@@ -108,8 +108,8 @@ HEADER_FIELDS = [
 ]
 
 
-def export_versions(typed: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """One row per exported version (``version_ts``) of each reservation, and per ``extra_keys`` if given.
+def _version_lines(typed: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Header fields, room lists and the set of distinct lines (``_lines``) of each exported version.
 
     One aggregate, which a stream can keep in its state too. Maxima are
     insensitive to repeated lines, and the amounts and counts are taken over the
@@ -117,22 +117,21 @@ def export_versions(typed: DataFrame, extra_keys: list[str] | None = None) -> Da
     """
     keys = ["hotel_id", "reservation_id", *(extra_keys or [])]
     lines = typed.where(~is_blank("reservation_id")).repartition("hotel_id", "reservation_id")
-    amount = "decimal(18,6)"
     line_tuple = F.struct("export_file", "file_line", "row_type", "price_amount", "adults", "teens", "children")
-    versions = lines.groupBy(*keys, F.col("exported_at").alias("version_ts")).agg(
+    return lines.groupBy(*keys, F.col("exported_at").alias("version_ts")).agg(
         *[F.max(c).alias(c) for c in HEADER_FIELDS],
         F.collect_set(line_tuple).alias("_lines"),
         _distinct_list("room_type_code").alias("room_type_code_list"),
         _distinct_list("room_type_name").alias("room_type_name_list"),
         _distinct_list("room_name").alias("room_name_list"),
     )
+
+
+def _line_totals(versions: DataFrame) -> DataFrame:
+    """Replace each version's ``_lines`` by their counts and amounts."""
+    amount = "decimal(18,6)"
     return versions.select(
-        *keys,
-        "version_ts",
-        *HEADER_FIELDS,
-        "room_type_code_list",
-        "room_type_name_list",
-        "room_name_list",
+        *[c for c in versions.columns if c != "_lines"],
         _count_of(ROOM).alias("rooms_booked"),
         _sum_of(ROOM, "adults", "int").alias("adults"),
         _sum_of(ROOM, "teens", "int").alias("teens"),
@@ -144,6 +143,11 @@ def export_versions(typed: DataFrame, extra_keys: list[str] | None = None) -> Da
     )
 
 
+def export_versions(typed: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """One row per exported version (``version_ts``) of each reservation, and per ``extra_keys`` if given."""
+    return _line_totals(_version_lines(typed, extra_keys))
+
+
 def collapse_export(
     typed: DataFrame,
     source_system: str = DEFAULT_EXPORT_SOURCE,
@@ -165,9 +169,20 @@ def collapse_export(
     output column is its own aggregate, so a consumer that needs only a few of
     them lets Catalyst prune the rest, down to the columns parsed and scanned.
     The latest version per key is then picked with ``max_by`` over the version
-    rows.
+    rows, and only its lines are added up.
     """
-    return latest_versions(export_versions(typed, extra_keys), source_system, keep_version, extra_keys)
+    current = _line_totals(_latest(_version_lines(typed, extra_keys), extra_keys))
+    return _export_staging(current, source_system, keep_version, extra_keys)
+
+
+def _latest(versions: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """The row of each reservation's latest version."""
+    keys = ["hotel_id", "reservation_id", *(extra_keys or [])]
+    values = [c for c in versions.columns if c not in keys and c != "version_ts"]
+    return versions.groupBy(*keys).agg(
+        F.max("version_ts").alias("version_ts"),
+        *[F.max_by(c, "version_ts").alias(c) for c in values],
+    )
 
 
 def latest_versions(
@@ -177,12 +192,11 @@ def latest_versions(
     extra_keys: list[str] | None = None,
 ) -> DataFrame:
     """The staging row of each reservation's latest version among ``export_versions``."""
-    keys = ["hotel_id", "reservation_id", *(extra_keys or [])]
-    values = [c for c in versions.columns if c not in keys and c != "version_ts"]
-    current = versions.groupBy(*keys).agg(
-        F.max("version_ts").alias("version_ts"),
-        *[F.max_by(c, "version_ts").alias(c) for c in values],
-    )
+    return _export_staging(_latest(versions, extra_keys), source_system, keep_version, extra_keys)
+
+
+def _export_staging(current: DataFrame, source_system: str, keep_version: bool, extra_keys: list[str] | None) -> DataFrame:
+    """Collapsed export rows in the staging layout."""
     out = current.select(
         "*",
         F.lit(source_system).alias("source_system"),

@@ -29,11 +29,18 @@ def refresh_all(spark: SparkSession, data_dir: str, warehouse: str | None = None
     store = TableStore(spark, warehouse_root(spark, warehouse))
     stored: dict[str, DataFrame] = {}
     counts: dict[str, int] = {}
-    for name in REFRESH_ORDER:
-        layers = Layers(spark, data_dir, overrides=stored, **layer_options)
-        store.publish(getattr(layers, name), name)
-        stored[name] = store.read(name)
-        counts[name] = stored[name].count()
+    segments = None
+    try:
+        for name in REFRESH_ORDER:
+            layers = Layers(spark, data_dir, overrides=stored, **layer_options)
+            if name == "fact_otb_snapshots":  # the first of three tables made from the same segments, which are built once
+                segments = stored["otb_segments"] = layers.otb_segments.persist()
+            store.publish(getattr(layers, name), name)
+            stored[name] = store.read(name)
+            counts[name] = stored[name].count()
+    finally:
+        if segments is not None:
+            segments.unpersist()
     return counts
 
 

@@ -4,8 +4,11 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from innsight.functions.money import MONEY, per_unit
 from innsight.operators import staging
+from innsight.operators.facts import fact_room_nights
 from innsight.plans import jobs
 from innsight.plans.incremental import within_days
 from innsight.plans.layers import Layers
@@ -81,3 +84,17 @@ def test_a_merge_reads_only_the_time_ranges_of_its_days(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert pushed.count("GreaterThanOrEqual(exported_at,2025-0") == 2 and pushed.count("LessThan(exported_at,2025-0") == 2
+
+
+def test_night_revenue_is_divided_once_per_stay(spark, small_dir):
+    stays = spark.createDataFrame([], Layers(spark, small_dir).fact_reservations.schema)
+    nights = fact_room_nights(stays).select("stay_date", "night_revenue_total", "night_revenue_per_unit")
+    per_night, per_stay = nights._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")
+    assert "CASE WHEN" not in per_night and "CASE WHEN" in per_stay
+
+
+def test_amount_per_unit_is_exact(spark):
+    cases = [("0.05", 2, "0.03"), ("-0.05", 2, "-0.03"), ("1.00", 3, "0.33"), ("10.01", 2, "5.01"), ("9999999999999999.99", 2**31 - 1, "4656612.88"), ("5.00", 0, "0.00"), ("5.00", -1, "0.00"), ("5.00", None, "0.00"), (None, 2, None)]
+    rows = spark.createDataFrame([(a, n, e) for a, n, e in cases], "amount string, units long, expected string")
+    found = rows.select(per_unit(F.col("amount").cast(MONEY), "units").cast("string").alias("found"), "expected").collect()
+    assert [r.found for r in found] == [r.expected for r in found]
